@@ -134,6 +134,11 @@ def decode_framed_pings(messages: DataFrame, value_col: str = "value",
         F.when(F.col("_avro_len").isNull() | (F.col("_avro_len") < 5), F.lit("empty message"))
         .when(F.col("_magic") != 0, F.lit("bad magic byte"))
         .when(~F.col("_schema").isin(*PING_SCHEMAS.keys()), F.lit("unknown schema id"))
+        # A varint without its last byte is truncated when it ran into the
+        # end of the message, malformed when it is simply too long.
+        .when((F.col("_d_len").isNull() & (F.col("_avro_len") < 10))
+              | (F.col("_s_len_len").isNull() & (F.col("_p_str") + 5 > F.col("_avro_len"))),
+              F.lit("truncated record"))
         .when(F.col("_d_len").isNull() | (F.col("_d_raw") >= _INT_LIMIT)
               | F.col("_s_len_len").isNull() | (F.col("_s_len") < 0),
               F.lit("malformed record"))
