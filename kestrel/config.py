@@ -12,10 +12,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Lets the JIT compile large generated methods.  Whole-stage code generation
+# fuses the Avro decode into one method beyond the JVM's default 8 KB JIT
+# limit; without the flag that method runs interpreted, several times slower.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 # Settings every kestrel session should carry.  Times without an offset are
 # read as UTC, and adaptive execution re-plans joins, coalesces small shuffle
 # partitions and splits skewed ones at runtime.
 SESSION_DEFAULTS = {
+    "spark.driver.extraJavaOptions": JIT_OPTIONS,
+    "spark.executor.extraJavaOptions": JIT_OPTIONS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -3,9 +3,11 @@
 A framed message is byte 0x00, a 4-byte big-endian schema id, then one Avro
 binary record.  Ping records are flat: ``int`` (zig-zag varint), ``double``
 (8-byte little-endian IEEE 754) and ``string`` (varint byte length, then
-UTF-8).  Decoding works on the hex text of the message, so the whole codec
-stays inside the JVM and whole-stage code generation; no Python worker and no
-external Avro package is involved.
+UTF-8).  Decoding reads a handful of big-endian words from the message
+(``conv`` of the hex of a substring) and takes bytes, varints and doubles
+out of them with shifts and masks, so the whole codec stays inside the JVM
+and whole-stage code generation; no Python worker and no external Avro
+package is involved.
 """
 
 from __future__ import annotations
@@ -40,52 +42,78 @@ _TWO_POW_52 = 4503599627370496.0
 _INT_LIMIT = 1 << 32
 
 
-def _byte_at(hex_text: Column, pos: Column) -> Column:
-    """Unsigned value of the byte at 0-based ``pos``; NULL past the end."""
-    return F.conv(F.substr(hex_text, pos * 2 + 1, F.lit(2)), 16, 10).cast("int")
+def _word(value: Column, pos: Column, nbytes: int, signed: bool = False) -> Column:
+    """Big-endian integer of the ``nbytes`` bytes at 0-based ``pos``; bytes
+    past the end of the message read as zero.  One hex/conv round per word
+    keeps the decode cheap: every byte below is taken out with constant
+    shifts and masks."""
+    text = F.rpad(F.hex(F.substr(value, pos + 1, F.lit(nbytes))), 2 * nbytes, "0")
+    return F.conv(text, 16, -10 if signed else 10).cast("long")
 
 
-def bits_to_double(bits: Column) -> Column:
-    """Reinterpret a 64-bit pattern as an IEEE 754 double, exactly.
+def _byte_swap64(x: Column) -> Column:
+    """Reverse the byte order of a 64-bit value (little- to big-endian)."""
+    out = None
+    for k in range(8):
+        byte = F.shiftrightunsigned(x, 8 * k).bitwiseAND(0xFF)
+        part = F.shiftleft(byte, 8 * (7 - k))
+        out = part if out is None else out.bitwiseOR(part)
+    return out
+
+
+def double_parts(bits: Column) -> tuple[Column, Column]:
+    """(biased exponent, mantissa) of an IEEE 754 bit pattern."""
+    return (F.shiftright(bits, 52).bitwiseAND(0x7FF),
+            bits.bitwiseAND(0xFFFFFFFFFFFFF).cast("double"))
+
+
+def compose_double(negative: Column, exponent: Column, mantissa: Column) -> Column:
+    """The double with these sign, biased exponent and mantissa, exactly.
 
     Every branch multiplies exact values by an exact power of two, so no
     rounding happens; NaN, infinities, subnormals and -0.0 are kept.
     """
-    exponent = F.shiftright(bits, 52).bitwiseAND(0x7FF)
-    mantissa = bits.bitwiseAND(0xFFFFFFFFFFFFF).cast("double")
     magnitude = (
         F.when(exponent == 0x7FF,
                F.when(mantissa == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
         .when(exponent == 0, mantissa * F.pow(F.lit(2.0), F.lit(-1074.0)))
         .otherwise((F.lit(1.0) + mantissa / F.lit(_TWO_POW_52))
                    * F.pow(F.lit(2.0), (exponent - 1023).cast("double"))))
-    return F.when(bits < 0, -magnitude).otherwise(magnitude)
+    return F.when(negative, -magnitude).otherwise(magnitude)
 
 
-def _le_double_at(hex_text: Column, pos: Column) -> Column:
-    le_hex = F.concat(*[F.substr(hex_text, (pos + k) * 2 + 1, F.lit(2))
-                        for k in range(7, -1, -1)])
-    return bits_to_double(F.conv(le_hex, 16, -10).cast("long"))
+def bits_to_double(bits: Column) -> Column:
+    """Reinterpret a 64-bit pattern as an IEEE 754 double, exactly."""
+    exponent, mantissa = double_parts(bits)
+    return compose_double(bits < 0, exponent, mantissa)
 
 
-def _varint_at(hex_text: Column, pos: Column, max_bytes: int) -> tuple[Column, Column]:
-    """(byte length, unsigned value) of the varint at ``pos``.
+def le_word_to_double(word8: Column) -> Column:
+    """The double stored as 8 little-endian bytes, given their big-endian
+    reading: reverse the bytes, then reinterpret the bits exactly."""
+    return bits_to_double(_byte_swap64(word8))
 
-    Both are NULL when the varint runs past the end or past ``max_bytes``.
-    """
-    raw_bytes = [_byte_at(hex_text, pos + k) for k in range(max_bytes)]
+
+def _window_bytes(window: Column, count: int) -> list[Column]:
+    """The ``count`` bytes of a big-endian word of ``count`` bytes."""
+    return [F.shiftrightunsigned(window, 8 * (count - 1 - k)).bitwiseAND(0xFF)
+            for k in range(count)]
+
+
+def _varint(raw_bytes: list[Column]) -> tuple[Column, Column]:
+    """(byte length, unsigned value) of a varint given its candidate bytes.
+    NULL when no byte ends the varint."""
     length = None
     for k, b in enumerate(raw_bytes):
         length = (F.when(b < 128, F.lit(k + 1)) if length is None
                   else length.when(b < 128, F.lit(k + 1)))
     value = None
-    for n in range(max_bytes, 0, -1):
-        total = None
-        for k in range(n):
-            part = F.shiftleft(raw_bytes[k].bitwiseAND(127).cast("long"), 7 * k)
-            total = part if total is None else total + part
-        value = (F.when(length == n, total) if value is None
-                 else value.when(length == n, total))
+    total = None
+    for k in range(len(raw_bytes)):
+        part = F.shiftleft(raw_bytes[k].bitwiseAND(127).cast("long"), 7 * k)
+        total = part if total is None else total + part
+        value = (F.when(length == k + 1, total) if value is None
+                 else value.when(length == k + 1, total))
     return length, value
 
 
@@ -103,67 +131,94 @@ def decode_framed_pings(messages: DataFrame, value_col: str = "value",
     empty message, bad magic byte, unknown schema id, malformed record,
     truncated record or trailing bytes).  Payload columns of undecodable
     messages are NULL.  All other input columns pass through.
+
+    Every intermediate value (words, single bytes, swapped bit patterns) is
+    its own column in its own projection, so each expression reads plain
+    column inputs and code generation computes each value once.
     """
-    keep = [c for c in messages.columns]
-    h, n = F.col("_avro_hex"), F.col("_avro_len")
-    step1 = messages.select(
-        *keep,
-        F.hex(F.col(value_col)).alias("_avro_hex"),
-        F.octet_length(F.col(value_col)).alias("_avro_len"))
-    d_len, d_raw = _varint_at(h, F.lit(5), 5)
-    step2 = step1.select(
-        *keep, "_avro_hex", "_avro_len",
-        _byte_at(h, F.lit(0)).alias("_magic"),
-        F.conv(F.substr(h, F.lit(3), F.lit(8)), 16, 10).cast("long").alias("_schema"),
-        d_len.alias("_d_len"), d_raw.alias("_d_raw"))
-    p_dbl = F.lit(5) + F.col("_d_len")
-    s_len_len, s_len_raw = _varint_at(h, p_dbl + 24, 5)
-    step3 = step2.select(
-        *keep, "_avro_hex", "_avro_len", "_magic", "_schema", "_d_len", "_d_raw",
-        _le_double_at(h, p_dbl).alias("_lat"),
-        _le_double_at(h, p_dbl + 8).alias("_lon"),
-        _le_double_at(h, p_dbl + 16).alias("_speed"),
-        (p_dbl + 24).alias("_p_str"),
-        s_len_len.alias("_s_len_len"),
-        (_unzigzag(s_len_raw) if zigzag_lengths else s_len_raw).alias("_s_len"))
-    p_txt = F.col("_p_str") + F.col("_s_len_len")
-    p_tail = p_txt + F.col("_s_len")
-    is_v2 = F.col("_schema") == 2
-    end = p_tail + F.when(is_v2, F.lit(8)).otherwise(F.lit(0))
+    keep = list(messages.columns)
+    v, n = F.col(value_col), F.col("_n")
+    col = F.col
+
+    def step(df: DataFrame, live: list[str], **cols: Column) -> DataFrame:
+        # Only the columns still needed travel on: with few live values each
+        # projection's generated code becomes its own small, JIT-compiled
+        # method instead of one method too large for the JIT.
+        return df.select(*keep, *live, *[c.alias(name) for name, c in cols.items()])
+
+    df = step(messages, [], _n=F.octet_length(v))
+    df = step(df, ["_n"], _head=_word(v, F.lit(0), 5), _w1=_word(v, F.lit(5), 5))
+    b1 = _window_bytes(col("_w1"), 5)
+    df = step(df, ["_n", "_head"], **{f"_b1_{k}": b for k, b in enumerate(b1)})
+    d_len, d_raw = _varint([col(f"_b1_{k}") for k in range(5)])
+    df = step(df, ["_n"], _magic=F.shiftrightunsigned(col("_head"), 32),
+              _schema=col("_head").bitwiseAND(0xFFFFFFFF), _d_len=d_len, _d_raw=d_raw)
+    head = ["_n", "_magic", "_schema", "_d_len", "_d_raw"]
+    p_dbl = F.lit(5) + col("_d_len")
+    df = step(df, head, _x_lat=_word(v, p_dbl, 8, signed=True),
+              _x_lon=_word(v, p_dbl + 8, 8, signed=True),
+              _x_speed=_word(v, p_dbl + 16, 8, signed=True),
+              _p_str=p_dbl + 24, _w2=_word(v, p_dbl + 24, 5))
+    b2 = _window_bytes(col("_w2"), 5)
+    doubles = ("lat", "lon", "speed")
+    df = step(df, head + ["_p_str"],
+              **{f"_bits_{d}": _byte_swap64(col(f"_x_{d}")) for d in doubles},
+              **{f"_b2_{k}": b for k, b in enumerate(b2)})
+    s_len_len, s_len_raw = _varint([col(f"_b2_{k}") for k in range(5)])
+    parts = {}
+    for d in doubles:
+        exponent, mantissa = double_parts(col(f"_bits_{d}"))
+        parts.update({f"_neg_{d}": col(f"_bits_{d}") < 0, f"_exp_{d}": exponent,
+                      f"_man_{d}": mantissa})
+    df = step(df, head + ["_p_str"], _s_len_len=s_len_len,
+              _s_len=_unzigzag(s_len_raw) if zigzag_lengths else s_len_raw, **parts)
+    lengths = ["_s_len_len", "_s_len"]
+    for d in doubles:
+        others = [f"_{kind}_{o}" for o in doubles if o != d for kind in ("neg", "exp", "man")]
+        done = [f"_{o}" for o in doubles if o != d and f"_{o}" in df.columns]
+        df = step(df, head + ["_p_str"] + lengths + done
+                  + [c for c in others if c in df.columns],
+                  **{f"_{d}": compose_double(col(f"_neg_{d}"), col(f"_exp_{d}"), col(f"_man_{d}"))})
+    body = head + ["_p_str", "_lat", "_lon", "_speed", "_s_len_len", "_s_len"]
+    is_v2 = col("_schema") == 2
+    p_txt = col("_p_str") + col("_s_len_len")
+    p_tail = p_txt + col("_s_len")
+    df = step(df, body, _p_txt=p_txt,
+              _end=p_tail + F.when(is_v2, F.lit(8)).otherwise(F.lit(0)),
+              _x_head=F.when(is_v2, _word(v, p_tail, 8, signed=True)))
     error = (
-        F.when(F.col("_avro_len").isNull() | (F.col("_avro_len") < 5), F.lit("empty message"))
-        .when(F.col("_magic") != 0, F.lit("bad magic byte"))
-        .when(~F.col("_schema").isin(*PING_SCHEMAS.keys()), F.lit("unknown schema id"))
-        # A varint without its last byte is truncated when it ran into the
-        # end of the message, malformed when it is simply too long.
-        .when((F.col("_d_len").isNull() & (F.col("_avro_len") < 10))
-              | (F.col("_s_len_len").isNull() & (F.col("_p_str") + 5 > F.col("_avro_len"))),
-              F.lit("truncated record"))
-        .when(F.col("_d_len").isNull() | (F.col("_d_raw") >= _INT_LIMIT)
-              | F.col("_s_len_len").isNull() | (F.col("_s_len") < 0),
-              F.lit("malformed record"))
-        .when(end > F.col("_avro_len"), F.lit("truncated record"))
-        .when(end < F.col("_avro_len"), F.lit("trailing bytes")))
-    step4 = step3.select(
-        *keep, "_schema", "_d_raw", "_lat", "_lon", "_speed",
-        F.substr(F.col(value_col), p_txt + 1, F.col("_s_len")).alias("_txt"),
-        F.when(is_v2, _le_double_at(h, p_tail)).alias("_heading"),
-        error.alias("decode_error"))
-    ok = F.col("decode_error").isNull()
+        F.when(n.isNull() | (n < 5), F.lit("empty message"))
+        .when(col("_magic") != 0, F.lit("bad magic byte"))
+        .when(~col("_schema").isin(*PING_SCHEMAS.keys()), F.lit("unknown schema id"))
+        # Bytes past the end read as zero, which ends any varint; a record
+        # that needed them ends past the message and is reported truncated.
+        .when(col("_end") > n, F.lit("truncated record"))
+        .when(col("_d_len").isNull() | (col("_d_raw") >= _INT_LIMIT)
+              | col("_s_len_len").isNull(), F.lit("malformed record"))
+        .when(col("_end") > n, F.lit("truncated record"))
+        .when(col("_end") < n, F.lit("trailing bytes")))
+    df = step(df, body + ["_p_txt"], _bits_head=_byte_swap64(col("_x_head")),
+              decode_error=error)
+    h_exp, h_man = double_parts(col("_bits_head"))
+    df = step(df, body + ["_p_txt", "decode_error"], _neg_head=col("_bits_head") < 0,
+              _exp_head=h_exp, _man_head=h_man)
+    ok = col("decode_error").isNull()
     decoded = F.struct(
-        F.when(ok, F.col("_schema").cast("int")).alias("schema_id"),
-        F.when(ok, _unzigzag(F.col("_d_raw")).cast("int")).alias("driver_id"),
-        F.when(ok, F.col("_lat")).alias("latitude"),
-        F.when(ok, F.col("_lon")).alias("longitude"),
-        F.when(ok, F.col("_speed")).alias("speed_mph"),
-        F.when(ok, F.col("_txt").cast("string")).alias("ping_time_text"),
-        F.when(ok, F.col("_heading")).alias("heading"),
-        F.col("decode_error").alias("decode_error"))
+        F.when(ok, col("_schema").cast("int")).alias("schema_id"),
+        F.when(ok, _unzigzag(col("_d_raw")).cast("int")).alias("driver_id"),
+        F.when(ok, col("_lat")).alias("latitude"),
+        F.when(ok, col("_lon")).alias("longitude"),
+        F.when(ok, col("_speed")).alias("speed_mph"),
+        F.when(ok, F.substr(v, col("_p_txt") + 1, col("_s_len")).cast("string"))
+        .alias("ping_time_text"),
+        F.when(ok & is_v2, compose_double(col("_neg_head"), col("_exp_head"), col("_man_head")))
+        .alias("heading"),
+        col("decode_error").alias("decode_error"))
     # A one-element generator ends the decode.  Filters on the decoded columns
     # (such as "decode_error IS NULL") cannot be pushed through it, so the
     # optimizer never copies the decode expressions into a filter below: the
-    # decode runs once per message and its generated code stays small.
-    return step4.select(*keep, F.inline(F.array(decoded)))
+    # decode runs once per message.
+    return df.select(*keep, F.inline(F.array(decoded)))
 
 
 def _byte_hex(value: Column) -> Column:

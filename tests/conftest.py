@@ -21,6 +21,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
                .config("spark.checkpoint.dir", work)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
