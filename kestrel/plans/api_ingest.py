@@ -66,12 +66,14 @@ def feed_status(pages: DataFrame) -> DataFrame:
     """How each feed's walk ended (see the module docstring)."""
     ok = F.col("status_code") == 200
     n = F.coalesce(F.size("results"), F.lit(0))
+    # One small row per page (no bodies).  It feeds both the per-feed
+    # minimums and the record counts; the checkpoint parses each body once.
     marks = pages.select(
         "feed_id", "page",
         F.when(ok & (n == 0), F.col("page")).alias("_empty"),
         F.when(~ok, F.col("page")).alias("_failed"),
-        F.when(ok, n).otherwise(F.lit(0)).cast("long").alias("_n"))
-    present = pages.select("feed_id", "page")
+        F.when(ok, n).otherwise(F.lit(0)).cast("long").alias("_n")).checkpoint(eager=True)
+    present = marks.select("feed_id", "page")
     candidates = (present.select("feed_id", (F.col("page") + 1).alias("page"))
                   .unionByName(present.select("feed_id", F.lit(1).alias("page")))
                   .distinct())

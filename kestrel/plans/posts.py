@@ -49,9 +49,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         *[F.when(valid, F.col("_post")[f]).alias(f) for f in POST_FIELDS])
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """Distinct messages decoded to the four string fields plus ``posted_at``."""
+MALFORMED_POLICIES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
+
+
+def decode_posts(messages: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Distinct messages decoded to the four string fields plus ``posted_at``.
+
+    ``mode`` decides what happens to a value that is not one JSON object:
+    PERMISSIVE keeps it as an all-NULL row, DROPMALFORMED leaves it out (a
+    valid ``{}`` stays), FAILFAST stops the job with an error naming the
+    message.
+    """
+    if mode not in MALFORMED_POLICIES:
+        raise ValueError(f"mode must be one of {MALFORMED_POLICIES}")
     parsed = parse_messages(distinct_messages(messages))
+    if mode == "DROPMALFORMED":
+        parsed = parsed.filter(F.col("is_valid"))
+    elif mode == "FAILFAST":
+        failure = F.raise_error(F.format_string(
+            "malformed post message at partition %d offset %d",
+            F.col("partition"), F.col("offset")))
+        parsed = parsed.withColumn(
+            "user", F.when(F.col("is_valid"), F.col("user")).otherwise(failure.cast("string")))
     return parsed.select("partition", "offset", *POST_FIELDS,
                          parse_iso_datetime(F.col("timestamp")).alias("posted_at"))
 

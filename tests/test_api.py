@@ -87,3 +87,28 @@ def test_page_boundaries(spark):
     flat = api_ingest.flatten_records(pages, api_ingest.feed_status(pages)).collect()
     assert sorted((r.feed_id, r.page, r.position) for r in flat) == [
         (1, 1, 0), (1, 1, 1), (1, 1, 2), (1, 2, 0), (4, 1, 0), (4, 1, 1), (4, 1, 2)]
+
+
+def test_fetch_waves_stop_at_first_empty_page(spark, tmp_path):
+    from kestrel.config import new_work_path
+    from kestrel.sources.api_fetch import fetch_feeds
+    # Made-up API: feed 1 serves full, partial, empty, full pages; feed 2
+    # fails on page 2.
+    recs = [{"id": i, "order_ref": f"ORD-{i}"} for i in range(3)]
+    pages = {("/a", 1): recs, ("/a", 2): recs[:1], ("/a", 3): [], ("/a", 4): recs,
+             ("/b", 1): recs}
+
+    def fake_fetch(endpoint, page):
+        if endpoint == "/b" and page == 2:
+            return 503, None
+        results = pages.get((endpoint, page), [])
+        return 200, json.dumps({"page": page, "per_page": 1000, "results": results})
+
+    feeds = spark.createDataFrame([(1, "/a"), (2, "/b")], "feed_id long, endpoint string")
+    log_path = fetch_feeds(spark, feeds, fake_fetch, new_work_path(spark, "pages"),
+                           pages_per_wave=2, pause_seconds=0.0)
+    log = spark.read.parquet(log_path)
+    assert log.filter("feed_id = 1").agg({"page": "max"}).collect()[0][0] == 4
+    status = {r.feed_id: (r.outcome, r.end_page, r.records_read)
+              for r in api_ingest.feed_status(api_ingest.latest_pages(log)).collect()}
+    assert status == {1: ("complete", 3, 4), 2: ("failed", 2, 3)}

@@ -136,3 +136,16 @@ def test_scoring_stays_in_the_jvm(spark):
     plan = posts.post_sentiment_score(spark, data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_malformed_policies(spark):
+    # Made-up messages: one valid, one empty object, one with an unquoted key.
+    df = (spark.createDataFrame([(0, b'{"text": "good"}'), (1, b"{}"), (2, b"{text: bad}")],
+                                "offset long, value binary")
+          .withColumn("partition", F.lit(0)).withColumn("timestamp", F.current_timestamp()))
+    assert posts.decode_posts(df, "PERMISSIVE").count() == 3
+    assert sorted(r.offset for r in posts.decode_posts(df, "DROPMALFORMED").collect()) == [0, 1]
+    with pytest.raises(Exception, match="malformed post message at partition 0 offset 2"):
+        posts.decode_posts(df, "FAILFAST").collect()
+    with pytest.raises(ValueError):
+        posts.decode_posts(df, "LENIENT")
