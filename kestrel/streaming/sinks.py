@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -45,7 +46,14 @@ class BatchPartitionedTable:
 
     def truncate(self, spark: SparkSession) -> None:
         """Replace the table with an empty one (for a backfill)."""
-        schema = self.schema or self.read(spark).schema
+        if not _exists(spark, self.path):
+            return
+        schema = self.schema
+        if schema is None:
+            try:
+                schema = self.read(spark, merge_schema=True).schema
+            except AnalysisException:
+                return  # no data files yet: the table is already empty
         empty = spark.createDataFrame([], _with_batch(schema))
         empty.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(self.path)
 
