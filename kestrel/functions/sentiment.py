@@ -84,7 +84,8 @@ def _literal_map(values: dict[str, float]) -> Column:
 
 
 def _is_caps(token: Column) -> Column:
-    return token.rlike(r"\p{Lu}") & (F.upper(token) == token) & ~token.rlike(r"\p{Ll}")
+    """All cased characters upper case, and at least one cased character."""
+    return (F.upper(token) == token) & (F.lower(token) != token)
 
 
 def sentiment_score(text: Column | str, rules: SentimentRules | None = None) -> Column:

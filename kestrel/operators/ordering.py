@@ -56,8 +56,17 @@ def top_n(df: DataFrame, order: list[Column], n: int,
     return top.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
 
 
+# Up to this position a top-k (each task keeps its first position + 1 rows)
+# is cheapest; deeper positions number the rows globally instead, so no task
+# has to hold that many rows.
+TOP_K_POSITION_LIMIT = 100_000
+
+
 def row_at_position(df: DataFrame, order: list[Column], position: int) -> DataFrame:
     """The row at 0-based ``position`` of ``order``, or no row past the end."""
     if position < 0:
         raise ValueError("position must be >= 0")
-    return df.orderBy(*order).offset(position).limit(1)
+    if position < TOP_K_POSITION_LIMIT:
+        return df.orderBy(*order).offset(position).limit(1)
+    numbered = with_global_position(df, order, name="_position")
+    return numbered.filter(F.col("_position") == position + 1).drop("_position")

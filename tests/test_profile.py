@@ -116,3 +116,11 @@ def test_lookup_join_falls_back_to_shuffle_beyond_bound(spark):
     assert "Broadcast" in small._jdf.queryExecution().executedPlan().toString()
     big = lookup_join(facts, dim, "k", "id", max_broadcast_rows=1)
     assert sorted((r.k, r.name) for r in big.collect()) == [(1, "a"), (2, "b"), (3, None)]
+
+
+def test_deep_row_position_uses_global_numbering(spark, monkeypatch):
+    from kestrel.operators import ordering
+    monkeypatch.setattr(ordering, "TOP_K_POSITION_LIMIT", 10)
+    df = spark.createDataFrame([(i,) for i in range(500)], "id int").repartition(5)
+    assert [r.id for r in ordering.row_at_position(df, [F.col("id").desc()], 123).collect()] == [376]
+    assert ordering.row_at_position(df, [F.col("id").desc()], 500).count() == 0
