@@ -9,7 +9,7 @@ over the same messages give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -76,12 +76,16 @@ def decode_posts(messages: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 
 
 def sentiment_results(messages: DataFrame, rules: SentimentRules | None = None,
-                      keep_identity: bool = False) -> DataFrame:
+                      keep_identity: bool = False,
+                      processed_at: Column | None = None) -> DataFrame:
     """Result rows: USER_NAME, TWEET_TEXT, LOCATION, TWEET_TIMESTAMP,
-    SENTIMENT_SCORE, PROCESSED_AT (the time of the micro-batch or query).
+    SENTIMENT_SCORE, PROCESSED_AT.
 
-    The input must already hold each message once (a batch dedupes first; a
-    stream reads a log with unique offsets and dedupes each micro-batch).
+    PROCESSED_AT is the time of the micro-batch or query
+    (``current_timestamp()``) unless ``processed_at`` supplies a clock, as
+    tests do to get fixed output.  The input must already hold each message
+    once (a batch dedupes first; a stream reads a log with unique offsets and
+    dedupes each micro-batch).
     """
     parsed = parse_messages(messages)
     identity = ["partition", "offset"] if keep_identity else []
@@ -91,7 +95,8 @@ def sentiment_results(messages: DataFrame, rules: SentimentRules | None = None,
         F.col("location").alias("LOCATION"),
         parse_iso_datetime(F.col("timestamp")).alias("TWEET_TIMESTAMP"),
         sentiment_score(F.col("text"), rules).alias("SENTIMENT_SCORE"),
-        F.current_timestamp().alias("PROCESSED_AT"))
+        (processed_at if processed_at is not None else F.current_timestamp())
+        .alias("PROCESSED_AT"))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:

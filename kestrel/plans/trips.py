@@ -19,7 +19,7 @@ from kestrel.functions.trips import (classify_trip, earnings_after_commission, p
                                      trip_duration_min, trip_speed_mph)
 from kestrel.operators import profile
 from kestrel.operators.ordering import row_at_position, top_n
-from kestrel.operators.quality import greater_than_rule, min_rows_rule, suite_report
+from kestrel.operators.quality import greater_than_rule, min_rows_rule, passes_all, suite_report
 from kestrel.operators.relational import lookup_join
 from kestrel.sources.tables import read_table, scan_columns, write_table
 
@@ -272,6 +272,28 @@ def borough_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                 round_half_even(F.avg("_fare")).alias("avg_fare")))
 
 
+def trip_zone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: trips, violations of each trip rule, trips failing the
+    validity filter and their share, with zone names, to find zones whose
+    meters report bad data.
+
+    Aggregates per zone first (map-side combine absorbs a zone holding many
+    pickups), then attaches names to the per-zone rows.
+    """
+    rules = trip_rules()
+    per_zone = trips(spark, data_dir).groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(rules[0].violation()).alias("fare_violations"),
+        F.count_if(rules[1].violation()).alias("distance_violations"),
+        F.count_if(rules[2].violation()).alias("passenger_violations"),
+        F.count_if(~passes_all(rules)).alias("invalid_trips"))
+    named = with_zones(per_zone, zones(spark, data_dir))
+    return named.select(
+        "PULocationID", "borough", "zone", "trips", "fare_violations", "distance_violations",
+        "passenger_violations", "invalid_trips",
+        (F.col("invalid_trips") / F.col("trips")).alias("invalid_share"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of the trip jobs (DuckDB dialect), used by the tests
 # as independent oracles.  NaN is read as NULL through ``NN(x)``-style CASE
@@ -478,3 +500,17 @@ SELECT z.borough, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS hour, COUNT(*
 FROM trip_records t LEFT JOIN taxi_zones z ON t.PULocationID = z.location_id
 GROUP BY 1, 2
 """
+
+TRIP_ZONE_QUALITY_SQL = f"""
+SELECT q.PULocationID, z.borough, z.zone, q.trips, q.fare_violations, q.distance_violations,
+       q.passenger_violations, q.invalid_trips, q.invalid_trips / q.trips AS invalid_share
+FROM (
+  SELECT PULocationID, COUNT(*) AS trips,
+    COUNT(*) FILTER (WHERE NOT ({_nn('fare_amount')} > 0)) AS fare_violations,
+    COUNT(*) FILTER (WHERE NOT ({_nn('trip_distance')} > 0)) AS distance_violations,
+    COUNT(*) FILTER (WHERE NOT (passenger_count > 0)) AS passenger_violations,
+    COUNT(*) FILTER (WHERE NOT COALESCE({_nn('fare_amount')} > 0 AND {_nn('trip_distance')} > 0
+                                        AND passenger_count > 0, FALSE)) AS invalid_trips
+  FROM trip_records GROUP BY PULocationID) q
+LEFT JOIN taxi_zones z ON q.PULocationID = z.location_id
+"""

@@ -149,3 +149,12 @@ def test_malformed_policies(spark):
         posts.decode_posts(df, "FAILFAST").collect()
     with pytest.raises(ValueError):
         posts.decode_posts(df, "LENIENT")
+
+
+def test_processing_time_clock_is_injectable(spark):
+    import datetime as dt
+    df = (spark.createDataFrame([(0, b'{"text": "good"}')], "offset long, value binary")
+          .withColumn("partition", F.lit(0)).withColumn("timestamp", F.current_timestamp()))
+    fixed = F.lit(dt.datetime(2024, 3, 1, 12, 0)).cast("timestamp")
+    row = posts.sentiment_results(df, processed_at=fixed).collect()[0]
+    assert row.PROCESSED_AT == dt.datetime(2024, 3, 1, 12, 0)

@@ -18,7 +18,7 @@ ORACLE_JOBS = [
     "trip_drop_null_rows", "trip_impute_mean", "passenger_count_modes", "pickup_hour_counts",
     "pickup_hour_value_counts", "pickup_hour_nonnull_counts", "trip_derived_metrics",
     "trip_class_counts", "trip_hourly_stats", "driver_earnings", "trips_with_zones",
-    "trips_in_locations", "borough_hourly_revenue",
+    "trips_in_locations", "borough_hourly_revenue", "trip_zone_quality",
 ]
 
 
