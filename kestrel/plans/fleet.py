@@ -120,7 +120,17 @@ def typed_from_decoded(decoded: DataFrame) -> DataFrame:
 
 
 def typed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_from_decoded(decode_messages(read_table(spark, data_dir, GPS_TOPIC)))
+    """Typed pings, each message once.
+
+    Decodes map-side first and deduplicates the typed rows afterwards: they
+    hold only fixed-width values, so the dedupe is a hash aggregate whose
+    shuffle carries about half the bytes of the raw messages, and copies of
+    a message combine in each task before the shuffle.
+    """
+    messages = read_table(spark, data_dir, GPS_TOPIC).select(
+        "partition", "offset", "value", F.col("timestamp").alias("kafka_timestamp"))
+    typed = typed_from_decoded(decode_framed_pings(messages))
+    return typed.dropDuplicates(["partition", "offset"])
 
 
 def clean_pings(typed: DataFrame) -> DataFrame:
