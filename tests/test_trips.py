@@ -4,6 +4,7 @@ hand-worked cases of the trip metrics."""
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -103,3 +104,23 @@ def test_zone_lookup_is_broadcast(spark):
 def test_top_fares_is_a_top_k(spark):
     plan = trips.top_fares(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+money = st.one_of(st.none(), st.just(float("nan")), st.just(0.0),
+                  st.floats(min_value=-500, max_value=500, allow_nan=False).map(lambda x: round(x, 2)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(money, money), min_size=1, max_size=40))
+def test_tip_percentage_matches_numpy(spark, pairs):
+    import numpy as np
+    df = spark.createDataFrame(pairs, "fare_amount double, tip_amount double")
+    got = [r[0] for r in df.select(tf.tip_percentage()).collect()]
+    for (fare, tip), value in zip(pairs, got):
+        f = np.nan if fare is None else fare
+        t = np.nan if tip is None else tip
+        expected = np.nan if (f == 0 or np.isnan(f) or np.isnan(t)) else np.round(t / f * 100, 2)
+        if np.isnan(expected):
+            assert value is None
+        else:
+            assert value == expected
