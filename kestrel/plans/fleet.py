@@ -326,6 +326,24 @@ def gps_rejected_pings(spark: SparkSession, data_dir: str) -> DataFrame:
                            "longitude", "failed_rules")
 
 
+def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and UTC day of ping time: clean pings, average and top
+    speed, and the first and last ping, for shift and utilisation reports.
+
+    Clean pings with a ping time only; the per-(driver, day) aggregate
+    combines map-side, so a driver sending a large share of pings stays cheap.
+    """
+    clean = clean_pings(typed_pings(spark, data_dir)).filter(F.col("ping_timestamp").isNotNull())
+    day = F.to_date(F.timestamp_seconds(
+        F.floor(F.unix_seconds("ping_timestamp") / F.lit(86400)) * F.lit(86400)))
+    return (clean.groupBy("driver_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("clean_pings"),
+        F.avg("speed_mph").alias("avg_speed_mph"),
+        F.max("speed_mph").alias("max_speed_mph"),
+        F.min("ping_timestamp").alias("first_ping"),
+        F.max("ping_timestamp").alias("last_ping")))
+
+
 # ---------------------------------------------------------------- publishing
 
 READING_FIELDS = ["driver_id", "latitude", "longitude", "speed_mph", "reading_ts"]

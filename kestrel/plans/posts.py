@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from kestrel.config import new_work_path
 from kestrel.functions.json_messages import POST_FIELDS, encode_post, is_json_object, parse_post
 from kestrel.functions.sentiment import SentimentRules, sentiment_label, sentiment_score
-from kestrel.functions.times import parse_iso_datetime
+from kestrel.functions.times import hour_start_utc, parse_iso_datetime
 from kestrel.sources.tables import read_table, write_table
 from kestrel.sources.topics import distinct_messages
 
@@ -165,3 +165,19 @@ def location_summary(results: DataFrame) -> DataFrame:
 def location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and average sentiment per normalised location."""
     return location_summary(scored_posts(posts(spark, data_dir)))
+
+
+def hourly_sentiment_trend(spark: SparkSession, data_dir: str,
+                           threshold: float = 0.05) -> DataFrame:
+    """Per UTC hour of post time: posts, average score and how many posts are
+    positive, negative and neutral, for a sentiment trend line."""
+    scored = scored_posts(posts(spark, data_dir)).filter(F.col("TWEET_TIMESTAMP").isNotNull())
+    label = sentiment_label(F.col("SENTIMENT_SCORE"), threshold)
+    return (scored.select(hour_start_utc(F.col("TWEET_TIMESTAMP")).alias("hour_start"),
+                          "SENTIMENT_SCORE", label.alias("_label"))
+            .groupBy("hour_start").agg(
+                F.count(F.lit(1)).alias("posts"),
+                F.avg("SENTIMENT_SCORE").alias("avg_sentiment"),
+                F.count_if(F.col("_label") == "positive").alias("positive_posts"),
+                F.count_if(F.col("_label") == "negative").alias("negative_posts"),
+                F.count_if(F.col("_label") == "neutral").alias("neutral_posts")))

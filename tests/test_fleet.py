@@ -215,3 +215,21 @@ def test_schema_contract_encode_publish(spark, scale):
     for r in published:
         assert 0 <= r.partition < 3
         assert part.setdefault(bytes(r.key), r.partition) == r.partition
+
+
+def test_driver_daily_activity(spark):
+    folder = data_dir("odd")
+    clean = [r for r in fleet.typed_pings(spark, folder).collect()
+             if passes(r.asDict()) and r.ping_timestamp is not None]
+    groups = {}
+    for r in clean:
+        groups.setdefault((r.driver_id, r.ping_timestamp.date()), []).append(r)
+    got = {(r.driver_id, r.day): r for r in fleet.driver_daily_activity(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, rows in groups.items():
+        g = got[k]
+        assert g.clean_pings == len(rows)
+        assert g.max_speed_mph == max(r.speed_mph for r in rows)
+        assert g.avg_speed_mph == pytest.approx(sum(r.speed_mph for r in rows) / len(rows))
+        assert (g.first_ping, g.last_ping) == (min(r.ping_timestamp for r in rows),
+                                               max(r.ping_timestamp for r in rows))

@@ -158,3 +158,20 @@ def test_processing_time_clock_is_injectable(spark):
     fixed = F.lit(dt.datetime(2024, 3, 1, 12, 0)).cast("timestamp")
     row = posts.sentiment_results(df, processed_at=fixed).collect()[0]
     assert row.PROCESSED_AT == dt.datetime(2024, 3, 1, 12, 0)
+
+
+def test_hourly_sentiment_trend(spark):
+    folder = data_dir("odd")
+    results = posts.scored_posts(posts.posts(spark, folder)).filter(
+        F.col("TWEET_TIMESTAMP").isNotNull()).collect()
+    groups = {}
+    for r in results:
+        hour = r.TWEET_TIMESTAMP.replace(minute=0, second=0, microsecond=0)
+        groups.setdefault(hour, []).append(r.SENTIMENT_SCORE)
+    got = {r.hour_start: r for r in posts.hourly_sentiment_trend(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for hour, scores in groups.items():
+        g = got[hour]
+        assert g.posts == len(scores) == g.positive_posts + g.negative_posts + g.neutral_posts
+        assert g.positive_posts == sum(s >= 0.05 for s in scores)
+        assert g.avg_sentiment == pytest.approx(sum(scores) / len(scores))
