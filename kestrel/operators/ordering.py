@@ -29,9 +29,16 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
                         F.monotonically_increasing_id().alias("_mid"),
                         w.cast("long").alias("_w"))
                 .checkpoint(eager=True))
-    running = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = numbered.withColumn("_local", F.sum("_w").over(running))
+    if weight is None:
+        # The low 33 bits of monotonically_increasing_id count rows within a
+        # partition in iteration (here: sorted) order, so plain positions
+        # need no second shuffle.
+        local = numbered.withColumn(
+            "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+    else:
+        running = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        local = numbered.withColumn("_local", F.sum("_w").over(running))
     # One row per partition: small and bounded by the partition count, so the
     # single-task window and the broadcast below stay cheap at any data size.
     totals = numbered.groupBy("_pid").agg(F.sum("_w").alias("_pt"))
