@@ -57,7 +57,7 @@ def landing_writer(stream: DataFrame, raw: BatchPartitionedTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def gps_stream_landing(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def gps_stream_landing(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Land the ping topic continuously; stop once and resume from the checkpoint."""
     topic = mirror_pings(spark, data_dir)
     raw = BatchPartitionedTable(new_work_path(spark, "gps_raw"))
@@ -94,7 +94,7 @@ def clean_writer(stream: DataFrame, clean: BatchPartitionedTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def gps_clean_stream(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def gps_clean_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Validate pings inside the stream and append passing rows to the clean table."""
     topic = mirror_pings(spark, data_dir)
     clean = BatchPartitionedTable(new_work_path(spark, "gps_clean"))
@@ -116,7 +116,7 @@ def position_writer(stream: DataFrame, positions: KeyedSnapshotTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def driver_latest_position(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def driver_latest_position(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """One row per driver with its newest clean ping, upserted per micro-batch."""
     topic = mirror_pings(spark, data_dir)
     positions = KeyedSnapshotTable(new_work_path(spark, "driver_positions"), key="driver_id",
