@@ -82,18 +82,6 @@ def compose_double(negative: Column, exponent: Column, mantissa: Column) -> Colu
     return F.when(negative, -magnitude).otherwise(magnitude)
 
 
-def bits_to_double(bits: Column) -> Column:
-    """Reinterpret a 64-bit pattern as an IEEE 754 double, exactly."""
-    exponent, mantissa = double_parts(bits)
-    return compose_double(bits < 0, exponent, mantissa)
-
-
-def le_word_to_double(word8: Column) -> Column:
-    """The double stored as 8 little-endian bytes, given their big-endian
-    reading: reverse the bytes, then reinterpret the bits exactly."""
-    return bits_to_double(_byte_swap64(word8))
-
-
 def _window_bytes(window: Column, count: int) -> list[Column]:
     """The ``count`` bytes of a big-endian word of ``count`` bytes."""
     return [F.shiftrightunsigned(window, 8 * (count - 1 - k)).bitwiseAND(0xFF)

@@ -6,18 +6,17 @@ Here the values are first reduced to (group, value, frequency) with a
 map-side combine, so a value repeated in a third of the rows is one row.  The
 frequency table is then range-partitioned and given running counts
 (:func:`kestrel.operators.ordering.with_global_position`); each target rank
-is matched to the row whose count range covers it through a broadcast join
-against a table of at most (groups x probabilities x 2) rows.
+is matched to the row whose count range covers it through a join against a
+table of (groups x probabilities x 2) rows, broadcast after a size check.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_global_position
+from kestrel.operators.relational import fits_broadcast
 
 
 def _lerp(lo, hi, frac):
@@ -59,10 +58,12 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
                           .alias("_e"))
     ends = ends.select("_g", "_q", "_frac", F.col("_e._side").alias("_side"),
                        (F.col("_start") + F.col("_e._idx")).alias("_abs"))
-    # The targets table holds groups x probabilities x 2 rows: bounded by the
-    # request, never by the data, so it is always safe to broadcast.
+    # The targets table holds groups x probabilities x 2 rows.  With few
+    # groups (columns of a table) it is broadcast; it is checked first, and
+    # with many groups it joins by shuffling on the group instead.
+    targets_side = F.broadcast(ends) if fits_broadcast(ends) else ends
     covered = ranked.alias("r").join(
-        F.broadcast(ends.alias("t")),
+        targets_side.alias("t"),
         (F.col("r._g") == F.col("t._g"))
         & (F.col("t._abs") >= F.col("r._cum") - F.col("r._c"))
         & (F.col("t._abs") < F.col("r._cum")))
@@ -73,10 +74,3 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
     return picked.select(
         F.col("_g").alias(group_col), F.col("_q").alias("probability"),
         _lerp(F.col("_lo_v"), F.col("_hi_v"), F.col("_frac")).alias("quantile"))
-
-
-def quantile_position(n: int, q: float) -> tuple[int, int, float]:
-    """(lower index, upper index, fraction) of quantile ``q`` among ``n`` values."""
-    t = (n - 1) * q
-    lo = math.floor(t)
-    return lo, math.ceil(t), t - lo

@@ -89,7 +89,7 @@ def feed_status(pages: DataFrame) -> DataFrame:
     records = (counted.filter(F.col("page") < F.col("end_page"))
                .groupBy("feed_id").agg(F.sum("_n").alias("records_read")))
     complete = F.col("_empty").isNotNull() & (F.col("_empty") == F.col("end_page"))
-    return (ends.join(records, "feed_id", "left").select(
+    status = (ends.join(records, "feed_id", "left").select(
         "feed_id",
         F.when(complete, F.lit("complete")).otherwise(F.lit("failed")).alias("outcome"),
         F.col("end_page").cast("int").alias("end_page"),
@@ -97,6 +97,7 @@ def feed_status(pages: DataFrame) -> DataFrame:
         F.coalesce("records_read", F.lit(0)).cast("long").alias("records_read"),
         F.when(complete, F.coalesce("records_read", F.lit(0))).otherwise(F.lit(0))
         .cast("long").alias("records_written")))
+    return status.select(*STATUS_COLUMNS)
 
 
 def flatten_records(pages: DataFrame, status: DataFrame) -> DataFrame:

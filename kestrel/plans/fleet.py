@@ -2,8 +2,7 @@
 -> clean table -> dashboard KPIs and alerts; plus the publishing side
 (schema contract, Avro encoding, keyed topic publish) for device readings.
 
-Every public ``*_job``-style function takes ``(spark, data_dir)`` and returns
-a DataFrame.  Functions that write tables put them under the session's shared
+Every job function takes ``(spark, data_dir)`` and returns a DataFrame.  Functions that write tables put them under the session's shared
 work folder (``spark.checkpoint.dir``).
 
 Dashboard queries read the typed pings straight from the decoded messages
@@ -259,10 +258,11 @@ def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_pings(clean: DataFrame, n: int = 500) -> DataFrame:
     order = [F.col("ping_timestamp").desc_nulls_last(), F.col("partition").asc(),
              F.col("offset").asc()]
-    return top_n(clean, order, n).select(
+    renamed = clean.select(
         F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
         F.col("speed_mph").alias("SPEED_MPH"), F.col("driver_id").alias("DRIVER_ID"),
         "ping_timestamp", "partition", "offset")
+    return top_n(renamed, order, n).select(*MAP_COLUMNS)
 
 
 def latest_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_speed_and_class_hand_cases(spark):
         "very short", "medium", "long", "long", "very_long", None]
 
 
-def test_earnings_hand_case(spark, tmp_path):
+def test_earnings_hand_case(spark):
     df = spark.createDataFrame([(1, 100.0), (2, 200.0)], "driver_id int, fare_amount double")
     out = df.select("driver_id", tf.earnings_after_commission().alias("e")).collect()
     assert [r.e for r in out] == [75.0, 150.0]
