@@ -294,7 +294,7 @@ def trip_zone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("invalid_trips") / F.col("trips")).alias("invalid_share"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL statements
 # Plain SQL statements of the trip jobs (DuckDB dialect), used by the tests
 # as independent oracles.  NaN is read as NULL through ``NN(x)``-style CASE
 # expressions; rounding is half to even on the scaled value.

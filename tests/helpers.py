@@ -1,4 +1,4 @@
-"""Brute-force reference implementations and result comparison for tests."""
+"""Brute-force versions of the jobs and result comparison for tests."""
 
 import glob
 import math
