@@ -126,3 +126,20 @@ def test_widening_rejects_conflicting_types(spark):
     telemetry.check_widening({"driver_id": IntegerType()}, df)
     with pytest.raises(TypeError):
         telemetry.check_widening({"timestamp": DoubleType()}, df)
+
+
+def test_stop_midway_then_resume_without_duplicates(spark):
+    from kestrel.streaming.runner import forget_last_commit, run_first_batches
+    folder = data_dir("sf0.01")
+    messages = posts.posts(spark, folder)
+    topic = TopicLog(new_work_path(spark, "topic"), segment_messages=500).write(messages)
+    total = topic.read(spark).count()
+    results = BatchPartitionedTable(new_work_path(spark, "results"), posts.RESULTS_SCHEMA)
+    checkpoint = new_work_path(spark, "checkpoint")
+    run_first_batches(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint))
+    partial = results.read(spark).count()
+    assert 0 < partial < total
+    assert forget_last_commit(spark, checkpoint) is not None
+    run_available(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint))
+    expected = posts.scored_posts(messages).select(*NO_TIME)
+    assert_same_multiset(results.read(spark).select(*NO_TIME), expected)
