@@ -78,17 +78,37 @@ class TopicLog:
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
 
     def read_stream(self, spark: SparkSession,
-                    max_messages_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream from its earliest segment.
-
+                    max_messages_per_batch: int | None = None,
+                    starting_offsets: str = "earliest") -> DataFrame:
+        """The log as a stream.
+
+        ``starting_offsets="earliest"`` reads from the first segment;
+        ``"latest"`` delivers only messages appended after the stream starts
+        (offsets above each topic partition's current end, fixed at start).
+        Like a broker's starting offsets, ``"latest"`` is for a new query: a
+        query restarted from its checkpoint must use ``"earliest"``, or
+        messages appended while it was stopped would be skipped.
         With ``max_messages_per_batch``, each micro-batch reads at most that
         many messages (whole segments; at least one segment per batch).
         """
+        if starting_offsets not in ("earliest", "latest"):
+            raise ValueError("starting_offsets must be 'earliest' or 'latest'")
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if max_messages_per_batch:
             files = max(1, max_messages_per_batch // self.segment_messages)
             reader = reader.option("maxFilesPerTrigger", files)
-        return reader.parquet(self.path)
+        stream = reader.parquet(self.path)
+        if starting_offsets == "earliest":
+            return stream
+        # One row per topic partition: small and bounded by the topic's
+        # partition count, so the stream-static join broadcasts it.
+        ends = (self.read(spark).groupBy("partition")
+                .agg(F.max("offset").alias("_end_offset"))
+                .checkpoint(eager=True))
+        return (stream.join(F.broadcast(ends), "partition", "left")
+                .filter(F.col("_end_offset").isNull() | (F.col("offset") > F.col("_end_offset")))
+                .drop("_end_offset")
+                .select(*[f.name for f in TOPIC_SCHEMA.fields]))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

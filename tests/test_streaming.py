@@ -143,3 +143,19 @@ def test_stop_midway_then_resume_without_duplicates(spark):
     run_available(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint))
     expected = posts.scored_posts(messages).select(*NO_TIME)
     assert_same_multiset(results.read(spark).select(*NO_TIME), expected)
+
+
+def test_topic_log_latest_start(spark):
+    folder = data_dir(FOLDER)
+    messages = posts.posts(spark, folder)
+    older = messages.filter(F.col("offset") < 30)
+    newer = messages.filter(F.col("offset") >= 30)
+    topic = TopicLog(new_work_path(spark, "topic"), segment_messages=100).write(older)
+    out = new_work_path(spark, "seen")
+    stream = topic.read_stream(spark, starting_offsets="latest")
+    topic.write(newer)  # appended after the stream's start offsets were fixed
+    run_available(stream.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", new_work_path(spark, "checkpoint")))
+    seen = spark.read.parquet(out)
+    assert seen.count() == newer.dropDuplicates(["partition", "offset"]).count()
+    assert seen.filter(F.col("offset") < 30).count() == 0
