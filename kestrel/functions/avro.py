@@ -129,9 +129,9 @@ def decode_framed_pings(messages: DataFrame, value_col: str = "value",
     col = F.col
 
     def step(df: DataFrame, live: list[str], **cols: Column) -> DataFrame:
-        # Only the columns still needed travel on: with few live values each
-        # projection's generated code becomes its own small, JIT-compiled
-        # method instead of one method too large for the JIT.
+        # Only the columns still needed travel on, so every projection stays
+        # narrow.  (The fused stage is still larger than the JIT's default
+        # method limit; see kestrel.config.JIT_OPTIONS.)
         return df.select(*keep, *live, *[c.alias(name) for name, c in cols.items()])
 
     df = step(messages, [], _n=F.octet_length(v))
@@ -160,13 +160,9 @@ def decode_framed_pings(messages: DataFrame, value_col: str = "value",
                       f"_man_{d}": mantissa})
     df = step(df, head + ["_p_str"], _s_len_len=s_len_len,
               _s_len=_unzigzag(s_len_raw) if zigzag_lengths else s_len_raw, **parts)
-    lengths = ["_s_len_len", "_s_len"]
-    for d in doubles:
-        others = [f"_{kind}_{o}" for o in doubles if o != d for kind in ("neg", "exp", "man")]
-        done = [f"_{o}" for o in doubles if o != d and f"_{o}" in df.columns]
-        df = step(df, head + ["_p_str"] + lengths + done
-                  + [c for c in others if c in df.columns],
-                  **{f"_{d}": compose_double(col(f"_neg_{d}"), col(f"_exp_{d}"), col(f"_man_{d}"))})
+    df = step(df, head + ["_p_str", "_s_len_len", "_s_len"],
+              **{f"_{d}": compose_double(col(f"_neg_{d}"), col(f"_exp_{d}"), col(f"_man_{d}"))
+                 for d in doubles})
     body = head + ["_p_str", "_lat", "_lon", "_speed", "_s_len_len", "_s_len"]
     is_v2 = col("_schema") == 2
     p_txt = col("_p_str") + col("_s_len_len")
@@ -183,7 +179,6 @@ def decode_framed_pings(messages: DataFrame, value_col: str = "value",
         .when(col("_end") > n, F.lit("truncated record"))
         .when(col("_d_len").isNull() | (col("_d_raw") >= _INT_LIMIT)
               | col("_s_len_len").isNull(), F.lit("malformed record"))
-        .when(col("_end") > n, F.lit("truncated record"))
         .when(col("_end") < n, F.lit("trailing bytes")))
     df = step(df, body + ["_p_txt"], _bits_head=_byte_swap64(col("_x_head")),
               decode_error=error)
