@@ -344,6 +344,15 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("ping_timestamp").alias("last_ping")))
 
 
+def gps_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable ping messages per reason and UTC hour of broker time, with
+    the distinct keys involved, to catch producers sending bad frames."""
+    bad = quarantine_rows(decode_messages(read_table(spark, data_dir, GPS_TOPIC)))
+    return (bad.groupBy(hour_start_utc(F.col("kafka_timestamp")).alias("hour_start"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_distinct("msg_key").alias("distinct_keys")))
+
+
 # ---------------------------------------------------------------- publishing
 
 READING_FIELDS = ["driver_id", "latitude", "longitude", "speed_mph", "reading_ts"]

@@ -233,3 +233,16 @@ def test_driver_daily_activity(spark):
         assert g.avg_speed_mph == pytest.approx(sum(r.speed_mph for r in rows) / len(rows))
         assert (g.first_ping, g.last_ping) == (min(r.ping_timestamp for r in rows),
                                                max(r.ping_timestamp for r in rows))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_summary_totals(spark, scale):
+    folder = data_dir(scale)
+    msgs = pd.read_parquet(f"{folder}/gps_messages.parquet").drop_duplicates(
+        subset=["partition", "offset"])
+    bad = sum(decode_ping(v) is None for v in msgs.value)
+    rows = fleet.gps_quarantine_summary(spark, folder).collect()
+    assert sum(r.messages for r in rows) == bad
+    assert all(r.reason in ("empty message", "bad magic byte", "unknown schema id",
+                            "malformed record", "truncated record", "trailing bytes")
+               for r in rows)
