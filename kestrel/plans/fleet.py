@@ -334,8 +334,8 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     combines map-side, so a driver sending a large share of pings stays cheap.
     """
     clean = clean_pings(typed_pings(spark, data_dir)).filter(F.col("ping_timestamp").isNotNull())
-    day = F.to_date(F.timestamp_seconds(
-        F.floor(F.unix_seconds("ping_timestamp") / F.lit(86400)) * F.lit(86400)))
+    # UTC day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ping_timestamp") / F.lit(86400)).cast("int"))
     return (clean.groupBy("driver_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("clean_pings"),
         F.avg("speed_mph").alias("avg_speed_mph"),
