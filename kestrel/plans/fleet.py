@@ -212,8 +212,14 @@ def refresh_telemetry(spark: SparkSession, messages: DataFrame, raw_path: str,
     land_raw(messages, raw_path, quarantine_path)
     typed = typed_view(spark.read.parquet(raw_path))
     typed.createOrReplaceTempView("gps_typed_view")
-    write_table(suite_report(typed, ping_rules()).coalesce(1), report_path)
-    write_table(clean_pings(typed), clean_path, mode="overwrite")
+    # The report and the clean table both read every typed row: keep the
+    # narrow typed rows once instead of parsing the variants twice.
+    typed_rows = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(suite_report(typed_rows, ping_rules()).coalesce(1), report_path)
+        write_table(clean_pings(typed_rows), clean_path, mode="overwrite")
+    finally:
+        typed_rows.unpersist()
     report = spark.read.parquet(report_path)
     clean_count = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("clean_pings"))
     total = report.filter(F.col("rule_order") == 1).select(

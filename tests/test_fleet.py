@@ -246,3 +246,21 @@ def test_quarantine_summary_totals(spark, scale):
     assert all(r.reason in ("empty message", "bad magic byte", "unknown schema id",
                             "malformed record", "truncated record", "trailing bytes")
                for r in rows)
+
+
+def test_refresh_outputs_agree_with_standalone_jobs(spark):
+    from kestrel.config import new_work_path
+    folder = data_dir("odd")
+    paths = {k: new_work_path(spark, k) for k in ("raw", "quarantine", "report", "clean", "kpi")}
+    fleet.refresh_telemetry(spark, spark.read.parquet(f"{folder}/gps_messages.parquet"),
+                            raw_path=paths["raw"], quarantine_path=paths["quarantine"],
+                            report_path=paths["report"], clean_path=paths["clean"],
+                            kpi_path=paths["kpi"])
+    clean = spark.read.parquet(paths["clean"])
+    snapshot = fleet.gps_clean_snapshot(spark, folder)
+    assert clean.exceptAll(snapshot).count() == 0 and snapshot.exceptAll(clean).count() == 0
+    assert spark.read.parquet(paths["kpi"]).collect() == fleet.fleet_kpis(spark, folder).collect()
+    report = spark.read.parquet(paths["report"]).orderBy("rule_order").collect()
+    assert report == fleet.gps_quality_report(spark, folder).orderBy("rule_order").collect()
+    assert spark.read.parquet(paths["quarantine"]).count() == fleet.gps_quarantine_summary(
+        spark, folder).agg(F.sum("messages")).collect()[0][0]
