@@ -408,3 +408,29 @@ def ping_topic_publish(spark: SparkSession, data_dir: str, partitions: int = 3)
     path = new_work_path(spark, "gps_topic")
     publish_messages(encode_readings(read_table(spark, data_dir, READINGS)), path, partitions)
     return spark.read.parquet(path).select("key", "value", F.col("partition").cast("int"))
+
+
+# ---------------------------------------------------------------- plain SQL statements
+# Jobs that need no payload decoding, stated in plain SQL (DuckDB dialect);
+# the tests run them against the Spark jobs.
+
+DRIVER_PING_COUNTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, driver_key) AS INTEGER) AS rank,
+       driver_key, COUNT(*) AS message_count
+FROM (SELECT DISTINCT "partition", "offset", decode(key) AS driver_key FROM gps_messages)
+WHERE driver_key IS NOT NULL
+GROUP BY driver_key
+"""
+
+PING_SCHEMA_CONTRACT_SQL = """
+SELECT reading_id,
+       reason IS NULL AS passed,
+       reason
+FROM (SELECT reading_id,
+             CASE WHEN driver_id IS NULL THEN 'missing driver_id'
+                  WHEN latitude IS NULL THEN 'missing latitude'
+                  WHEN longitude IS NULL THEN 'missing longitude'
+                  WHEN speed_mph IS NULL THEN 'missing speed_mph'
+                  WHEN reading_ts IS NULL THEN 'missing reading_ts' END AS reason
+      FROM ping_readings)
+"""

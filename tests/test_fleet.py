@@ -264,3 +264,13 @@ def test_refresh_outputs_agree_with_standalone_jobs(spark):
     assert report == fleet.gps_quality_report(spark, folder).orderBy("rule_order").collect()
     assert spark.read.parquet(paths["quarantine"]).count() == fleet.gps_quarantine_summary(
         spark, folder).agg(F.sum("messages")).collect()[0][0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", ["driver_ping_counts", "ping_schema_contract"])
+def test_job_matches_sql(spark, scale, job):
+    from helpers import assert_same_rows, duckdb_over
+    folder = data_dir(scale)
+    got = getattr(fleet, job)(spark, folder).toPandas()
+    expected = duckdb_over(folder).execute(getattr(fleet, f"{job.upper()}_SQL")).df()
+    assert_same_rows(got, expected)
