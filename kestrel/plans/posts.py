@@ -181,3 +181,34 @@ def hourly_sentiment_trend(spark: SparkSession, data_dir: str,
                 F.count_if(F.col("_label") == "positive").alias("positive_posts"),
                 F.count_if(F.col("_label") == "negative").alias("negative_posts"),
                 F.count_if(F.col("_label") == "neutral").alias("neutral_posts")))
+
+
+# ---------------------------------------------------------------- plain SQL statements
+# The decoding jobs in plain SQL (DuckDB dialect); the tests run them against
+# the Spark jobs.
+
+_VALID_OBJECT = ("CASE WHEN json_valid(decode(value)) "
+                 "THEN json_type(decode(value)) = 'OBJECT' ELSE false END")
+_ISO = r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$'"
+
+POST_MALFORMED_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", decode(value) AS raw_text, "timestamp" AS kafka_timestamp
+FROM (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM post_messages)
+WHERE NOT {_VALID_OBJECT}
+"""
+
+POST_JSON_DECODE_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", decode(value) AS v, {_VALID_OBJECT} AS ok
+  FROM (SELECT DISTINCT "partition", "offset", value FROM post_messages)),
+f AS (
+  SELECT "partition", "offset",
+         CASE WHEN ok THEN json_extract_string(v, '$.user') END AS "user",
+         CASE WHEN ok THEN json_extract_string(v, '$.text') END AS text,
+         CASE WHEN ok THEN json_extract_string(v, '$.location') END AS location,
+         CASE WHEN ok THEN json_extract_string(v, '$.timestamp') END AS "timestamp"
+  FROM m)
+SELECT *, CASE WHEN regexp_matches("timestamp", {_ISO})
+               THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END AS posted_at
+FROM f
+"""

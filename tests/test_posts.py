@@ -175,3 +175,13 @@ def test_hourly_sentiment_trend(spark):
         assert g.posts == len(scores) == g.positive_posts + g.negative_posts + g.neutral_posts
         assert g.positive_posts == sum(s >= 0.05 for s in scores)
         assert g.avg_sentiment == pytest.approx(sum(scores) / len(scores))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", ["post_json_decode", "post_malformed_quarantine"])
+def test_job_matches_sql(spark, scale, job):
+    from helpers import assert_same_rows, duckdb_over
+    folder = data_dir(scale)
+    got = getattr(posts, job)(spark, folder).toPandas()
+    expected = duckdb_over(folder).execute(getattr(posts, f"{job.upper()}_SQL")).df()
+    assert_same_rows(got, expected)
