@@ -168,7 +168,8 @@ def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), present_value(df, c).cast("double").alias("value"))
         for c in cols])).alias("_kv")).select("_kv.column_name", "_kv.value")
-    quart = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    quart = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75],
+                            group_count=len(cols))
     wide = quart.groupBy("column_name").agg(
         F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
         F.max(F.when(F.col("probability") == 0.5, F.col("quantile"))).alias("p50"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_global_position
-from kestrel.operators.relational import fits_broadcast
+from kestrel.operators.relational import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def _lerp(lo, hi, frac):
@@ -28,13 +28,17 @@ def _lerp(lo, hi, frac):
 
 
 def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
-                    probabilities: list[float]) -> DataFrame:
+                    probabilities: list[float], group_count: int | None = None) -> DataFrame:
     """Quantiles per group with linear interpolation between order statistics.
 
     For ``n`` non-NULL values of a group the quantile ``q`` sits at 0-based
     position ``(n - 1) * q`` of the ascending values.  Returns one row per
     (group, probability) for groups with at least one value:
     ``group_col, probability, quantile``.
+
+    ``group_count`` is an upper bound on the number of groups when the caller
+    knows one (such as the number of columns described); without it the
+    targets table is counted before it is broadcast.
     """
     data = values.select(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")) \
         .filter(F.col("_v").isNotNull())
@@ -61,7 +65,11 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
     # The targets table holds groups x probabilities x 2 rows.  With few
     # groups (columns of a table) it is broadcast; it is checked first, and
     # with many groups it joins by shuffling on the group instead.
-    targets_side = F.broadcast(ends) if fits_broadcast(ends) else ends
+    if group_count is not None:
+        small = group_count * len(probabilities) * 2 <= MAX_BROADCAST_ROWS
+    else:
+        small = fits_broadcast(ends)
+    targets_side = F.broadcast(ends) if small else ends
     covered = ranked.alias("r").join(
         targets_side.alias("t"),
         (F.col("r._g") == F.col("t._g"))
