@@ -141,3 +141,47 @@ def api_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest(read_table(spark, data_dir, PAGES), records_path,
            new_work_path(spark, "api_feed_status"))
     return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
+
+
+# ---------------------------------------------------------------- plain SQL statements
+# The page walk in plain SQL (DuckDB dialect); the tests run it against the
+# Spark job.
+
+API_FEED_STATUS_SQL = """
+WITH latest AS (
+  SELECT feed_id, page, status_code, body FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY feed_id, page ORDER BY fetched_at DESC) AS rn
+    FROM api_pages WHERE page >= 1) WHERE rn = 1),
+marks AS (
+  SELECT feed_id, page, status_code = 200 AS ok,
+         CASE WHEN status_code = 200
+              THEN coalesce(json_array_length(body, '$.results'), 0) ELSE 0 END AS n
+  FROM latest),
+candidates AS (
+  SELECT feed_id, page + 1 AS page FROM marks UNION SELECT DISTINCT feed_id, 1 FROM marks),
+missing AS (
+  SELECT c.feed_id, min(c.page) AS first_missing FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM marks m WHERE m.feed_id = c.feed_id AND m.page = c.page)
+  GROUP BY c.feed_id),
+firsts AS (
+  SELECT feed_id, min(page) FILTER (WHERE ok AND n = 0) AS first_empty,
+         min(page) FILTER (WHERE NOT ok) AS first_failed
+  FROM marks GROUP BY feed_id),
+ends AS (
+  SELECT f.feed_id, f.first_empty,
+         least(coalesce(f.first_empty, 2147483647), coalesce(f.first_failed, 2147483647),
+               m.first_missing) AS end_page
+  FROM firsts f JOIN missing m USING (feed_id)),
+records AS (
+  SELECT e.feed_id, sum(k.n) AS records_read
+  FROM ends e JOIN marks k ON k.feed_id = e.feed_id AND k.page < e.end_page
+  GROUP BY e.feed_id)
+SELECT e.feed_id,
+       CASE WHEN e.first_empty = e.end_page THEN 'complete' ELSE 'failed' END AS outcome,
+       CAST(e.end_page AS INTEGER) AS end_page,
+       CAST(e.end_page - 1 AS INTEGER) AS pages_read,
+       CAST(coalesce(r.records_read, 0) AS BIGINT) AS records_read,
+       CAST(CASE WHEN e.first_empty = e.end_page THEN coalesce(r.records_read, 0) ELSE 0 END
+            AS BIGINT) AS records_written
+FROM ends e LEFT JOIN records r USING (feed_id)
+"""

@@ -4,6 +4,7 @@ made-up page logs for the boundary cases."""
 import datetime as dt
 import json
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -41,6 +42,14 @@ def brute_walk(folder):
     return status, records
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_status_matches_sql(spark, scale):
+    from helpers import assert_same_rows, duckdb_over
+    folder = data_dir(scale)
+    assert_same_rows(api_ingest.api_feed_status(spark, folder).toPandas(),
+                     duckdb_over(folder).execute(api_ingest.API_FEED_STATUS_SQL).df())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_walk_matches_python(spark, scale):
     folder = data_dir(scale)
@@ -68,7 +77,7 @@ def page(feed, number, status, results, minute=0):
             dt.datetime(2024, 3, 1, 0, minute), body)
 
 
-def test_page_boundaries(spark):
+def test_page_boundaries(spark, tmp_path):
     # Made-up fetch log: feed 1 full, partial, empty, full; feed 2 fails on
     # page 2 (503); feed 3 lacks page 2; feed 4 re-fetched page 1 later.
     recs = [{"id": i, "order_ref": f"ORD-{i}"} for i in range(3)]
@@ -84,6 +93,12 @@ def test_page_boundaries(spark):
               for r in api_ingest.feed_status(pages).collect()}
     assert status == {1: ("complete", 3, 2, 4, 4), 2: ("failed", 2, 1, 3, 0),
                       3: ("failed", 2, 1, 3, 0), 4: ("complete", 2, 1, 3, 3)}
+    sql_folder = str(tmp_path / "pages")
+    df.write.parquet(sql_folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW api_pages AS SELECT * FROM read_parquet('{sql_folder}/*.parquet')")
+    by_sql = {r[0]: tuple(r[1:]) for r in con.execute(api_ingest.API_FEED_STATUS_SQL).fetchall()}
+    assert by_sql == status
     flat = api_ingest.flatten_records(pages, api_ingest.feed_status(pages)).collect()
     assert sorted((r.feed_id, r.page, r.position) for r in flat) == [
         (1, 1, 0), (1, 1, 1), (1, 1, 2), (1, 2, 0), (4, 1, 0), (4, 1, 1), (4, 1, 2)]
