@@ -19,6 +19,10 @@ from kestrel.operators.ordering import with_global_position
 from kestrel.operators.relational import MAX_BROADCAST_ROWS, fits_broadcast
 
 
+# Up to this many groups the per-group start offsets come from one window.
+SMALL_GROUP_COUNT = 10_000
+
+
 def _lerp(lo, hi, frac):
     """Linear interpolation, written the way array libraries do it so that
     results agree to the last bit (``hi - (hi - lo) * (1 - t)`` for t >= 0.5)."""
@@ -46,9 +50,16 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
     ranked = with_global_position(freq, [F.col("_g").asc(), F.col("_v").asc()],
                                   name="_cum", weight=F.col("_c"))
     sizes = freq.groupBy("_g").agg(F.sum("_c").alias("_n"))
-    earlier = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_g", "_n",
-                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if group_count is not None and group_count <= SMALL_GROUP_COUNT:
+        # Few groups (such as the columns of a table): one small window.
+        earlier = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select("_g", "_n",
+                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    else:
+        # Any number of groups: the same distributed running count as above.
+        starts = (with_global_position(sizes, [F.col("_g").asc()], name="_through",
+                                       weight=F.col("_n"))
+                  .select("_g", "_n", (F.col("_through") - F.col("_n")).alias("_start")))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     targets = (starts.select("_g", "_n", "_start", F.explode(probs).alias("_q"))
                .withColumn("_t", (F.col("_n") - 1).cast("double") * F.col("_q"))
