@@ -55,6 +55,7 @@ def test_decode_matches_byte_reader(spark, scale):
 
 
 def test_quarantine_reasons(spark):
+    # Frames made up for the test, most of them deliberately broken.
     rows = [(b"\x00\x00\x00\x00\x01\x02" + bytes(25),),            # valid, schema 1
             (b'{"driver_id": 1}',),                                  # plain JSON
             (b"\x00\x00\x00\x00\x09\x02" + bytes(25),),             # unknown schema id
@@ -68,6 +69,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_encode_fixed_bytes_and_round_trip(spark):
+    # Readings made up for the test, including edge values (NaN, -0.0, subnormal).
     df = spark.createDataFrame(
         [(1, 0.0, 0.0, 0.0, ""), (-7, float("nan"), -73.9, 512.5, "2024-03-01T00:00:00+00:00"),
          (2**31 - 1, -0.0, 1e-310, float("inf"), "é✓ text")],

@@ -82,6 +82,7 @@ def score(spark, texts, rules=None):
 
 
 def test_sentiment_rules(spark):
+    # Short posts made up for the test.
     good, very, neg, caps, bang, but, empty, null, blank, neutral = score(spark, [
         "the ride was good", "the ride was very good", "the ride was not good",
         "the ride was GOOD", "the ride was good!!", "good driver but bad traffic", "", None,

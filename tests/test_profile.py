@@ -65,6 +65,7 @@ def test_table_info_types(workouts):
 
 
 def test_rule_suite_hand_case(spark):
+    # Speeds made up for the test, on and around the rule bounds.
     speeds = spark.createDataFrame([(0.0, 1), (120.0, 1), (120.01, 1), (-15.0, 1), (None, None)],
                                    "speed double, driver int")
     rules = [between_rule("speed", 0, 120), not_null_rule("driver")]

@@ -13,6 +13,7 @@ def t(minute):
 
 
 def test_replayed_batch_replaces_its_rows(spark):
+    # Pings made up for the test.
     table = BatchPartitionedTable(new_work_path(spark, "sink"))
     first = spark.createDataFrame([(1, t(0), 0, 1, 10.0), (2, t(1), 0, 2, 20.0)], SCHEMA)
     table.write_batch(first, 0)
@@ -26,6 +27,7 @@ def test_replayed_batch_replaces_its_rows(spark):
 
 
 def test_keyed_snapshot_keeps_newest_and_is_idempotent(spark):
+    # Positions made up for the test.
     table = KeyedSnapshotTable(new_work_path(spark, "positions"), key="driver_id",
                                pick=["ping_timestamp", "partition", "offset"])
     table.merge_batch(spark.createDataFrame([(1, t(5), 0, 5, 50.0), (2, t(1), 0, 1, 10.0)],
