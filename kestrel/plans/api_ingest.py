@@ -185,3 +185,34 @@ SELECT e.feed_id,
             AS BIGINT) AS records_written
 FROM ends e LEFT JOIN records r USING (feed_id)
 """
+
+# The flattened records of completed feeds; ``__STATUS__`` stands for the
+# page-walk statement above (see :data:`API_ORDERS_INGEST_SQL`).
+_API_RECORDS_TEMPLATE = """
+WITH latest AS (
+  SELECT feed_id, page, status_code, body FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY feed_id, page ORDER BY fetched_at DESC) AS rn
+    FROM api_pages WHERE page >= 1) WHERE rn = 1),
+status AS (__STATUS__),
+pages AS (
+  SELECT l.feed_id, l.page, l.body FROM latest l
+  JOIN status s ON s.feed_id = l.feed_id AND s.outcome = 'complete' AND l.page < s.end_page),
+recs AS (
+  SELECT feed_id, page, CAST(i AS INTEGER) AS position,
+         json_extract(body, '$.results[' || CAST(i AS VARCHAR) || ']') AS r
+  FROM pages, range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT)) AS t(i))
+SELECT feed_id, CAST(page AS INTEGER) AS page, position,
+       CAST(json_extract(r, '$.id') AS BIGINT) AS id,
+       json_extract_string(r, '$.order_ref') AS order_ref,
+       CAST(json_extract(r, '$.customer_id') AS BIGINT) AS customer_id,
+       json_extract_string(r, '$.status') AS status,
+       TRY_CAST(json_extract_string(r, '$.amount') AS DOUBLE) AS amount,
+       json_extract_string(r, '$.currency') AS currency,
+       json_extract_string(r, '$.created_at') AS created_at,
+       from_json(json_extract(r, '$.items'),
+                 '[{"sku": "VARCHAR", "qty": "BIGINT", "unit_price": "DOUBLE"}]') AS items,
+       json_extract_string(r, '$.note') AS note
+FROM recs
+"""
+
+API_ORDERS_INGEST_SQL = _API_RECORDS_TEMPLATE.replace("__STATUS__", API_FEED_STATUS_SQL.strip())

@@ -127,3 +127,24 @@ def test_fetch_waves_stop_at_first_empty_page(spark, tmp_path):
     status = {r.feed_id: (r.outcome, r.end_page, r.records_read)
               for r in api_ingest.feed_status(api_ingest.latest_pages(log)).collect()}
     assert status == {1: ("complete", 3, 4), 2: ("failed", 2, 3)}
+
+
+def _flat(value):
+    """Nested values as plain tuples (Spark rows and SQL structs alike)."""
+    from pyspark.sql import Row
+    if isinstance(value, Row):
+        return tuple(_flat(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_flat(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_flat(v) for v in value)
+    return value
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_records_match_sql(spark, scale):
+    from helpers import duckdb_over
+    folder = data_dir(scale)
+    got = sorted(_flat(tuple(r)) for r in api_ingest.api_orders_ingest(spark, folder).collect())
+    rows = duckdb_over(folder).execute(api_ingest.API_ORDERS_INGEST_SQL).fetchall()
+    assert got == sorted(_flat(r) for r in rows)
