@@ -44,10 +44,14 @@ def run_first_batches(writer: DataStreamWriter, batches: int = 1,
 def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
     """Recovery drill: make the last committed micro-batch look uncommitted.
 
-    Removes the newest entry of the checkpoint's commit log (a file this
-    query wrote), as if the job had died after writing the batch's output
-    but before recording the commit.  The next start replays that batch with
-    the same offsets.  Returns the batch id, or None if nothing was committed.
+    Removes the newest entry of the checkpoint's commit log, as if the job
+    had died after writing the batch's output but before recording the
+    commit.  The next start replays that batch with the same offsets.
+    Returns the batch id, or None if nothing was committed.
+
+    Use it only on a checkpoint that the calling job created and ran in the
+    same run (as the restart drills in this package do): the entry removed
+    is then a file that run wrote itself.
     """
     jvm = spark.sparkContext._jvm
     commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
