@@ -119,6 +119,7 @@ def typed_from_decoded(decoded: DataFrame) -> DataFrame:
 
 
 def typed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed pings of the ping topic, each message once (no validation)."""
     return typed_from_decoded(decode_messages(read_table(spark, data_dir, GPS_TOPIC)))
 
 

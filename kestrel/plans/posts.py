@@ -100,6 +100,7 @@ def sentiment_results(messages: DataFrame, rules: SentimentRules | None = None,
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post topic table (one row per delivered message)."""
     return read_table(spark, data_dir, POST_TOPIC)
 
 

@@ -29,10 +29,12 @@ MIN_TRIP_ROWS = 1000
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip records table."""
     return read_table(spark, data_dir, TRIPS)
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi zone lookup table."""
     return read_table(spark, data_dir, ZONES)
 
 
@@ -126,27 +128,33 @@ def trip_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (NULL or NaN) per trip column, largest count first."""
     return profile.null_counts(trips(spark, data_dir))
 
 
 def trip_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip column's position, type, non-missing count and the row count."""
     return profile.table_info(trips(spark, data_dir))
 
 
 def trip_rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trip rows hold a missing value, and all rows."""
     return profile.rows_with_nulls(trips(spark, data_dir))
 
 
 def trip_first_null_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first trip column in schema order with a missing value."""
     return profile.first_null_column(trips(spark, data_dir))
 
 
 def trip_drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows without any missing value."""
     return profile.drop_null_rows(trips(spark, data_dir))
 
 
 def trip_impute_mean(spark: SparkSession, data_dir: str,
                      columns: list[str] | None = None) -> DataFrame:
+    """Missing values of the chosen trip columns filled with each column's mean."""
     cols = columns or ["fare_amount", "congestion_surcharge", "Airport_fee"]
     return profile.impute_mean(trips(spark, data_dir), cols)
 
@@ -157,6 +165,7 @@ def passenger_count_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour of day of pickup."""
     return (trips(spark, data_dir).groupBy(pickup_hour().alias("pickup_hour"))
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
@@ -170,6 +179,7 @@ def pickup_hour_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_hour_nonnull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour, the non-missing count of every trip column."""
     df = trips(spark, data_dir)
     return profile.group_nonnull_counts(
         df, pickup_hour(), "pickup_hour",
