@@ -15,6 +15,9 @@ Subpackages:
 * ``plans``      The batch jobs, one function per job, taking
   ``(spark, data_dir)``.
 * ``streaming``  The Structured Streaming jobs and their exactly-once sinks.
+
+``python -m kestrel list`` lists the jobs; ``python -m kestrel run <job>
+--data-dir <folder>`` runs one.
 """
 
 from kestrel.config import build_session, new_work_path, work_root
