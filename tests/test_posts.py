@@ -186,3 +186,11 @@ def test_job_matches_sql(spark, scale, job):
     got = getattr(posts, job)(spark, folder).toPandas()
     expected = duckdb_over(folder).execute(getattr(posts, f"{job.upper()}_SQL")).df()
     assert_same_rows(got, expected)
+
+
+def test_long_text_is_scored_whole(spark):
+    # A made-up post of about 60,000 characters whose only opinion word is last.
+    filler = " ".join(["the car arrived at the station today"] * 1600)
+    texts = [filler + " terrible", filler]
+    scores = score(spark, texts)
+    assert scores[0] < 0 and scores[1] == 0.0
