@@ -194,3 +194,12 @@ def test_long_text_is_scored_whole(spark):
     texts = [filler + " terrible", filler]
     scores = score(spark, texts)
     assert scores[0] < 0 and scores[1] == 0.0
+
+
+def test_location_normalisation_unicode_space(spark):
+    # Made-up locations padded with no-break and em spaces, in mixed case.
+    df = spark.createDataFrame([(" Salwexport ", 0.5), ("salwexport", -0.5),
+                                ("  SALWEXPORT ", 0.0), (" ", 1.0), (None, 1.0)],
+                               "LOCATION string, SENTIMENT_SCORE double")
+    rows = posts.location_summary(df).collect()
+    assert [(r.location, r.post_count, r.avg_sentiment) for r in rows] == [("salwexport", 3, 0.0)]
