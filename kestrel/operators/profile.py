@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, ByteType
+from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType,
+                               ShortType, TimestampNTZType, TimestampType)
 
 from kestrel.operators.quantiles import exact_quantiles
 
@@ -160,11 +161,40 @@ def _moments(df: DataFrame, cols: list[str]) -> DataFrame:
     return moments.select(F.inline(F.array(*entries)))
 
 
-def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def _epoch_micros(df: DataFrame, name: str) -> Column:
+    """Microseconds since the epoch; wall-clock time for timestamps without a
+    zone, independent of the session zone."""
+    if isinstance(df.schema[name].dataType, TimestampType):
+        return F.unix_micros(F.col(name))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(name))
+
+
+def timestamp_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
+
+
+def describe(df: DataFrame, columns: list[str] | None = None,
+             include_timestamps: bool = False) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per
-    numeric column (NaN read as missing)."""
+    numeric column (NaN read as missing).
+
+    With ``include_timestamps``, timestamp columns are summarised too, as
+    epoch seconds (wall-clock seconds for timestamps without a zone), with
+    no standard deviation.
+    """
     cols = columns or numeric_columns(df)
+    stamps = timestamp_columns(df) if include_timestamps and columns is None else []
+    if stamps:
+        df = df.select(*[F.col(c) for c in df.columns if c not in stamps],
+                       *[(_epoch_micros(df, c) / F.lit(1e6)).alias(c) for c in stamps])
+        cols = cols + stamps
     moments = _moments(df, cols)
+    if stamps:
+        moments = moments.withColumn(
+            "std", F.when(F.col("column_name").isin(stamps), F.lit(None).cast("double"))
+            .otherwise(F.col("std")))
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), present_value(df, c).cast("double").alias("value"))
         for c in cols])).alias("_kv")).select("_kv.column_name", "_kv.value")

@@ -125,3 +125,18 @@ def test_deep_row_position_uses_global_numbering(spark, monkeypatch):
     df = spark.createDataFrame([(i,) for i in range(500)], "id int").repartition(5)
     assert [r.id for r in ordering.row_at_position(df, [F.col("id").desc()], 123).collect()] == [376]
     assert ordering.row_at_position(df, [F.col("id").desc()], 500).count() == 0
+
+
+def test_describe_with_timestamps(spark):
+    import datetime as dt
+    # Made-up pickups one minute apart, plus one missing time.
+    rows = [(dt.datetime(2024, 3, 1, 0, m), float(m)) for m in range(5)] + [(None, 9.0)]
+    df = spark.createDataFrame(rows, "pickup timestamp_ntz, fare double")
+    out = {r.column_name: r for r in profile.describe(df, include_timestamps=True).collect()}
+    assert set(out) == {"fare", "pickup"}
+    start = dt.datetime(2024, 3, 1).replace(tzinfo=dt.timezone.utc).timestamp()
+    p = out["pickup"]
+    assert p["count"] == 5 and p.std is None
+    assert (p["min"], p.p50, p["max"]) == (start, start + 120, start + 240)
+    assert out["fare"].std is not None
+    assert "pickup" not in {r.column_name for r in profile.describe(df).collect()}
