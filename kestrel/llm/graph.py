@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def state(table: DataFrame) -> tuple:
         return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
+    edges = edges.select("a", "b").checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     tree = larger_first("a", "b", edges).checkpoint()
     before = None

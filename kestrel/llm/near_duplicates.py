@@ -13,27 +13,28 @@ its transpose, of which only blocks that can hold a link are computed:
 3. A tile returns who belongs together, not all pairs.  The components of these
    links are the groups of near duplicates.
 
-"Rare" is decided by a frequency sketch of fixed size.  It only chooses which
-n-grams are compared first, so no link depends on its precision.
+An n-gram is rare when no other text has it.  That is looked up for half of all n-grams,
+which is enough for most texts to turn out to have no partner at all.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.config import new_work_path
 from kestrel.llm import hashing
+from kestrel.llm.exchange import (ANSWERS, KEYS, SHARED, answer_keys, deal, distinct, look_up, pack_keys, part_count, part_of,
+                                  read_answers)
 from kestrel.llm.graph import connected_components
 
-SKETCH_BITS = 20
-SKETCH_PIECES = 16
 TILE = 512            # documents on each side of a tile
 PRODUCT_COLUMNS = 4096
 GROUP_WORDS = 2_000_000
@@ -56,90 +57,77 @@ def _node(grams: np.ndarray) -> int:
     return int(hashing.mix(grams ^ np.uint64(len(grams))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-
-
-def _describe(n: int, fold_case: bool):
-    """Size and node of every text, then one frequency sketch per task, in pieces."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
-        nothing = lambda rows, kind: pa.nulls(rows, kind)
-        for batch in batches:
-            sizes, nodes, waiting, held = [], [], [], 0
-            for grams in ngram_sets(batch.column(1), n, fold_case):
-                sizes.append(len(grams))
-                nodes.append(_node(grams) if len(grams) else None)
-                waiting.append(grams)
-                held += len(grams)
-                if held > GROUP_WORDS:
-                    counts += np.bincount(_slot(np.concatenate(waiting)), minlength=len(counts)).astype(np.uint32)
-                    waiting, held = [], 0
-            if waiting:
-                counts += np.bincount(_slot(np.concatenate(waiting)), minlength=len(counts)).astype(np.uint32)
-            rows = batch.num_rows
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column(0), "size": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "piece": nothing(rows, pa.int32()), "counts": nothing(rows, pa.binary())})
-        pieces = np.split(counts, SKETCH_PIECES)
-        yield pa.RecordBatch.from_pydict({
-            "id": nothing(len(pieces), pa.int64()), "size": nothing(len(pieces), pa.int64()),
-            "node": nothing(len(pieces), pa.int64()), "piece": pa.array(range(len(pieces)), pa.int32()),
-            "counts": pa.array([zlib.compress(p.tobytes(), 1) for p in pieces], pa.binary())})
-    return run
+def _sampled(grams: np.ndarray) -> np.ndarray:
+    """Half of all n-grams: those whose frequency is looked up."""
+    return (grams & np.uint64(2)) == 0
 
 
-def _add_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for piece, counts in zip(batch["piece"], batch["counts"]):
-            values = np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.uint64)
-            total[piece] = total[piece] + values if piece in total else values
-    yield pd.DataFrame({"piece": list(total), "counts": [
-        np.log2(v + 1.0).astype(np.uint8).tobytes() for v in total.values()]})
+def _distinct_sets(docs: pa.Table, n: int, fold_case: bool) -> Iterator[tuple[int, int, np.ndarray, bool]]:
+    """Row, node and set of each text, and whether it is the part's first with this set."""
+    seen = set()
+    row = 0
+    for chunk in docs["text"].chunks:
+        for grams in ngram_sets(chunk, n, fold_case):
+            node = _node(grams)
+            yield row, node, grams, node not in seen
+            seen.add(node)
+            row += 1
 
 
-def _frequency_classes(described: DataFrame) -> np.ndarray:
-    """Powers of two of the sketch's counts: 1 MB, whatever the size of the corpus."""
-    pieces = (described.where("counts is not null").select("piece", "counts")
-              .repartition(SKETCH_PIECES, "piece").mapInPandas(_add_sketches, "piece int, counts binary").toPandas())
-    return np.frombuffer(b"".join(pieces.sort_values("piece")["counts"]), np.uint8)
+def _send(n: int, fold_case: bool, buckets: int):
+    """The sampled n-grams of a part."""
+    def run(docs: pa.Table) -> pa.Table:
+        sets = [g[_sampled(g)] for _, _, g, new in _distinct_sets(docs, n, fold_case) if new]
+        keys, order, first = distinct(np.concatenate(sets) & ~np.uint64(1))
+        often = np.diff(np.append(first, len(order))) > 1
+        return pack_keys(buckets, part_of(docs), keys | often.astype(np.uint64))
+    return run
 
 
-def _rarest(n: int, fold_case: bool, percent: int, classes: np.ndarray):
-    """The n-grams by which a text can meet a similar one, and local clusters.
+def _meet(n: int, fold_case: bool, percent: int):
+    """Size and node of every text, and the n-grams by which it can meet a similar one.
 
-    Within a batch, texts that share such an n-gram are joined to the first of
-    them, and only that one is reported for the n-gram.  So an n-gram comes at
-    most once per batch, however many texts hold it.
+    Within a part, texts that share such an n-gram are joined to the first of them,
+    and only that one is reported for the n-gram.  So an n-gram comes at most once per
+    part, however many texts hold it.  Texts that can meet none are returned without text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, nodes, seen = [], [], set()
-            for grams in ngram_sets(batch.column(0), n, fold_case):
-                if len(grams) and (node := _node(grams)) not in seen:
-                    seen.add(node)
-                    needed = -(-percent * len(grams) // 100)  # overlap with any linked set
-                    size = len(grams) - needed + 1
-                    rank = classes[_slot(grams)].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
-                    tokens.append(grams[np.argpartition(rank, size - 1)[:size]])
-                    nodes.append(np.full(size, node, np.int64))
-            if not tokens:
-                continue
-            tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
-            order = np.argsort(tokens, kind="stable")
-            tokens, nodes = tokens[order], nodes[order]
-            first = np.concatenate(([True], tokens[1:] != tokens[:-1]))
-            hubs = nodes[first]
-            pairs = np.stack([nodes, hubs[np.cumsum(first) - 1]], axis=1)[~first]
-            pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-            # A pair gets a key of its own, so that all rows have evenly spread keys.
-            own = hashing.mix(pairs[:, 0].astype(np.uint64) * np.uint64(3) + pairs[:, 1].astype(np.uint64))
-            yield pa.RecordBatch.from_pydict({
-                "token": np.concatenate([tokens[first], own]).astype(np.int64),
-                "node": np.concatenate([hubs, pairs[:, 0]]),
-                "other": pa.array(np.concatenate([hubs, pairs[:, 1]]),
-                                  mask=np.arange(len(hubs) + len(pairs)) < len(hubs))})
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        found = list(_distinct_sets(docs, n, fold_case))
+        sampled = np.concatenate([g[_sampled(g)] for _, _, g, new in found if new] or [np.zeros(0, np.uint64)])
+        keys, shared = np.unique(sampled & ~np.uint64(1)), read_answers(answers)
+        tokens, nodes, alone = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.ones(len(found), bool)
+        for row, node, grams, new in found:
+            if len(grams) and new:
+                needed = -(-percent * len(grams) // 100)  # overlap with any linked set
+                size = len(grams) - needed + 1
+                # First come n-grams that no other text has, then shared ones, then those not sampled.
+                order = np.where(_sampled(grams), look_up(grams & ~np.uint64(1), keys, shared) & SHARED, 2)
+                rank = order.astype(np.uint64) << np.uint64(62) | grams >> np.uint64(2)
+                rarest = np.argpartition(rank, size - 1)[:size]
+                rarest = rarest[order[rarest] > 0]
+                tokens.append(grams[rarest])
+                nodes.append(np.full(len(rarest), node, np.int64))
+                alone[row] = not len(rarest)
+        tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
+        order = np.argsort(tokens, kind="stable")
+        tokens, nodes = tokens[order], nodes[order]
+        first = np.ones(len(tokens), bool)
+        first[1:] = tokens[1:] != tokens[:-1]
+        hubs = nodes[first]
+        pairs = np.stack([nodes, hubs[np.cumsum(first) - 1]], axis=1)[~first]
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        # A pair gets a key of its own, so that all rows have evenly spread keys.
+        own = hashing.mix(pairs[:, 0].astype(np.uint64) * np.uint64(3) + pairs[:, 1].astype(np.uint64))
+        sizes = np.array([len(g) for _, _, g, _ in found])
+        texts = pa.table({
+            "id": docs["id"], "size": pa.array(sizes, pa.int64()),
+            "node": pa.array([node for _, node, _, _ in found], pa.int64(), mask=sizes == 0),
+            "text": pc.if_else(pa.array(alone), pa.scalar(None, pa.string()), docs["text"].cast(pa.string()))})
+        meetings = pa.table({
+            "node": np.concatenate([hubs, pairs[:, 0]]), "token": np.concatenate([tokens[first], own]).astype(np.int64),
+            "other": pa.array(np.concatenate([hubs, pairs[:, 1]]), mask=np.arange(len(hubs) + len(pairs)) < len(hubs))})
+        return pa.concat_tables([texts, meetings], promote_options="default").select(
+            ["id", "size", "node", "text", "token", "other"])
     return run
 
 
@@ -230,23 +218,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     NULL and texts without words have no sequences and link with nothing.
     Equal texts link.  An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = rows.mapInArrow(_describe(n, fold_case), "id long, size long, node long, piece int, counts binary"
-                                ).checkpoint()
-    texts = described.where("size is not null").select("id", "size", "node")
-    classes = _frequency_classes(described)
-    meetings = rows.select("text").mapInArrow(
-        _rarest(n, fold_case, percent, classes), "token long, node long, other long")
-    # A token has at most one row per batch of the scan.
+    spark = docs.sparkSession
+    parts = part_count(docs, text_col)
+    buckets = max(8, parts // 4)
+    by_part = deal(docs, id_col, text_col, parts).groupBy("part")
+    shared = (by_part.applyInArrow(_send(n, fold_case, buckets), KEYS)
+              .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
+    # A table rather than a checkpoint, because Parquet packs texts and hashes.
+    path = new_work_path(spark, "near-duplicates")
+    (by_part.cogroup(shared.groupBy("part")).applyInArrow(
+        _meet(n, fold_case, percent), "id long, size long, node long, text string, token long, other long")
+     .write.parquet(path))
+    texts, meetings = (spark.read.parquet(path).where(f"token is {kind}") for kind in ("null", "not null"))
+    # A token has at most one row per part.
     first = F.expr("min(node) over (partition by token)")
     clusters = connected_components(
         meetings.select(F.col("node").alias("a"), F.coalesce("other", first).alias("b")).where("a <> b").distinct())
-    members = (texts.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    members = (texts.where("text is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
                .join(clusters.withColumnRenamed("component", "cluster"), "node"))
     tiled = _tiles(members, percent).select("id", "node", "size", "tile").checkpoint()
     groups = max(1, math.ceil((tiled.agg(F.sum("size")).first()[0] or 0) / GROUP_WORDS))
-    groups = max(groups, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    links = (tiled.drop("size").join(rows, "id").withColumn("group", F.pmod("tile", F.lit(groups)))
+    groups = max(groups, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    links = (tiled.drop("size").join(texts.select("id", "text"), "id").withColumn("group", F.pmod("tile", F.lit(groups)))
              .groupBy("group").applyInPandas(_compare(n, fold_case, percent), "a long, b long"))
     linked = connected_components(links)
     grouped = (texts.join(linked, "node", "left")

@@ -6,16 +6,14 @@ join to a longer path; a copied passage is mostly one path however long it is.
 Paths are grouped by what they read, with their source coordinates (document and
 first word), and every path but the earliest of each group is a repeat.
 
-Documents are dealt into parts.  A part sends the sorted hashes of its runs to
-buckets by hash, each hash once however often the part holds it, and gets one
-byte per hash back.  A first such exchange, over a sample of shorter runs that has one
-in every run of ``length`` words, rules out most of the corpus: a run can only repeat
-if its sampled shorter run does.
+Which edges repeat, and with what neighbours, is found by an exchange of hashes
+between parts of the corpus.  A first exchange, over a sample of shorter runs that has
+one in every run of ``length`` words, rules out most of the corpus: a run can only
+repeat if its sampled shorter run does.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -25,11 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm import hashing
-
-PART_BYTES = 8 << 20
-REPEATED, ONE_BEFORE, ONE_AFTER = 1, 2, 4
-KEYS = "bucket int, part int, keys binary, before binary, after binary"
-ANSWERS = "part int, bucket int, answer binary"
+from kestrel.llm.exchange import (ANSWERS, KEYS, ONE_AFTER, ONE_BEFORE, SHARED, alike, answer_keys, deal, distinct, look_up,
+                                  pack_keys, part_count, part_of, read_answers)
 
 
 class Runs:
@@ -64,78 +59,11 @@ class Runs:
         return lowest[:len(self.inside)], grams
 
 
-def _merged(buckets: int, part: int, keys: np.ndarray, before: np.ndarray | None = None,
-            after: np.ndarray | None = None) -> pa.Table:
-    """Rows of :data:`KEYS` for sorted distinct keys; high bits choose the bucket."""
-    cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
-    rows = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-
-    def packed(values: np.ndarray | None) -> pa.Array:
-        return pa.array([None if values is None else values[cuts[b]:cuts[b + 1]].tobytes() for b in rows], pa.binary())
-
-    return pa.table({"bucket": pa.array(rows, pa.int32()), "part": pa.array([part] * len(rows), pa.int32()),
-                     "keys": packed(keys), "before": packed(before), "after": packed(after)})
-
-
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the order that sorts all, and where each key starts in it."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), ordered[1:] != ordered[:-1])))
-    return ordered[first], order, first
-
-
-def _alike(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Per key, the value that all its occurrences have, or 0 if they differ."""
-    if not len(first):
-        return values[:0]
-    low, high = np.minimum.reduceat(values[order], first), np.maximum.reduceat(values[order], first)
-    return np.where(low == high, low, 0).astype(values.dtype)
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """One byte for every key that a part sent to this bucket."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    _, order, first = _distinct(np.concatenate(keys) & ~np.uint64(1))
-    group = np.empty(len(order), np.int64)
-    group[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-    # The lowest bit of a key tells that its part holds it more than once.
-    twice = np.bitwise_or.reduceat((np.concatenate(keys) & np.uint64(1))[order], first)
-    answer = np.where((np.diff(np.append(first, len(order))) > 1) | (twice > 0), REPEATED, 0)
-    for name, flag in (("before", ONE_BEFORE), ("after", ONE_AFTER)):
-        if table[name].null_count == 0:
-            values = np.concatenate([np.frombuffer(v, np.uint32) for v in table[name].to_pylist()])
-            answer = answer + np.where(_alike(values, order, first) > 0, flag, 0)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
-    return pa.table({"part": table["part"], "bucket": table["bucket"], "answer": pa.array(
-        [a.tobytes() for a in np.split(answer.astype(np.uint8)[group], cuts)], pa.binary())})
-
-
-def _answers(table: pa.Table) -> np.ndarray:
-    """The answers of all buckets, in the order of the part's sorted keys."""
-    return np.frombuffer(b"".join(table.sort_by("bucket")["answer"].to_pylist()), np.uint8)
-
-
-def _look_up(keys: np.ndarray, sent: np.ndarray, answers: np.ndarray) -> np.ndarray:
-    if not len(sent):
-        return np.zeros(len(keys), np.uint8)
-    at = np.minimum(np.searchsorted(sent, keys), len(sent) - 1)
-    return np.where(sent[at] == keys, answers[at], 0).astype(np.uint8)
-
-
-def _part(table: pa.Table) -> int:
-    return table["part"][0].as_py() if table.num_rows else 0
-
-
 def _sampled(runs: Runs) -> np.ndarray:
     """Distinct sampled hashes; the lowest bit says whether the part repeats them."""
     lowest, grams = runs.samples()
     wanted = np.unique(lowest[runs.inside] & ~np.uint64(1))
-    keys, _, first = _distinct(grams & ~np.uint64(1))
+    keys, _, first = distinct(grams & ~np.uint64(1))
     often = np.diff(np.append(first, len(grams))) > 1
     return wanted | often[np.searchsorted(keys, wanted)].astype(np.uint64) if len(wanted) else wanted
 
@@ -143,14 +71,14 @@ def _sampled(runs: Runs) -> np.ndarray:
 def _edges(runs: Runs, samples: pa.Table) -> tuple[np.ndarray, ...]:
     """Runs whose sample repeats: their places, hashes, and sorted distinct keys."""
     lowest, _ = runs.samples()
-    likely = _look_up(lowest & ~np.uint64(1), _sampled(runs) & ~np.uint64(1), _answers(samples)) > 0
+    likely = look_up(lowest & ~np.uint64(1), _sampled(runs) & ~np.uint64(1), read_answers(samples)) > 0
     at = np.flatnonzero(likely & runs.inside)
     edges = hashing.ngram_hashes(runs.words, runs.length)[at] & ~np.uint64(1)
-    return at, edges, *_distinct(edges)
+    return at, edges, *distinct(edges)
 
 
 def _send_samples(length: int, buckets: int) -> Callable:
-    return lambda docs: _merged(buckets, _part(docs), _sampled(Runs(docs, length)))
+    return lambda docs: pack_keys(buckets, part_of(docs), _sampled(Runs(docs, length)))
 
 
 def _send_edges(length: int, buckets: int) -> Callable:
@@ -163,8 +91,8 @@ def _send_edges(length: int, buckets: int) -> Callable:
         before = np.where(start, 0, marks[at - 1]).astype(np.uint32)
         after = np.where(end, 0, marks[at + length]).astype(np.uint32)
         often = np.diff(np.append(first, len(order))) > 1
-        return _merged(buckets, _part(docs), keys | often.astype(np.uint64),
-                       _alike(before, order, first), _alike(after, order, first))
+        return pack_keys(buckets, part_of(docs), keys | often.astype(np.uint64),
+                       alike(before, order, first), alike(after, order, first))
     return run
 
 
@@ -174,8 +102,8 @@ def _paths(length: int) -> Callable:
         runs = Runs(docs, length)
         # Samples have no neighbours, so the two exchanges' answers are told apart by name.
         at, edges, keys, _, _ = _edges(runs, answers.filter(pc.equal(answers["edges"], False)))
-        found = _look_up(edges, keys, _answers(answers.filter(answers["edges"])))
-        repeated = (found & REPEATED) > 0
+        found = look_up(edges, keys, read_answers(answers.filter(answers["edges"])))
+        repeated = (found & SHARED) > 0
         at, edges, found = at[repeated], edges[repeated], found[repeated]
         joined = np.zeros(len(at), bool)
         joined[1:] = ((at[1:] == at[:-1] + 1) & (runs.document[at[1:]] == runs.document[at[:-1]])
@@ -191,16 +119,6 @@ def _paths(length: int) -> Callable:
     return run
 
 
-def _dealt(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
-    return docs.select(F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(parts)).cast("int").alias("part"),
-                       F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-
-def _parts(docs: DataFrame, text_col: str) -> int:
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
-
-
 def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
                       parts: int | None = None) -> DataFrame:
     """Passages of at least ``length`` words that read like an earlier one.
@@ -211,14 +129,14 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     other than blanks, tabs and line ends, compared as they are.  NULL and texts of fewer
     than ``length`` words have none.  Identifiers must be distinct integers.
     """
-    parts = parts or _parts(docs, text_col)
+    parts = parts or part_count(docs, text_col)
     buckets = max(8, parts // 4)
-    dealt = _dealt(docs, id_col, text_col, parts)
+    dealt = deal(docs, id_col, text_col, parts)
     by_part = dealt.groupBy("part")
     samples = (by_part.applyInArrow(_send_samples(length, buckets), KEYS)
-               .groupBy("bucket").applyInArrow(_answer, ANSWERS))
+               .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
     edges = (by_part.cogroup(samples.groupBy("part")).applyInArrow(_send_edges(length, buckets), KEYS)
-             .groupBy("bucket").applyInArrow(_answer, ANSWERS))
+             .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
     answers = samples.withColumn("edges", F.lit(False)).union(edges.withColumn("edges", F.lit(True)))
     paths = by_part.cogroup(answers.groupBy("part")).applyInArrow(
         _paths(length), "path long, read long, n_words long, id long, first_word long").checkpoint()
@@ -255,10 +173,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     Returns ``id_col, text, n_words, n_removed``: the remaining words joined by single
     spaces, and how many there were and went.  NULL becomes the empty text.
     """
-    parts = _parts(docs, text_col)
+    parts = part_count(docs, text_col)
     passages = repeated_passages(docs, length, id_col, text_col, parts).select(
         F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias("part"), F.col(id_col).alias("id"),
         "first_word", "n_words")
-    return (_dealt(docs, id_col, text_col, parts).groupBy("part").cogroup(passages.groupBy("part"))
+    return (deal(docs, id_col, text_col, parts).groupBy("part").cogroup(passages.groupBy("part"))
             .applyInArrow(_cut, "id long, text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col).withColumnRenamed("text", text_col))
