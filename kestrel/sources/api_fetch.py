@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import path_exists
+
 PAGE_LOG_SCHEMA = ("feed_id bigint, endpoint string, page int, status_code int, "
                    "fetched_at timestamp, body string")
 
@@ -80,7 +82,8 @@ def fetch_feeds(spark: SparkSession, feeds: DataFrame, fetch: Fetch, log_path: s
     ``pages_per_wave`` pages of every open feed are requested per wave, by
     one Spark job of at most ``min(pages_per_wave, default parallelism)``
     tasks, which bounds the requests in flight.  Each wave lands in its own
-    ``wave=<k>`` folder of the log.  Returns ``log_path``.
+    ``wave=<k>`` folder of the log.  Returns ``log_path``.  Raises if feeds are
+    still open after ``max_waves``; the next call goes on from there.
     """
     active = feeds.select("feed_id", "endpoint")
     wave = 0
@@ -92,7 +95,8 @@ def fetch_feeds(spark: SparkSession, feeds: DataFrame, fetch: Fetch, log_path: s
         fetched = (requests.repartition(n_tasks, "feed_id", "page")
                    .mapInPandas(_fetch_batches(fetch, pause_seconds), PAGE_LOG_SCHEMA))
         wave_path = f"{log_path}/wave={wave}"
-        fetched.write.mode("overwrite").parquet(wave_path)
+        if not path_exists(spark, f"{wave_path}/_SUCCESS"):  # a re-run keeps complete waves
+            fetched.write.mode("overwrite").parquet(wave_path)
         # Feeds that ended earlier are no longer requested, so this wave's
         # rows decide which feeds stay open.  The open feeds are at most the
         # listed feeds: bounded by the feed list, not by the pages fetched.
@@ -100,5 +104,5 @@ def fetch_feeds(spark: SparkSession, feeds: DataFrame, fetch: Fetch, log_path: s
         active = active.join(ended, "feed_id", "left_anti").checkpoint(eager=True)
         wave += 1
         if active.isEmpty():
-            break
-    return log_path
+            return log_path
+    raise RuntimeError(f"feeds are still open after {max_waves} waves; their pages so far are in {log_path}")

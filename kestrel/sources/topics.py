@@ -8,14 +8,15 @@ redelivered copy carries the same pair and is read once.
 Two transports share one code path:
 
 * a broker, through Spark's Kafka source and sink (``kafka_stream``); and
-* a **topic log folder**: Parquet segment files holding each message once,
-  with at most ``segment_messages`` messages per file.  Spark's file stream
-  source reads it with exactly-once progress tracking, and a cap on files
-  per micro-batch becomes a cap on messages per micro-batch.
+* a **topic log folder**: Parquet segment files holding each message once, in
+  order of broker time.  Spark's file stream source reads them oldest first with
+  exactly-once progress tracking, and bounds each micro-batch by bytes or, with small
+  segments, by messages.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ TOPIC_SCHEMA = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+SEGMENT_MESSAGES = 1_000_000  # about 150 MB of short messages
+BATCH_BYTES = 16 << 30
+
 MESSAGE_ID = ["partition", "offset"]
 
 
@@ -55,24 +59,39 @@ def key_text(col: str = "key"):
 class TopicLog:
     """A topic stored as Parquet segment files under ``path``."""
     path: str
-    segment_messages: int = 1000
+    segment_messages: int = SEGMENT_MESSAGES
 
     def write(self, messages: DataFrame, num_tasks: int | None = None) -> "TopicLog":
         """Append the distinct messages as segment files.
 
-        Rows are clustered by topic partition and offset so a segment holds a
-        contiguous offset range; no file exceeds ``segment_messages`` rows.
+        Segments are cut by broker time, and their files are stamped in that order,
+        which is the order in which a stream reads them.  No file exceeds
+        ``segment_messages`` rows.
         """
+        spark, before = messages.sparkSession, set(self._files(messages.sparkSession))
         out = distinct_messages(messages).select(*[f.name for f in TOPIC_SCHEMA.fields])
-        segment = F.floor(F.col("offset") / F.lit(self.segment_messages))
-        parts = num_tasks or max(1, messages.sparkSession.sparkContext.defaultParallelism)
-        (out.repartition(parts, F.col("partition"), segment)
-            .sortWithinPartitions("partition", "offset")
+        parts = num_tasks or max(1, spark.sparkContext.defaultParallelism)
+        order = ["timestamp", "partition", "offset"]
+        (out.repartitionByRange(parts, *order).sortWithinPartitions(*order)
             .write.mode("append")
             .option("maxRecordsPerFile", self.segment_messages)
             .parquet(self.path))
+        # Part files are named in the order of their ranges.
+        written = sorted(set(self._files(spark)) - before)
+        now = int(time.time() * 1000)
+        for place, name in enumerate(written):
+            file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, name)
+            file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(
+                file, now - len(written) + place, -1)
         return self
 
+    def _files(self, spark: SparkSession) -> list[str]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        return [s.getPath().getName() for s in files.listStatus(folder) if s.getPath().getName().startswith("part-")]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole log as a batch table."""
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
@@ -89,7 +108,8 @@ class TopicLog:
         query restarted from its checkpoint must use ``"earliest"``, or
         messages appended while it was stopped would be skipped.
         With ``max_messages_per_batch``, each micro-batch reads at most that
-        many messages (whole segments; at least one segment per batch).
+        many messages (whole segments; at least one segment per batch);
+        otherwise it reads about :data:`BATCH_BYTES`.
         """
         if starting_offsets not in ("earliest", "latest"):
             raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -97,6 +117,8 @@ class TopicLog:
         if max_messages_per_batch:
             files = max(1, max_messages_per_batch // self.segment_messages)
             reader = reader.option("maxFilesPerTrigger", files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         stream = reader.parquet(self.path)
         if starting_offsets == "earliest":
             return stream

@@ -36,6 +36,8 @@ def run_first_batches(writer: DataStreamWriter, batches: int = 1,
             if done or not query.isActive:
                 break
             time.sleep(0.05)
+        else:
+            raise TimeoutError(f"no {batches} micro-batches committed within {timeout_seconds:g} s")
     finally:
         query.stop()
     return query

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kestrel.config import new_work_path
 from kestrel.plans.posts import RESULT_COLUMNS, RESULTS_SCHEMA, posts, sentiment_results
-from kestrel.sources.topics import TopicLog, distinct_messages
+from kestrel.sources.topics import SEGMENT_MESSAGES, TopicLog, distinct_messages
 from kestrel.streaming.runner import forget_last_commit, run_available, run_first_batches
 from kestrel.streaming.sinks import BatchPartitionedTable
 
@@ -33,7 +33,7 @@ def sentiment_writer(stream: DataFrame, results: BatchPartitionedTable,
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def mirror_posts(spark: SparkSession, data_dir: str, segment_messages: int = 1000) -> TopicLog:
+def mirror_posts(spark: SparkSession, data_dir: str, segment_messages: int = SEGMENT_MESSAGES) -> TopicLog:
     """Copy the post topic table into a topic log folder the stream can read."""
     return TopicLog(new_work_path(spark, "post_topic"), segment_messages).write(posts(spark, data_dir))
 
@@ -56,7 +56,7 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sentiment_restart(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Stop the stream after its first committed batch, replay a batch whose
     commit was lost, and resume from the checkpoint until the topic is read."""
-    topic = mirror_posts(spark, data_dir)
+    topic = mirror_posts(spark, data_dir, segment_messages=1000)
     results = _results_table(spark)
     checkpoint = new_work_path(spark, "sentiment_checkpoint")
     cap = _cap_for_batches(topic, spark, batches)
@@ -77,7 +77,7 @@ def post_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     results = _results_table(spark)
     earlier = new_work_path(spark, "sentiment_checkpoint")
     run_first_batches(sentiment_writer(
-        topic.read_stream(spark, _cap_for_batches(topic, spark, 3)), results, earlier))
+        topic.read_stream(spark), results, earlier))
     results.truncate(spark)
     run_available(sentiment_writer(topic.read_stream(spark), results,
                                    new_work_path(spark, "sentiment_checkpoint")))
@@ -111,7 +111,7 @@ def windowed_scores(results: DataFrame) -> DataFrame:
                     "post_count", "avg_sentiment"))
 
 
-def sentiment_window_avg(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def sentiment_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average score per 10-second post-time window over the whole stream.
 
     The windowed aggregate keeps its state across micro-batches (complete
@@ -120,7 +120,7 @@ def sentiment_window_avg(spark: SparkSession, data_dir: str, batches: int = 3) -
     """
     topic = mirror_posts(spark, data_dir)
     path = new_work_path(spark, "sentiment_windows")
-    stream = sentiment_results(topic.read_stream(spark, _cap_for_batches(topic, spark, batches)))
+    stream = sentiment_results(topic.read_stream(spark))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -133,12 +133,12 @@ def sentiment_window_avg(spark: SparkSession, data_dir: str, batches: int = 3) -
 
 def sentiment_window_watermarked(spark: SparkSession, data_dir: str,
                                  allowed_delay: str = "10 minutes",
-                                 batches: int = 3) -> DataFrame:
+                                 max_messages_per_batch: int | None = None) -> DataFrame:
     """10-second averages emitted once the watermark passes each window;
     posts later than ``allowed_delay`` behind the newest post time are dropped."""
-    topic = mirror_posts(spark, data_dir)
+    topic = mirror_posts(spark, data_dir, max_messages_per_batch or SEGMENT_MESSAGES)
     table = BatchPartitionedTable(new_work_path(spark, "sentiment_windows_final"))
-    stream = sentiment_results(topic.read_stream(spark, _cap_for_batches(topic, spark, batches)))
+    stream = sentiment_results(topic.read_stream(spark, max_messages_per_batch))
     windows = windowed_scores(stream.withWatermark("TWEET_TIMESTAMP", allowed_delay))
     run_available(windows.writeStream.outputMode("append")
                   .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))

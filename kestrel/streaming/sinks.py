@@ -55,7 +55,8 @@ class BatchPartitionedTable:
             except AnalysisException:
                 return  # no data files yet: the table is already empty
         empty = spark.createDataFrame([], _with_batch(schema))
-        empty.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(self.path)
+        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BATCH_COLUMN).parquet(self.path))
 
     def read(self, spark: SparkSession, merge_schema: bool = False) -> DataFrame:
         reader = spark.read

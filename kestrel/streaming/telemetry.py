@@ -10,6 +10,7 @@ the stream.  All sinks are replay-safe (see :mod:`kestrel.streaming.sinks`).
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,25 +21,19 @@ from kestrel.plans.fleet import (GPS_TOPIC, TYPED_COLUMNS, clean_pings, decode_m
                                  quarantine_rows, raw_records, typed_from_decoded)
 from kestrel.sources.tables import read_table
 from kestrel.sources.topics import TopicLog
-from kestrel.streaming.runner import forget_last_commit, run_available, run_first_batches
+from kestrel.streaming.runner import run_available, run_first_batches
 from kestrel.streaming.sinks import BatchPartitionedTable, KeyedSnapshotTable
 
 POSITION_COLUMNS = ["driver_id", "latitude", "longitude", "speed_mph", "ping_timestamp",
                     "partition", "offset"]
 
 
-def mirror_pings(spark: SparkSession, data_dir: str, segment_messages: int = 2000) -> TopicLog:
+def mirror_pings(spark: SparkSession, data_dir: str) -> TopicLog:
     """Copy the ping topic table into a topic log folder the stream can read."""
-    return TopicLog(new_work_path(spark, "gps_topic"), segment_messages).write(
+    return TopicLog(new_work_path(spark, "gps_topic")).write(
         read_table(spark, data_dir, GPS_TOPIC))
 
 
-def _cap(topic: TopicLog, spark: SparkSession, batches: int) -> int:
-    n = topic.read(spark).count()
-    segments = max(1, -(-n // topic.segment_messages))
-    return topic.segment_messages * max(1, -(-segments // batches))
-
-
 def _per_batch(stream: DataFrame, checkpoint: str, handle) -> DataStreamWriter:
     def run(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -57,16 +52,13 @@ def landing_writer(stream: DataFrame, raw: BatchPartitionedTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def gps_stream_landing(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Land the ping topic continuously; stop once and resume from the checkpoint."""
+def gps_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the ping topic as a stream, with progress in a checkpoint."""
     topic = mirror_pings(spark, data_dir)
     raw = BatchPartitionedTable(new_work_path(spark, "gps_raw"))
     quarantine = BatchPartitionedTable(new_work_path(spark, "gps_quarantine"))
     checkpoint = new_work_path(spark, "gps_landing_checkpoint")
-    cap = _cap(topic, spark, batches)
-    run_first_batches(landing_writer(topic.read_stream(spark, cap), raw, quarantine, checkpoint))
-    forget_last_commit(spark, checkpoint)
-    run_available(landing_writer(topic.read_stream(spark, cap), raw, quarantine, checkpoint))
+    run_available(landing_writer(topic.read_stream(spark), raw, quarantine, checkpoint))
     return raw.read(spark)
 
 
@@ -76,7 +68,7 @@ def gps_landing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = mirror_pings(spark, data_dir)
     raw = BatchPartitionedTable(new_work_path(spark, "gps_raw"))
     quarantine = BatchPartitionedTable(new_work_path(spark, "gps_quarantine"))
-    run_first_batches(landing_writer(topic.read_stream(spark, _cap(topic, spark, 3)), raw,
+    run_first_batches(landing_writer(topic.read_stream(spark), raw,
                                      quarantine, new_work_path(spark, "gps_landing_checkpoint")))
     raw.truncate(spark)
     quarantine.truncate(spark)
@@ -94,16 +86,13 @@ def clean_writer(stream: DataFrame, clean: BatchPartitionedTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def gps_clean_stream(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def gps_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate pings inside the stream and append passing rows to the clean table."""
     topic = mirror_pings(spark, data_dir)
     clean = BatchPartitionedTable(new_work_path(spark, "gps_clean"))
     quarantine = BatchPartitionedTable(new_work_path(spark, "gps_quarantine"))
     checkpoint = new_work_path(spark, "gps_clean_checkpoint")
-    cap = _cap(topic, spark, batches)
-    run_first_batches(clean_writer(topic.read_stream(spark, cap), clean, quarantine, checkpoint))
-    forget_last_commit(spark, checkpoint)
-    run_available(clean_writer(topic.read_stream(spark, cap), clean, quarantine, checkpoint))
+    run_available(clean_writer(topic.read_stream(spark), clean, quarantine, checkpoint))
     return clean.read(spark)
 
 
@@ -116,16 +105,13 @@ def position_writer(stream: DataFrame, positions: KeyedSnapshotTable,
     return _per_batch(stream, checkpoint, handle)
 
 
-def driver_latest_position(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def driver_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per driver with its newest clean ping, upserted per micro-batch."""
     topic = mirror_pings(spark, data_dir)
     positions = KeyedSnapshotTable(new_work_path(spark, "driver_positions"), key="driver_id",
                                    pick=["ping_timestamp", "partition", "offset"])
     checkpoint = new_work_path(spark, "positions_checkpoint")
-    cap = _cap(topic, spark, batches)
-    run_first_batches(position_writer(topic.read_stream(spark, cap), positions, checkpoint))
-    forget_last_commit(spark, checkpoint)
-    run_available(position_writer(topic.read_stream(spark, cap), positions, checkpoint))
+    run_available(position_writer(topic.read_stream(spark), positions, checkpoint))
     current = positions.current(spark)
     if current is None:
         return spark.createDataFrame([], "driver_id int, latitude double, longitude double, "
@@ -165,19 +151,21 @@ def schematized_writer(stream: DataFrame, table: BatchPartitionedTable,
         rows = schematized_batch(decoded)
         try:
             existing = {f.name: f.dataType for f in table.read(spark, merge_schema=True).schema}
-        except Exception:
-            existing = {}
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            existing = {}  # nothing has landed yet
         check_widening(existing, rows)
         table.write_batch(rows, batch_id)
     return _per_batch(stream, checkpoint, handle)
 
 
-def gps_schematized_landing(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def gps_schematized_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one typed column per payload field, widening when schema 2 brings heading."""
     topic = mirror_pings(spark, data_dir)
     table = BatchPartitionedTable(new_work_path(spark, "gps_schematized"))
     quarantine = BatchPartitionedTable(new_work_path(spark, "gps_quarantine"))
-    run_available(schematized_writer(topic.read_stream(spark, _cap(topic, spark, batches)),
+    run_available(schematized_writer(topic.read_stream(spark),
                                      table, quarantine,
                                      new_work_path(spark, "schematized_checkpoint")))
     landed = table.read(spark, merge_schema=True)

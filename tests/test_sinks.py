@@ -40,3 +40,14 @@ def test_keyed_snapshot_keeps_newest_and_is_idempotent(spark):
     tie = spark.createDataFrame([(2, t(3), 1, 4, 44.0)], SCHEMA)  # same time, later offset
     table.merge_batch(tie, 2)
     assert {r.driver_id: r.offset for r in table.current(spark).collect()}[2] == 4
+
+
+def test_truncate_empties_the_table_in_dynamic_overwrite_mode(spark):
+    table = BatchPartitionedTable(new_work_path(spark, "truncated"))
+    table.write_batch(spark.range(10), 0)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        table.truncate(spark)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.schema("id long").parquet(table.path).count() == 0

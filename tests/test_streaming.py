@@ -64,13 +64,22 @@ def test_window_average_keeps_late_posts(spark):
     assert ((got["window_end"] - got["window_start"]) == pd.Timedelta(seconds=10)).all()
 
 
-def test_watermarked_windows_are_subset(spark):
-    final = sentiment.sentiment_window_watermarked(spark, data_dir(FOLDER)).collect()
+def test_watermark_drops_only_late_posts(spark):
+    final = sentiment.sentiment_window_watermarked(spark, data_dir(FOLDER), max_messages_per_batch=500).collect()
     full = {r.window_start: r for r in sentiment.sentiment_window_avg(
         spark, data_dir(FOLDER)).collect()}
     for r in final:
         assert r.window_start in full
         assert r.post_count <= full[r.window_start].post_count
+    messages = posts.posts(spark, data_dir(FOLDER))
+    arrivals = messages.select("partition", "offset", "timestamp").distinct()
+    rows = (posts.scored_posts(messages).join(arrivals, ["partition", "offset"]).where("TWEET_TIMESTAMP is not null")
+            .select("TWEET_TIMESTAMP", "timestamp", "partition", "offset").toPandas()
+            .sort_values(["timestamp", "partition", "offset"]))
+    newest, delay = rows["TWEET_TIMESTAMP"].cummax(), pd.Timedelta(minutes=10)
+    late = rows["TWEET_TIMESTAMP"] < newest - delay
+    still_open = rows["TWEET_TIMESTAMP"].dt.floor("10s") + pd.Timedelta(seconds=10) > newest.iloc[-1] - delay
+    assert sum(r.post_count for r in final) >= (~late & ~still_open).sum() > 0.8 * len(rows)
 
 
 def typed(raw):
