@@ -34,12 +34,19 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object.
 
     The parser reports malformed text in the corrupt-record column and
-    returns NULL for empty text; the first and last non-blank characters
-    rule out arrays, scalars and trailing text after the object.
+    returns NULL for empty text, but ignores what follows a complete value.  So
+    the text must also parse as the only element of a list and as a field's
+    value: whatever follows the object breaks one of the two.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    options = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+    as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<user string>>", options)
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
+                           f"v struct<user string>, {CORRUPT} string", STRICT_JSON_OPTIONS)
     return (F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull()
-                       & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)))
+                       & trimmed.startswith("{") & trimmed.endswith("}")
+                       & (F.size(as_list) == 1) & as_list[0].isNotNull()
+                       & as_field[CORRUPT].isNull(), F.lit(False)))
 
 
 def encode_post(fields: list[str] | None = None) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from kestrel.functions.json_messages import is_json_object, parse_post
 from kestrel.functions.sentiment import SentimentRules, sentiment_label, sentiment_score
 from kestrel.plans import posts
 
@@ -203,3 +204,13 @@ def test_location_normalisation_unicode_space(spark):
                                "LOCATION string, SENTIMENT_SCORE double")
     rows = posts.location_summary(df).collect()
     assert [(r.location, r.post_count, r.avg_sentiment) for r in rows] == [("salwexport", 3, 0.0)]
+
+
+def test_only_one_complete_object_is_valid(spark):
+    # Message texts made up for the test.
+    texts = {'{"user":"a"}': True, "{}": True, ' \n{"text":"x"} ': True, '{"user":"a"} junk}': False,
+             '{"user":"a"}{"user":"b"}': False, '{"user":"a"},{"user":"b"}': False, '{"user":"a"}}': False,
+             "{}] {}": False, "[{}]": False, '"{}"': False, "": False, "{": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select("t", is_json_object(F.col("t"), parse_post(F.col("t"))).alias("ok")).collect()
+    assert {r.t: r.ok for r in got} == texts
