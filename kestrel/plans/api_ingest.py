@@ -2,8 +2,8 @@
 
 Each feed (one paginated endpoint) is walked from page 1 upward until the
 first page whose ``results`` list is empty, NULL or missing.  A page that is
-absent from the log or was fetched with a status other than 200 before that
-point fails the feed, and a failed feed writes nothing.  Records of completed
+absent from the log, was fetched with a status other than 200 or has a broken
+body before that point fails the feed, and a failed feed writes nothing.  Records of completed
 feeds are flattened (one row per record, with feed, page and position) and
 written to Parquet.
 
@@ -27,6 +27,7 @@ from kestrel.operators.relational import lookup_join
 from kestrel.sources.tables import read_table, write_table
 
 PAGES = "api_pages"
+BROKEN_BODY = -1
 
 ITEM_SCHEMA = StructType([
     StructField("sku", StringType()), StructField("qty", LongType()),
@@ -52,13 +53,19 @@ RECORD_COLUMNS = ["feed_id", "page", "position", "id", "order_ref", "customer_id
 
 
 def latest_pages(log: DataFrame) -> DataFrame:
-    """One row per (feed, page): the latest fetch, with its results parsed."""
+    """One row per (feed, page): the latest fetch, with its results parsed.
+
+    A page answered with status 200 whose body is not valid JSON gets the
+    status :data:`BROKEN_BODY`, so it fails its feed like any failed fetch.
+    """
     latest = (log.filter(F.col("page") >= 1)
               .groupBy("feed_id", "page")
               .agg(F.max(F.struct("fetched_at", "status_code", "body")).alias("_f")))
     parsed = F.from_json(F.col("_f.body"), PAGE_SCHEMA)
     return latest.select(
-        "feed_id", "page", F.col("_f.status_code").alias("status_code"),
+        "feed_id", "page",
+        F.when((F.col("_f.status_code") == 200) & F.try_parse_json(F.col("_f.body")).isNull(), F.lit(BROKEN_BODY))
+        .otherwise(F.col("_f.status_code")).alias("status_code"),
         parsed["results"].alias("results"))
 
 

@@ -28,7 +28,7 @@ from kestrel.functions.times import (hour_start_utc, parse_iso_datetime, seconds
 from kestrel.operators.ordering import top_n, with_global_position
 from kestrel.operators.quality import (RowRule, between_rule, clean_rows, not_null_rule,
                                        passes_all, rejected_rows, suite_report)
-from kestrel.sources.tables import read_table, write_table
+from kestrel.sources.tables import path_exists, read_table, write_table
 from kestrel.sources.topics import assign_partition, distinct_messages, key_text
 
 GPS_TOPIC = "gps_messages"
@@ -138,13 +138,24 @@ class LandingResult:
 def land_raw(messages: DataFrame, raw_path: str, quarantine_path: str) -> LandingResult:
     """Append decodable messages to the raw table; quarantine the others.
 
-    The decoded batch is persisted so the dedupe shuffle and the decode run
+    Messages that either table already holds are left out, so landing the same
+    input again changes nothing.  The decoded batch is persisted so the dedupe shuffle and the decode run
     once for both writes.
     """
     decoded = decode_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(quarantine_rows(decoded), quarantine_path, mode="append")
-        write_table(raw_records(decoded), raw_path, mode="append")
+        metadata = F.col("RECORD_METADATA")
+        held = {quarantine_path: ["partition", "offset"], raw_path: [
+            F.try_variant_get(metadata, "$.partition", "int").alias("partition"),
+            F.try_variant_get(metadata, "$.offset", "bigint").alias("offset")]}
+        new = {}
+        for path, message_id in held.items():
+            new[path] = decoded
+            if path_exists(messages.sparkSession, f"{path}/_SUCCESS"):
+                landed = messages.sparkSession.read.parquet(path).select(*message_id)
+                new[path] = decoded.join(landed, ["partition", "offset"], "left_anti")
+        write_table(quarantine_rows(new[quarantine_path]), quarantine_path, mode="append")
+        write_table(raw_records(new[raw_path]), raw_path, mode="append")
     finally:
         decoded.unpersist()
     return LandingResult(raw_path, quarantine_path)

@@ -148,3 +148,13 @@ def test_records_match_sql(spark, scale):
     got = sorted(_flat(tuple(r)) for r in api_ingest.api_orders_ingest(spark, folder).collect())
     rows = duckdb_over(folder).execute(api_ingest.API_ORDERS_INGEST_SQL).fetchall()
     assert got == sorted(_flat(r) for r in rows)
+
+
+def test_broken_body_fails_the_feed(spark):
+    at = dt.datetime(2024, 3, 1)  # page bodies made up for the test
+    good = json.dumps({"results": [{"id": 1}]})
+    log = spark.createDataFrame(
+        [(1, 1, 200, at, good), (1, 2, 200, at, good[:-5]), (1, 3, 200, at, good), (1, 4, 200, at, "{}")],
+        "feed_id long, page int, status_code int, fetched_at timestamp, body string")
+    row = api_ingest.feed_status(api_ingest.latest_pages(log)).first()
+    assert (row.outcome, row.end_page, row.records_written) == ("failed", 2, 0)

@@ -254,10 +254,11 @@ def test_refresh_outputs_agree_with_standalone_jobs(spark):
     from kestrel.config import new_work_path
     folder = data_dir("odd")
     paths = {k: new_work_path(spark, k) for k in ("raw", "quarantine", "report", "clean", "kpi")}
-    fleet.refresh_telemetry(spark, spark.read.parquet(f"{folder}/gps_messages.parquet"),
-                            raw_path=paths["raw"], quarantine_path=paths["quarantine"],
-                            report_path=paths["report"], clean_path=paths["clean"],
-                            kpi_path=paths["kpi"])
+    for _ in range(2):  # landing the same messages again changes nothing
+        fleet.refresh_telemetry(spark, spark.read.parquet(f"{folder}/gps_messages.parquet"),
+                                raw_path=paths["raw"], quarantine_path=paths["quarantine"],
+                                report_path=paths["report"], clean_path=paths["clean"],
+                                kpi_path=paths["kpi"])
     clean = spark.read.parquet(paths["clean"])
     snapshot = fleet.gps_clean_snapshot(spark, folder)
     assert clean.exceptAll(snapshot).count() == 0 and snapshot.exceptAll(clean).count() == 0
