@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType,
+from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, IntegralType, LongType,
                                ShortType, TimestampNTZType, TimestampType)
 
 from kestrel.operators.quantiles import exact_quantiles
@@ -101,15 +101,17 @@ def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill missing values of ``columns`` with each column's own mean.
 
     The means are one aggregate (a single row), joined to every row; a
-    column with no values keeps its NULLs.
+    column with no values keeps its NULLs.  Integer columns become double, as
+    their mean seldom is an integer.
     """
     means = df.agg(*[F.avg(present_value(df, c)).alias(f"_mean_{c}") for c in columns])
     filled = df.crossJoin(F.broadcast(means))
     out = []
     for f in df.schema.fields:
         if f.name in columns:
+            kind = "double" if isinstance(f.dataType, IntegralType) else f.dataType
             out.append(F.coalesce(present_value(df, f.name).cast("double"),
-                                  F.col(f"_mean_{f.name}")).cast(f.dataType).alias(f.name))
+                                  F.col(f"_mean_{f.name}")).cast(kind).alias(f.name))
         else:
             out.append(F.col(f.name))
     return filled.select(*out)

@@ -93,6 +93,11 @@ def suite_report(df: DataFrame, rules: list[RowRule],
     aggs += [F.count_if(r.violation()).alias(f"_v{i}") for i, r in enumerate(rules)]
     counts = df.agg(*aggs)
     n = F.col("_n")
+    all_ok = F.lit(True)
+    for i in range(len(rules)):
+        all_ok = all_ok & (F.col(f"_v{i}") == 0)
+    for t in table_rules:
+        all_ok = all_ok & (t.unexpected(n) == 0)
     entries = []
     for i, r in enumerate(rules):
         entries.append(F.struct(
@@ -100,22 +105,15 @@ def suite_report(df: DataFrame, rules: list[RowRule],
             F.lit(r.expectation_type).alias("expectation_type"),
             F.lit(r.column_label).cast("string").alias("column_name"),
             F.col(f"_v{i}").cast("long").alias("unexpected_count"),
-            n.alias("element_count")))
+            n.alias("element_count"), all_ok.alias("suite_success")))
     for j, t in enumerate(table_rules):
         entries.append(F.struct(
             F.lit(len(rules) + j + 1).alias("rule_order"),
             F.lit(t.expectation_type).alias("expectation_type"),
             F.lit(t.column_label).cast("string").alias("column_name"),
             t.unexpected(n).cast("long").alias("unexpected_count"),
-            n.alias("element_count")))
-    rows = counts.select(F.inline(F.array(*entries)))
-    all_ok = F.lit(True)
-    for i in range(len(rules)):
-        all_ok = all_ok & (F.col(f"_v{i}") == 0)
-    for t in table_rules:
-        all_ok = all_ok & (t.unexpected(n) == 0)
-    suite = counts.select(all_ok.alias("suite_success"))
-    return (rows.crossJoin(suite)
+            n.alias("element_count"), all_ok.alias("suite_success")))
+    return (counts.select(F.inline(F.array(*entries)))
             .select("rule_order", "expectation_type", "column_name", "unexpected_count",
                     "element_count", (F.col("unexpected_count") == 0).alias("success"),
                     "suite_success"))
