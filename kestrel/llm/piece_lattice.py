@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.hashing import mix
 
 SPACE = "▁"
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 900_000
 LONG_WORD = 40  # characters from which a word is searched by itself
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.array([1] + [_BASE] * LONG_WORD, np.uint64))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import path_exists
 
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 900_000
 CACHE_SCHEMA = "text_digest binary, tokenizer_digest binary, n_tokens long"
 
 
