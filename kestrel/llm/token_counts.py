@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, id_col: str = "doc_i
     ``model`` is the content of a SentencePiece model file.  Counts exclude
     begin, end and other added tokens.  NULL counts as the empty text, which
     has no tokens.  Equal texts are encoded once, from the row with the
-    smallest identifier.  Two runs may append to one cache at a time: a digest
+    smallest identifier; identifiers may repeat or be NULL.  Two runs may append to one cache at a time: a digest
     stored twice has equal counts.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -97,8 +97,9 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, id_col: str = "doc_i
         spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     misses = (keyed.groupBy("text_digest").agg(F.min("id").alias("id"))
               .join(_stored(docs, cache, version), "text_digest", "left_anti"))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    (misses.join(texts, "id").select("text_digest", "text")
+    texts = docs.select(F.col(id_col).alias("of"), digest.alias("digest"), text.alias("text"))
+    (misses.join(texts, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_digest") == F.col("digest")))
+     .select("text_digest", "text")
      .mapInPandas(_encode(model), "text_digest binary, n_tokens long")
      .select("text_digest", version.alias("tokenizer_digest"), "n_tokens")
      .write.mode("append").parquet(cache))

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -274,6 +275,15 @@ def test_token_counts_and_cache(spark, texts, model, tmp_path):
     assert token_counts.count_tokens(docs.limit(0), model, cache).count() == 0
 
 
+def test_token_counts_with_repeated_and_missing_identifiers(spark, model, tmp_path):
+    rows = [(1, "one text"), (1, "another, much longer text"), (None, "no identifier"), (None, "none here either"), (1, "one text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    got = token_counts.count_tokens(docs, model, str(tmp_path / "counts")).collect()
+    assert collections.Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in got) == collections.Counter(
+        (i, len(t), len(library.encode(t))) for i, t in rows)
+
+
 def test_segmentations(model):
     pieces = piece_lattice.PieceModel(model, 5)
 
@@ -290,7 +300,7 @@ def test_segmentations(model):
         return found
 
     for text in ["the end", "a b", "hello 🙂x", " ab", "ab  ", "in the\nend", "x", "🙂"]:
-        got = pieces.encode([text])[0]
+        got = pieces.encode(pa.array([text]))[0]
         assert [s for s, _ in got] == pytest.approx(sorted(every(text), reverse=True)[:5])
         assert len({ids for _, ids in got}) == len(got)
         assert all(pieces.decode(np.frombuffer(ids, np.int32)) == text for _, ids in got)
