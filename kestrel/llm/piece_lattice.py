@@ -20,17 +20,21 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.hashing import mix
+from kestrel.llm.hashing import mix, slices
 
 SPACE = "▁"
 WORDS_REMEMBERED = 900_000
+TEXT_BYTES = 4 << 20  # encoded at once
 LONG_WORD = 40  # characters from which a word is searched by itself
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.array([1] + [_BASE] * LONG_WORD, np.uint64))
+_SLOT = np.uint64(44)
 _INVERSES = np.cumprod(np.array([1] + [pow(_BASE, -1, 1 << 64)] * LONG_WORD, np.uint64))
 
 
@@ -57,14 +61,22 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         # A character without a piece is spelled in bytes, at a cost beyond any piece's.
         self.byte_cost = min(s for _, s in self.pieces.values() if s > -1e8) - 10
-        # A word's best score and ids, and the loss of its second choice.
-        self.known: dict[str, tuple[float, bytes, float]] = {}
+        self._forget()
         keys = np.array([self._sums([p])[-1, 0] for p in self.pieces if len(p) <= LONG_WORD], np.uint64)
         values = np.array([v for p, v in self.pieces.items() if len(p) <= LONG_WORD])
         order = np.argsort(keys)
         self.keys, self.ids, self.scores = keys[order], values[order, 0].astype(np.int32), values[order, 1]
-        self.likely = np.zeros(1 << 20, bool)  # spares most strings the look-up
-        self.likely[self.keys >> np.uint64(44)] = True
+        # High bits of a hash lead to the few sorted keys that share them.
+        per_slot = np.bincount((self.keys >> _SLOT).astype(np.int64), minlength=1 << 20)
+        self.likely, self.most = per_slot > 0, int(per_slot.max())
+        self.slots = np.minimum(np.cumsum(per_slot) - per_slot, len(self.keys) - 1)
+
+    def _forget(self) -> None:
+        """Known words by number, with best score, loss of the second choice, and ids (joined, and where they end)."""
+        self.known: dict[str, int] = {}
+        self.best, self.loss, self.joined = np.zeros(0), np.zeros(0), np.zeros(0, np.int32)
+        self.ends = np.zeros(1, np.int64)
+        self.searched: dict[str, list[tuple[float, bytes]]] = {}
 
     @staticmethod
     def _sums(words: list[str]) -> np.ndarray:
@@ -80,28 +92,40 @@ class PieceModel:
         by_length: dict[int, list[str]] = {}
         for word in words:
             by_length.setdefault(len(word) + 1, []).append(word)
+        found = []
         for length, group in by_length.items():
             for start in range(0, len(group), 4096):
+                some = group[start:start + 4096]
+                whole = np.zeros(len(some), bool)
                 if length <= LONG_WORD:
-                    self._viterbi(group[start:start + 4096], length)
-                else:
-                    self._one_by_one(group[start:start + 4096])
+                    whole, *results = self._viterbi(some, length)
+                    some = [w for w, ok in zip(some, whole.tolist()) if ok] + [w for w, ok in zip(some, whole.tolist()) if not ok]
+                    found.append(results)
+                found += map(self._one_by_one, some[whole.sum():])
+                self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+        best, loss, sizes, ids = zip(*found)
+        self.best, self.loss = np.concatenate([self.best, *best]), np.concatenate([self.loss, *loss])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.joined = np.concatenate([self.joined, *ids])
 
-    def _one_by_one(self, words: list[str]) -> None:
-        for word in words:
-            found = self.search(word, 2)
-            loss = found[0][0] - found[1][0] if len(found) > 1 else np.inf
-            self.known[word] = (*found[0], loss)
+    def _one_by_one(self, word: str) -> tuple[list[float], list[float], list[int], np.ndarray]:
+        found = self.search(word, 2)
+        ids = np.frombuffer(found[0][1], np.int32)
+        return [found[0][0]], [found[0][0] - found[1][0] if len(found) > 1 else np.inf], [len(ids)], ids
 
-    def _viterbi(self, words: list[str], n: int) -> None:
+    def _viterbi(self, words: list[str], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Which words could be done at once; their best scores, losses, numbers of pieces, and ids."""
         sums = self._sums([SPACE + w.replace(" ", SPACE) for w in words])
         edges, ids = {}, {}  # by length of the piece, then start, then word
         for size in range(1, min(n, self.longest) + 1):
             keys = (sums[size:] - sums[:-size]) * _INVERSES[:n - size + 1, None]
             edges[size], ids[size] = np.full(keys.shape, -np.inf), np.zeros(keys.shape, np.int32)
-            likely = np.flatnonzero(self.likely[keys.ravel() >> np.uint64(44)])
-            at = np.minimum(np.searchsorted(self.keys, keys.ravel()[likely]), len(self.keys) - 1)
-            right = self.keys[at] == keys.ravel()[likely]
+            slots = (keys.ravel() >> _SLOT).astype(np.int64)
+            likely = np.flatnonzero(self.likely[slots])
+            wanted, at = keys.ravel()[likely], self.slots[slots[likely]]
+            for _ in range(self.most - 1):
+                at = np.minimum(at + (self.keys[at] < wanted), len(self.keys) - 1)
+            right = self.keys[at] == wanted
             edges[size].ravel()[likely[right]] = self.scores[at[right]]
             ids[size].ravel()[likely[right]] = self.ids[at[right]]
         # ASCII characters without a piece, such as line ends, are one byte piece each.
@@ -109,18 +133,15 @@ class PieceModel:
         lacking = ~np.isfinite(edges[1][1:]) & (codes < 128)
         edges[1][1:][lacking] = self.byte_cost
         ids[1][1:][lacking] = np.array(self.byte_ids, np.int32)[codes[lacking]]
-        whole = np.isfinite(edges[1]).all(axis=0)
-        if not whole.all():  # other characters take several bytes
-            self._one_by_one([w for w, ok in zip(words, whole) if not ok])
+        whole = np.isfinite(edges[1]).all(axis=0)  # other characters take several bytes
         before = np.full((n + 1, len(words)), -np.inf)
         after, last = before.copy(), np.zeros((n + 1, len(words)), np.int64)
         before[0] = after[n] = 0
         for end in range(1, n + 1):
             for size in range(1, min(end, self.longest) + 1):
                 score = before[end - size] + edges[size][end - size]
-                better = score > before[end]
-                before[end][better] = score[better]
-                last[end][better] = size
+                np.copyto(last[end], size, where=score > before[end])
+                np.maximum(before[end], score, out=before[end])
         for start in range(n - 1, -1, -1):
             for size in range(1, min(n - start, self.longest) + 1):
                 np.maximum(after[start], edges[size][start] + after[start + size], out=after[start])
@@ -138,13 +159,8 @@ class PieceModel:
         second = np.full(len(words), -np.inf)
         for size, scores in edges.items():
             np.maximum(second, (before[:n - size + 1] + scores + after[size:]).max(axis=0), out=second)
-        flat, used = path.T, path.T >= 0
-        ends = np.cumsum(used.sum(axis=1)) * 4
-        packed, start = flat[used].tobytes(), 0
-        for word, ok, score, end, other in zip(words, whole.tolist(), before[n].tolist(), ends.tolist(), second.tolist()):
-            if ok:
-                self.known[word] = score, packed[start:end], score - other
-            start = end
+        path = path.T[whole]
+        return whole, before[n, whole], (before[n] - second)[whole], (path >= 0).sum(axis=1), path[path >= 0]
 
     def search(self, word: str, n_best: int) -> list[tuple[float, bytes]]:
         """The ``n_best`` segmentations of ``word``, best first, as score and packed ids."""
@@ -184,36 +200,53 @@ class PieceModel:
             found.append((end - 1, tuple(self.byte_ids[b] for b in spelled), self.byte_cost * len(spelled)))
         return found
 
-    def encode(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
+    def encode(self, texts: pa.Array) -> list[list[tuple[float, bytes]]]:
         """The ``n_best`` segmentations of each text, best first."""
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        split = [split_words(text.replace(SPACE, " ")) if text else [] for text in texts]
-        self.learn(list(set().union(*split) - self.known.keys()))
-        found = []
-        for words in split:
-            chosen = [self.known[w] for w in words]
-            best = sum(c[0] for c in chosen)
-            found.append([(best, b"".join([c[1] for c in chosen]))])
-            if self.n_best > 1:
-                found[-1] += self._others(words, chosen, best)
+        words, counts = split_words(pc.replace_substring(texts, SPACE, " "))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [w for w in distinct if w not in self.known]
+        if missing and len(self.known) + len(missing) > WORDS_REMEMBERED:
+            self._forget()
+            missing = distinct
+        if missing:
+            self.learn(missing)
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        sizes = self.ends[at + 1] - self.ends[at]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.joined[np.arange(ends[-1]) + np.repeat(self.ends[at] - ends[:-1], sizes)]
+        best = np.bincount(np.repeat(np.arange(len(counts)), counts), self.best[at], len(counts)).tolist()
+        losses, bounds, found = self.loss[at], np.concatenate(([0], np.cumsum(counts))).tolist(), []
+        for text, (first, last) in enumerate(zip(bounds[:-1], bounds[1:])):
+            packed = ids[ends[first]:ends[last]].tobytes()
+            found.append([(best[text], packed)])
+            if self.n_best > 1 and last > first:
+                found[-1] += self._others(words[first:last], packed, (ends[first:last + 1] - ends[first]) * 4,
+                                          losses[first:last], best[text])
         return found
 
-    def _others(self, words: list[str], chosen: list[tuple[float, bytes, float]],
+    def _others(self, words: pa.Array, ids: bytes, ends: np.ndarray, losses: np.ndarray,
                 best: float) -> list[tuple[float, bytes]]:
         """The next best segmentations: they change only the words that lose least."""
-        cheapest = heapq.nsmallest(self.n_best - 1, range(len(words)), key=lambda at: chosen[at][2])
-        cheapest = [at for at in cheapest if chosen[at][2] < np.inf]
+        limit = np.partition(losses, min(self.n_best, len(words)) - 1)[:self.n_best - 1].max()
+        cheapest = np.flatnonzero((losses <= limit) & (losses < np.inf))
+        cheapest = np.sort(cheapest[np.argsort(losses[cheapest], kind="stable")][:self.n_best - 1]).tolist()
         options = []
         for at in cheapest:
-            score, ids, _ = chosen[at]
-            options.append([(score, ids), *(o for o in self.search(words[at], self.n_best) if o[1] != ids)])
+            word, own = words[at].as_py(), ids[ends[at]:ends[at + 1]]
+            if word not in self.searched:
+                self.searched[word] = [(float(self.best[self.known[word]]), own),
+                                       *(o for o in self.search(word, self.n_best) if o[1] != own)]
+            options.append(self.searched[word])
         start = (0,) * len(options)
         heap, seen, out = [(0.0, start)], {start}, []
         while heap and len(out) < self.n_best:
             loss, choice = heapq.heappop(heap)
-            swap = {at: o[c][1] for at, o, c in zip(cheapest, options, choice)}
-            out.append((best - loss, b"".join([swap.get(at, c[1]) for at, c in enumerate(chosen)])))
+            changed, done = [], 0
+            for at, option, c in zip(cheapest, options, choice):
+                changed += ids[done:ends[at]], option[c][1]
+                done = ends[at + 1]
+            out.append((best - loss, b"".join([*changed, ids[done:]])))
             for k, option in enumerate(options):
                 more = choice[:k] + (choice[k] + 1,) + choice[k + 1:]
                 if more[k] < len(option) and more not in seen:
@@ -227,19 +260,29 @@ class PieceModel:
         return text[1:]
 
 
-def split_words(text: str) -> list[str]:
-    """Cut before each word, dropping one space there; other spaces stay in front."""
-    words = text.split(" ")
-    if "" not in words:
-        return words
-    out, spaces = [], 0
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and how many each text has.
+
+    Cuts before each word, dropping one space there; other spaces stay in front.
+    """
+    spaced = pc.or_(pc.or_(pc.match_substring(texts, "  "), pc.starts_with(texts, " ")), pc.equal(texts, ""))
+    plain = pc.split_pattern(texts.filter(pc.invert(spaced)), " ")
+    if len(plain) < len(texts):
+        order = np.argsort(spaced.to_numpy(zero_copy_only=False), kind="stable")
+        other = pa.array(map(_split_spaced, texts.filter(spaced).to_pylist()), plain.type)
+        plain = pa.concat_arrays([plain, other]).take(pa.array(np.argsort(order)))
+    return plain.flatten(), pc.list_value_length(plain).to_numpy()
+
+
+def _split_spaced(text: str) -> list[str]:
+    words, out, spaces = text.split(" "), [], 0
     for word in words[:-1]:
         if word:
             out.append(" " * spaces + word)
             spaces = 0
         else:
             spaces += 1
-    return [*out, " " * spaces + words[-1]]
+    return [*out, " " * spaces + words[-1]] if text else []
 
 
 @lru_cache(maxsize=1)
@@ -259,25 +302,31 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 2, id_col: str = "doc_id
     segmentations return them all.  Segmentations with equal scores come in a
     fixed order.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model, n_best)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                found = pieces.encode(part["text"].tolist())
-                ids = [np.frombuffer(f[0][1], np.int32) for f in found]
-                yield pd.DataFrame({
-                    "id": part["id"].to_numpy(), "piece_ids": ids, "n_pieces": [len(i) for i in ids],
-                    "scores": [[score for score, _ in f] for f in found],
-                    "other_ids": [[np.frombuffer(i, np.int32) for _, i in f[1:]] for f in found]})
+            for row, texts in slices(batch.column(1), TEXT_BYTES):
+                found = pieces.encode(texts.cast(pa.string()))
+                best = _id_lists([f[0][1] for f in found])
+                others = np.cumsum([0] + [len(f) - 1 for f in found])
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch.column(0).slice(row, len(texts)), "piece_ids": best,
+                    "n_pieces": pc.list_value_length(best), "scores": pa.array([[score for score, _ in f] for f in found]),
+                    "other_ids": pa.ListArray.from_arrays(
+                        pa.array(others, pa.int32()), _id_lists([ids for f in found for _, ids in f[1:]]))})
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(
+    return rows.mapInArrow(
         run, f"id {kind}, piece_ids array<int>, n_pieces int, scores array<double>, other_ids array<array<int>>"
     ).withColumnRenamed("id", id_col)
 
 
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(ids) // 4 for ids in packed])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "piece_ids") -> DataFrame:
     """``id_col, text`` from piece ids; NULL ids give the empty text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
