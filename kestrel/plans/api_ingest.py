@@ -150,6 +150,32 @@ def api_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
 
 
+def item_sales(records: DataFrame) -> DataFrame:
+    """Orders, units and revenue per currency and product.
+
+    Paging can return an order twice; its last record counts.  Cancelled and
+    refunded orders are no sales.
+    """
+    orders = (records.where("id is not null").groupBy("feed_id", "id")
+              .agg(F.max_by(F.struct("status", "currency", "items"), F.struct("page", "position")).alias("o"))
+              .where("coalesce(o.status, '') not in ('cancelled', 'refunded')"))
+    items = (orders.select("feed_id", "id", "o.currency", F.explode("o.items").alias("item"))
+             .where("item.sku is not null"))
+    # First one row per order and product, so that an order counts once.
+    return (items.groupBy("feed_id", "id", "currency", F.col("item.sku").alias("sku"))
+            .agg(F.sum("item.qty").alias("qty"), F.sum(F.col("item.qty") * F.col("item.unit_price")).alias("paid"))
+            .groupBy("currency", "sku")
+            .agg(F.count(F.lit(1)).alias("order_count"), F.coalesce(F.sum("qty"), F.lit(0)).alias("units"),
+                 F.coalesce(F.sum("paid"), F.lit(0.0)).alias("revenue")))
+
+
+def order_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the order records and write the sales table built from them."""
+    path = new_work_path(spark, "item_sales")
+    write_table(item_sales(api_orders_ingest(spark, data_dir)), path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- plain SQL statements
 # The page walk in plain SQL (DuckDB dialect); the tests run it against the
 # Spark job.

@@ -17,10 +17,12 @@ from kestrel.config import new_work_path
 from kestrel.functions.json_messages import POST_FIELDS, encode_post, is_json_object, parse_post
 from kestrel.functions.sentiment import SentimentRules, sentiment_label, sentiment_score
 from kestrel.functions.times import hour_start_utc, parse_iso_datetime
+from kestrel.functions.word_scores import word_list_score
 from kestrel.sources.tables import read_table, write_table
 from kestrel.sources.topics import distinct_messages
 
 POST_TOPIC = "post_messages"
+WORD_LIST = "sentiment_lexicon"
 
 RESULTS_SCHEMA = StructType([
     StructField("USER_NAME", StringType()),
@@ -109,6 +111,13 @@ def post_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_posts(posts(spark, data_dir))
 
 
+def post_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every post with the word list table: its sentiment words and score."""
+    scored = word_list_score(F.col("text"), read_table(spark, data_dir, WORD_LIST))
+    return (decode_posts(posts(spark, data_dir)).select("partition", "offset", scored.alias("scored"))
+            .select("partition", "offset", "scored.hits", "scored.score"))
+
+
 def malformed_posts(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(distinct_messages(messages))
     return parsed.filter(~F.col("is_valid")).select("partition", "offset", "raw_text",
