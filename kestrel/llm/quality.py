@@ -166,7 +166,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     patterns = np.stack([np.frombuffer(v, np.int8) for v in counted["votes"]])
     good = dict(zip(map(bytes, counted["votes"]), fit_labels(patterns, counted["n"].to_numpy(float))))
     chosen = min(1.0, training_rows / counted["n"].sum())
-    sample = (rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(chosen * 1_000_000))
+    highest = min(int((2 * chosen - 1) * 2**63), 2**63 - 1)  # hashes are spread over all longs
+    sample = (rows.where(F.xxhash64("id") <= F.lit(highest))
               .mapInArrow(_each(_sample), f"id {kind}, votes binary, shapes binary")
               .select("votes", "shapes").limit(2 * training_rows).toPandas())
     if sample.empty:
