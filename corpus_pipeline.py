@@ -4,7 +4,7 @@
     run(spark, "/data/lake").write.parquet("/data/out/encoded")
 
 The stages reject bad text, drop exact and near copies, mix the sources to
-flatter weights, and encode what is left.  Each stage's result is written under
+flatter weights by repeating small ones, and encode the mix.  Each stage's result is written under
 ``spark.checkpoint.dir`` and read again, so a failed run repeats at most one stage.
 """
 
@@ -18,7 +18,7 @@ from kestrel.llm import exact_copies, mixing, near_duplicates, piece_lattice, qu
 from kestrel.llm.queries import tokenizer_file
 from kestrel.sources.tables import read_table
 
-MIX_BUDGET = 0.8  # of the tokens that the filters leave
+MAX_PASSES = 4.0  # over the documents of a small source
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The flattest mix of sources within the budget that repeats no document."""
-    chosen = mixing.mix_sources(docs, budget=MIX_BUDGET, max_repeats=1.0).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns)
+    """Every document once, and those of smaller sources again: one row per pass (``epoch``)."""
+    chosen = mixing.mix_sources(docs, budget=None, max_repeats=MAX_PASSES).select("doc_id", "epoch")
+    return docs.join(chosen, "doc_id").select(*docs.columns, "epoch")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

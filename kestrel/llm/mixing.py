@@ -4,7 +4,8 @@ A source's weight is its share of all tokens to the power of an exponent,
 normalised.  An exponent of 1 keeps the natural shares, 0 makes all sources
 equal.  The exponent is found by bisection: the flattest mix whose most
 repeated source stays within a repetition limit, or the mix with a wanted
-entropy.  Each source then fills its part of the budget with passes over its
+entropy.  Without a budget, the mix is as small as it can be with every source
+used in full.  Each source then fills its part of the budget with passes over its
 documents, in a new order of blocks each time.
 """
 
@@ -56,34 +57,46 @@ def find_exponent(shares: DataFrame, budget_ratio: float, max_repeats: float,
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-                text_col: str = "text", budget: float = 1.0, max_repeats: float = 4.0,
+                text_col: str = "text", budget: float | None = 1.0, max_repeats: float = 4.0,
                 target_entropy: float | None = None, mix_blocks: int = 100,
                 seed: int = 0) -> DataFrame:
     """One row per document and pass in which the mix uses it.
 
     Returns ``id_col, source, n_tokens, exponent, weight, epoch, mix_block``.
     ``budget`` is the mix's size as a multiple of all tokens; a budget above
-    ``max_repeats`` is cut to it.  Tokens are words plus one end mark per
+    ``max_repeats`` is cut to it.  With None, the largest source is passed over
+    exactly once and smaller ones more often, up to ``max_repeats`` (at least 1)
+    times, so every document is in the mix.  Tokens are words plus one end mark per
     document, so empty and NULL texts count 1.  NULL is a source of its own.
     A source gets its part of the budget to within one document.  Reading
     ``mix_block`` 0, 1, ... gives each source its weight in every block.  Rows
     with equal identifiers go through the same blocks.  An empty table gives
     an empty mix.
     """
+    if budget is None and (max_repeats < 1 or target_entropy is not None):
+        raise ValueError("without a budget, max_repeats must be at least 1 and target_entropy None")
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         (F.coalesce(F.expr(f"regexp_count(`{text_col}`, '[^\\\\s]+')"), F.lit(0)) + 1)
         .cast("long").alias("n_tokens")).checkpoint()
     sources = rows.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")).checkpoint()
-    total = sources.agg(F.sum("source_tokens")).first()[0] or 1
-    budget = min(budget, max_repeats)
+    total, least, most = sources.agg(*[f("source_tokens") for f in (F.sum, F.min, F.max)]).first()
+    total, least, most = total or 1, least or 1, most or 1
     shares = sources.withColumn("share", F.col("source_tokens") / F.lit(total))
-    exponent = find_exponent(shares, budget, max_repeats, target_entropy) if sources.head(1) else 1.0
+    if budget is None:
+        # A source is passed over (most / its tokens) ** (1 - exponent) times.
+        exponent = 1 - math.log(max_repeats) / math.log(most / least) if most > least * max_repeats else 0.0
+        source_budget = F.col("source_tokens") * F.least(
+            F.pow(F.lit(most) / F.col("source_tokens"), F.lit(1 - exponent)), F.lit(float(max_repeats)))
+    else:
+        budget = min(budget, max_repeats)
+        exponent = find_exponent(shares, budget, max_repeats, target_entropy) if sources.head(1) else 1.0
+        source_budget = F.col("weight") * F.lit(budget * total)
     scale = shares.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
     weights = shares.select(
         F.col("source").alias("of"), "source_tokens",
         (F.pow("share", F.lit(exponent)) / F.lit(scale)).alias("weight")).withColumns({
-            "source_budget": F.col("weight") * F.lit(budget * total),
+            "source_budget": source_budget,
             "blocks": F.ceil(F.col("source_tokens") / F.lit(BLOCK_TOKENS))})
     # Every document in every pass that its source makes, at most max_repeats + 1.
     passes = (rows.join(weights, F.col("source").eqNullSafe(F.col("of"))).drop("of")

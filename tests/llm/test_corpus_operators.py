@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import (exact_copies, graph, mixing, near_duplicates, piece_lattice, quality, queries,
                          repeated_passages, sharding, token_counts, top_k_search, warc)
 
@@ -222,6 +223,16 @@ def test_mix_of_odd_tables(spark, texts):
     assert once.count() == once.select("doc_id").distinct().count() == len(texts)
 
 
+def test_pipeline_mix_uses_every_document_and_repeats_small_sources(spark):
+    sizes = {"web": 600, "news": 300, "book": 60, None: 6}
+    docs = make_docs(spark, ["w x y"] * 966, [s for s, n in sizes.items() for _ in range(n)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").toPandas()
+    assert not mixed.duplicated(["doc_id", "epoch"]).any() and mixed["doc_id"].nunique() == 966
+    passes = mixed.groupby(mixed["source"].fillna("none")).size() / pd.Series({s or "none": n for s, n in sizes.items()})
+    assert passes["web"] == 1 and passes["none"] == 4
+    assert 1 < passes["news"] < passes["book"] < 4
+
+
 # --- WARC -------------------------------------------------------------------------------------
 
 def test_archives_round_trip(spark, tmp_path):
