@@ -234,12 +234,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = F.expr("min(node) over (partition by token)")
     clusters = connected_components(
         meetings.select(F.col("node").alias("a"), F.coalesce("other", first).alias("b")).where("a <> b").distinct())
-    members = (texts.where("text is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    # Of rows that repeat an identifier and a set, only the first has its text.
+    with_text = texts.where("text is not null")
+    members = (with_text.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
                .join(clusters.withColumnRenamed("component", "cluster"), "node"))
     tiled = _tiles(members, percent).select("id", "node", "size", "tile").checkpoint()
     groups = max(1, math.ceil((tiled.agg(F.sum("size")).first()[0] or 0) / GROUP_WORDS))
     groups = max(groups, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    links = (tiled.drop("size").join(texts.select("id", "text"), "id").withColumn("group", F.pmod("tile", F.lit(groups)))
+    links = (tiled.drop("size").join(with_text.select("id", "node", "text"), ["id", "node"]).withColumn("group", F.pmod("tile", F.lit(groups)))
              .groupBy("group").applyInPandas(_compare(n, fold_case, percent), "a long, b long"))
     linked = connected_components(links)
     grouped = (texts.join(linked, "node", "left")

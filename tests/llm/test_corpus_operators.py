@@ -102,6 +102,16 @@ def test_near_duplicates(spark, texts, monkeypatch, n, percent, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(texts, n, percent)
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    rows = []
+    for i in range(0, 400, 2):
+        base = [f"w{i}x{k}" for k in range(60)]
+        rows += [(i, " ".join(base))] * 4 + [(i + 1, " ".join(base[:-1] + ["other"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs).collect()
+    assert len(got) == len(rows) and all(r.component_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_near_duplicates_of_empty_tables(spark):
     docs = make_docs(spark, [None, "x"])
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
