@@ -6,6 +6,8 @@
 The stages reject bad text, drop exact and near copies, mix the sources to
 flatter weights by repeating small ones, and encode the mix.  Each stage's result is written under
 ``spark.checkpoint.dir`` and read again, so a failed run repeats at most one stage.
+Documents without ``doc_id`` are treated like others; of copies, one that has an
+identifier stays if there is any.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ MAX_PASSES = 4.0  # over the documents of a small source
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    rejected = quality.classify(docs).where(~F.col("accepted")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return quality.keep_accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of smaller sources again: one row per pass (``epoch``)."""
-    chosen = mixing.mix_sources(docs, budget=None, max_repeats=MAX_PASSES).select("doc_id", "epoch")
-    return docs.join(chosen, "doc_id").select(*docs.columns, "epoch")
+    # Fields of a struct are equal when both are NULL, so missing identifiers match too.
+    keyed = docs.withColumn("key", F.struct("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")))
+    chosen = mixing.mix_sources(keyed, id_col="key", budget=None, max_repeats=MAX_PASSES)
+    return keyed.join(chosen.select("key", "epoch").distinct(), "key").select(*docs.columns, "epoch")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

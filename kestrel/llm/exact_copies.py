@@ -53,7 +53,19 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 normalised: Column | None = None, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows that :func:`group_copies` does not keep."""
-    dropped = (group_copies(docs, id_col, text_col, normalised, keep)
-               .where(~F.col("kept")).select(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, that which :func:`group_copies` keeps.
+
+    A row without identifier stays only if all copies lack one.  Of several rows
+    with the kept identifier and text, any one stays.
+    """
+    text = F.coalesce(F.col(text_col) if normalised is None else normalised, F.lit(""))
+    found = group_copies(docs, id_col, text_col, normalised, keep).select(
+        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_of"), F.col("kept").alias("_kept"))
+    rows = docs.withColumn("_sha256", F.sha2(text, 256))
+    left = rows.join(found.where("not _kept"), F.col(id_col).eqNullSafe(F.col("_id")) & F.expr("_sha256 = _of"), "left_anti")
+    repeated = found.where("_kept").groupBy("_of").count().where("count > 1").select("_of").checkpoint()
+    if repeated.head(1):
+        same = F.expr("_sha256 = _of")
+        left = left.join(repeated, same, "left_anti").union(
+            left.join(repeated, same, "left_semi").dropDuplicates(["_sha256"]))
+    return left.select(*docs.columns)

@@ -120,14 +120,14 @@ def _meet(n: int, fold_case: bool, percent: int):
         own = hashing.mix(pairs[:, 0].astype(np.uint64) * np.uint64(3) + pairs[:, 1].astype(np.uint64))
         sizes = np.array([len(g) for _, _, g, _ in found])
         texts = pa.table({
-            "id": docs["id"], "size": pa.array(sizes, pa.int64()),
+            "id": docs["id"], "digest": docs["digest"], "size": pa.array(sizes, pa.int64()),
             "node": pa.array([node for _, node, _, _ in found], pa.int64(), mask=sizes == 0),
             "text": pc.if_else(pa.array(alone), pa.scalar(None, pa.string()), docs["text"].cast(pa.string()))})
         meetings = pa.table({
             "node": np.concatenate([hubs, pairs[:, 0]]), "token": np.concatenate([tokens[first], own]).astype(np.int64),
             "other": pa.array(np.concatenate([hubs, pairs[:, 1]]), mask=np.arange(len(hubs) + len(pairs)) < len(hubs))})
         return pa.concat_tables([texts, meetings], promote_options="default").select(
-            ["id", "size", "node", "text", "token", "other"])
+            ["id", "digest", "size", "node", "text", "token", "other"])
     return run
 
 
@@ -208,26 +208,25 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("k_same").isNull(), F.array(F.xxhash64("cluster"))).otherwise(pairs)))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
-                          percent: int = 80, fold_case: bool = True) -> DataFrame:
-    """``id_col, n_shingles, component_id`` for every row of ``docs``.
+def _digest(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Two texts link when ``100 * overlap >= percent * union`` of their sets of
-    ``n``-word sequences; ``component_id`` is the smallest identifier (long) that can be
-    reached by links.  No link is missed.  A text of fewer words is one sequence;
-    NULL and texts without words have no sequences and link with nothing.
-    Equal texts link.  An empty table gives an empty result.
-    """
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int, fold_case: bool) -> DataFrame:
+    """``id, digest, size, group`` of every row; the group is NULL for texts without words."""
     spark = docs.sparkSession
     parts = part_count(docs, text_col)
     buckets = max(8, parts // 4)
-    by_part = deal(docs, id_col, text_col, parts).groupBy("part")
+    # Rows without identifier are dealt by text, or one part would get them all.
+    by_part = (deal(docs, id_col, text_col, parts).withColumn("digest", _digest(F.col("text")))
+               .withColumn("part", F.when(F.col("id").isNull(), F.pmod("digest", F.lit(parts)).cast("int"))
+                           .otherwise(F.col("part"))).groupBy("part"))
     shared = (by_part.applyInArrow(_send(n, fold_case, buckets), KEYS)
               .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
     # A table rather than a checkpoint, because Parquet packs texts and hashes.
     path = new_work_path(spark, "near-duplicates")
     (by_part.cogroup(shared.groupBy("part")).applyInArrow(
-        _meet(n, fold_case, percent), "id long, size long, node long, text string, token long, other long")
+        _meet(n, fold_case, percent), "id long, digest long, size long, node long, text string, token long, other long")
      .write.parquet(path))
     texts, meetings = (spark.read.parquet(path).where(f"token is {kind}") for kind in ("null", "not null"))
     # A token has at most one row per part.
@@ -241,11 +240,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tiled = _tiles(members, percent).select("id", "node", "size", "tile").checkpoint()
     groups = max(1, math.ceil((tiled.agg(F.sum("size")).first()[0] or 0) / GROUP_WORDS))
     groups = max(groups, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    links = (tiled.drop("size").join(with_text.select("id", "node", "text"), ["id", "node"]).withColumn("group", F.pmod("tile", F.lit(groups)))
+    links = (tiled.select(F.col("id").alias("of_id"), F.col("node").alias("of_node"), "tile")
+             .join(with_text.select("id", "node", "text"), F.expr("id <=> of_id and node = of_node"))
+             .select("node", "text", "tile").withColumn("group", F.pmod("tile", F.lit(groups)))
              .groupBy("group").applyInPandas(_compare(n, fold_case, percent), "a long, b long"))
     linked = connected_components(links)
-    grouped = (texts.join(linked, "node", "left")
-               .withColumn("group", F.coalesce("component", "node")).select("id", "size", "group").checkpoint())
+    return (texts.join(linked, "node", "left").withColumn("group", F.coalesce("component", "node"))
+            .select("id", "digest", "size", "group").checkpoint())
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                          percent: int = 80, fold_case: bool = True) -> DataFrame:
+    """``id_col, n_shingles, component_id`` for every row of ``docs``.
+
+    Two texts link when ``100 * overlap >= percent * union`` of their sets of
+    ``n``-word sequences; ``component_id`` is the smallest identifier (long) that can be
+    reached by links, or NULL if no row reached has one.  No link is missed.  A text of
+    fewer words is one sequence; NULL and texts without words have no sequences and link
+    with nothing.  Equal texts link.  An empty table gives an empty result.
+    """
+    grouped = _grouped(docs, id_col, text_col, n, percent, fold_case)
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
@@ -253,7 +267,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                          percent: int = 80, fold_case: bool = True) -> DataFrame:
-    """``docs`` with one row of each group, that with the smallest identifier."""
-    dropped = (near_duplicate_groups(docs, id_col, text_col, n, percent, fold_case)
-               .where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group, that with the smallest identifier.
+
+    A row without identifier stays only if its whole group lacks them.  Rows that
+    repeat the kept identifier and text stay too; exact copies are to be dropped before.
+    """
+    grouped = _grouped(docs, id_col, text_col, n, percent, fold_case).where("group is not null")
+    kept = grouped.groupBy("group").agg(F.min(F.struct(F.isnull("id").alias("missing"), "id", "digest")).alias("kept"))
+    dropped = (grouped.join(kept, "group").where("not (id <=> kept.id and digest = kept.digest)")
+               .select(F.col("id").alias("_id"), F.col("digest").alias("_digest")))
+    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (_digest(F.col(text_col)) == F.col("_digest")),
+                     "left_anti")

@@ -167,7 +167,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     good = dict(zip(map(bytes, counted["votes"]), fit_labels(patterns, counted["n"].to_numpy(float))))
     chosen = min(1.0, training_rows / counted["n"].sum())
     highest = min(int((2 * chosen - 1) * 2**63), 2**63 - 1)  # hashes are spread over all longs
-    sample = (rows.where(F.xxhash64("id") <= F.lit(highest))
+    drawn = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    sample = (rows.where(drawn <= F.lit(highest))
               .mapInArrow(_each(_sample), f"id {kind}, votes binary, shapes binary")
               .select("votes", "shapes").limit(2 * training_rows).toPandas())
     if sample.empty:
@@ -176,6 +177,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return fit_scorer(shapes, np.array([good.get(bytes(v), 0.5) for v in sample["votes"]]))
 
 
+def _judge(weights: np.ndarray) -> Callable[[np.ndarray, np.ndarray], dict]:
+    def judge(measures: np.ndarray, shapes: np.ndarray) -> dict:
+        score = shapes @ weights[:-1] + weights[-1]
+        return {"score": np.where(shapes.any(1), 1 / (1 + np.exp(-np.clip(score, -30, 30))), 0).astype(float)}
+    return judge
+
+
 def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``id_col, good_probability, accepted`` for every row of ``docs``.
@@ -184,14 +192,25 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     probability 0 and are rejected.  Equal texts get equal results.  An empty
     table gives an empty result.
     """
-    weights = train(docs, id_col, text_col, training_rows)
-
-    def judge(measures: np.ndarray, shapes: np.ndarray) -> dict:
-        score = shapes @ weights[:-1] + weights[-1]
-        return {"score": np.where(shapes.any(1), 1 / (1 + np.exp(-np.clip(score, -30, 30))), 0).astype(float)}
-
+    judge = _judge(train(docs, id_col, text_col, training_rows))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_each(judge), f"id {kind}, score double").select(
         F.col("id").alias(id_col), F.col("score").alias("good_probability"),
         (F.col("score") >= threshold).alias("accepted"))
+
+
+def keep_accepted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``docs`` without the rows that :func:`classify` rejects.
+
+    Each row is judged by its own text, so identifiers may repeat or be missing.
+    """
+    judged = _each(_judge(train(docs, id_col, text_col, training_rows)))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = judged(iter([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]))
+        return pa.concat_arrays([pa.array([], pa.float64()), *(b.column("score") for b in batches)])
+
+    return docs.where(score(F.col(text_col).cast("string")) >= threshold)

@@ -243,6 +243,27 @@ def test_pipeline_mix_uses_every_document_and_repeats_small_sources(spark):
     assert 1 < passes["news"] < passes["book"] < 4
 
 
+def test_pipeline_stages_without_identifiers(spark):
+    prose = [" ".join(f"{w}{chr(97 + i)}" for w in random.Random(i).choices(["stone", "river", "the", "walk", "of"], k=90))
+             for i in range(26)]
+    near = [t + " end" for t in prose[:10]]
+    # The text of symbols is made up to be rejected.
+    rows = [(None, t, "a") for t in prose + prose[:20] + near]
+    rows += [(7, prose[0], "a"), (8, prose[1], "b"), (8, "$ # @ ! " * 30, "b"), (None, "$ # @ ! " * 40, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    good = [r.text for r in corpus_pipeline.keep_good_text(spark, docs, "").collect()]
+    assert sorted(good) == sorted(t for _, t, _ in rows if "$" not in t)
+    single = corpus_pipeline.drop_exact_copies(spark, docs, "").localCheckpoint()
+    found = {r.text: r.doc_id for r in single.collect()}
+    assert single.count() == len(found) == len({t for _, t, _ in rows})
+    assert (found[prose[0]], found[prose[1]], found[prose[2]]) == (7, 8, None)
+    apart = corpus_pipeline.drop_near_copies(spark, single, "").localCheckpoint()
+    left = {r.text for r in apart.collect()}
+    assert prose[0] in left and prose[1] in left and all((p in left) != (n in left) for p, n in zip(prose, near))
+    mixed = corpus_pipeline.mix_sources(spark, apart, "")
+    assert mixed.where("epoch = 0").count() == apart.count() == len(left)
+
+
 # --- WARC -------------------------------------------------------------------------------------
 
 def test_archives_round_trip(spark, tmp_path):
