@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.config import new_work_path
 from kestrel.llm import (exact_copies, mixing, near_duplicates, piece_lattice, quality, repeated_passages, sharding,
-                         token_counts, top_k_search, warc)
+                         token_alignment, token_counts, top_k_search, warc)
 from kestrel.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -87,3 +87,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the copy that stays of all documents with the same text."""
     return exact_copies.group_copies(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers match."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file())
