@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.config import new_work_path
 from kestrel.llm import (exact_copies, mixing, near_duplicates, piece_lattice, quality, repeated_passages, sharding,
-                         token_alignment, token_counts, top_k_search, warc)
+                         token_alignment, token_counts, top_k_search, vector_links, warc)
 from kestrel.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
@@ -93,3 +93,8 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how the tokens of two tokenizers match."""
     return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                         tokenizer_file())
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.93."""
+    return vector_links.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
