@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.hashing import mix, slices
 
 SPACE = "▁"
-WORDS_REMEMBERED = 900_000
+CHARACTERS_REMEMBERED = 6_000_000  # of known words, within a task
 TEXT_BYTES = 4 << 20  # encoded at once
 LONG_WORD = 40  # characters from which a word is searched by itself
 _BASE = 0x9E3779B97F4A7C15
@@ -61,7 +61,7 @@ class PieceModel:
         self.longest = max(map(len, self.pieces))
         # A character without a piece is spelled in bytes, at a cost beyond any piece's.
         self.byte_cost = min(s for _, s in self.pieces.values() if s > -1e8) - 10
-        self._forget()
+        self.forget()
         keys = np.array([self._sums([p])[-1, 0] for p in self.pieces if len(p) <= LONG_WORD], np.uint64)
         values = np.array([v for p, v in self.pieces.items() if len(p) <= LONG_WORD])
         order = np.argsort(keys)
@@ -71,9 +71,10 @@ class PieceModel:
         self.likely, self.most = per_slot > 0, int(per_slot.max())
         self.slots = np.minimum(np.cumsum(per_slot) - per_slot, len(self.keys) - 1)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Known words by number, with best score, loss of the second choice, and ids (joined, and where they end)."""
         self.known: dict[str, int] = {}
+        self.characters = 0
         self.best, self.loss, self.joined = np.zeros(0), np.zeros(0), np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
         self.searched: dict[str, list[tuple[float, bytes]]] = {}
@@ -206,10 +207,11 @@ class PieceModel:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [w for w in distinct if w not in self.known]
-        if missing and len(self.known) + len(missing) > WORDS_REMEMBERED:
-            self._forget()
+        if missing and self.characters + sum(map(len, missing)) > CHARACTERS_REMEMBERED:
+            self.forget()
             missing = distinct
         if missing:
+            self.characters += sum(map(len, missing))
             self.learn(missing)
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         sizes = self.ends[at + 1] - self.ends[at]
@@ -304,16 +306,19 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 2, id_col: str = "doc_id
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model, n_best)
-        for batch in batches:
-            for row, texts in slices(batch.column(1), TEXT_BYTES):
-                found = pieces.encode(texts.cast(pa.string()))
-                best = _id_lists([f[0][1] for f in found])
-                others = np.cumsum([0] + [len(f) - 1 for f in found])
-                yield pa.RecordBatch.from_pydict({
-                    "id": batch.column(0).slice(row, len(texts)), "piece_ids": best,
-                    "n_pieces": pc.list_value_length(best), "scores": pa.array([[score for score, _ in f] for f in found]),
-                    "other_ids": pa.ListArray.from_arrays(
-                        pa.array(others, pa.int32()), _id_lists([ids for f in found for _, ids in f[1:]]))})
+        try:
+            for batch in batches:
+                for row, texts in slices(batch.column(1), TEXT_BYTES):
+                    found = pieces.encode(texts.cast(pa.string()))
+                    best = _id_lists([f[0][1] for f in found])
+                    others = np.cumsum([0] + [len(f) - 1 for f in found])
+                    yield pa.RecordBatch.from_pydict({
+                        "id": batch.column(0).slice(row, len(texts)), "piece_ids": best,
+                        "n_pieces": pc.list_value_length(best), "scores": pa.array([[score for score, _ in f] for f in found]),
+                        "other_ids": pa.ListArray.from_arrays(
+                            pa.array(others, pa.int32()), _id_lists([ids for f in found for _, ids in f[1:]]))})
+        finally:
+            pieces.forget()  # the worker process goes on to serve other jobs
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -13,7 +13,7 @@ irregular groups are shuffled.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ from kestrel.operators.relational import join_groups
 TEXT_BYTES = 2 << 20  # encoded at once
 PAIRS_AT_ONCE = 1 << 22
 SPACE = "▁"
+# How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_characters() -> dict[str, int]:
@@ -41,20 +44,30 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_encoding(file: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The tokenizer of a byte-level BPE's JSON file, without special tokens, and the bytes of all identifiers.
+
+    Identifiers must follow the order of merges, as an encoding by ranks needs; then it gives the same tokens
+    as the file's own library, several times faster.
+    """
+    content = json.loads(file)
+    vocabulary, value = content["model"]["vocab"], _byte_characters()
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+    if content["pre_tokenizer"]["type"] != "ByteLevel" or content["normalizer"] or merged != sorted(merged):
+        raise ValueError("not a byte-level vocabulary in the order of its merges")
+    special = {token["content"] for token in content["added_tokens"]}
+    spelled = {i: bytes(map(value.__getitem__, token)) for token, i in vocabulary.items() if token not in special}
+    ranks = {token: i for i, token in spelled.items()}
+    return (tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}),
+            [spelled.get(i, b"") for i in range(max(vocabulary.values()) + 1)])
+
+
 class Aligner:
     """Encodes texts by a byte-level vocabulary (A) and a piece vocabulary (B) and groups the tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
+        self.a, self.a_bytes = byte_level_encoding(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        value = _byte_characters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
         self.b_bytes = []
         for i in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(i)
@@ -71,7 +84,7 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Identifiers of both kinds; none for texts that either tokenizer changes."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(" " + t) for t in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             spelled = b" " + text.encode()
