@@ -18,7 +18,7 @@ import inspect
 import sys
 from typing import Callable
 
-JOB_MODULES = ["plans.fleet", "plans.movement", "plans.posts", "plans.trips", "plans.api_ingest",
+JOB_MODULES = ["plans.fleet", "plans.movement", "plans.posts", "plans.trips", "plans.api_ingest", "plans.devices",
                "streaming.sentiment", "streaming.telemetry"]
 
 
