@@ -10,8 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 POST_FIELDS = ["user", "text", "location", "timestamp"]
 CORRUPT = "_corrupt_record"
 
-POST_SCHEMA = StructType([StructField(f, StringType()) for f in POST_FIELDS]
-                         + [StructField(CORRUPT, StringType())])
+# A post is parsed as the value of a field, which shows whether text follows it.
+POST_SCHEMA = StructType([StructField("value", StructType([StructField(f, StringType()) for f in POST_FIELDS])),
+                          StructField(CORRUPT, StringType())])
 
 # Strict JSON: no single quotes, no bare NaN/Infinity, no comments or
 # unquoted names (Spark's defaults already reject the last two).
@@ -26,27 +27,29 @@ STRICT_JSON_OPTIONS = {
 
 
 def parse_post(text: Column) -> Column:
-    """Struct of the four post fields plus the corrupt-record column."""
-    return F.from_json(text, POST_SCHEMA, STRICT_JSON_OPTIONS)
+    """Struct of ``value``, the four post fields, and the corrupt-record column."""
+    return _parse_as_value(text, POST_SCHEMA)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one complete JSON object.
+def _parse_as_value(text: Column, schema: StructType | str) -> Column:
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), schema, STRICT_JSON_OPTIONS)
 
-    The parser reports malformed text in the corrupt-record column and
-    returns NULL for empty text, but ignores what follows a complete value.  So
-    the text must also parse as the only element of a list and as a field's
-    value: whatever follows the object breaks one of the two.
+
+def is_json_object(text: Column, parsed: Column | None = None) -> Column:
+    """True when ``text`` is exactly one complete JSON object; false for NULL.
+
+    The parser ignores what follows a complete value.  So the text must parse as a field's
+    value and also as the only element of a list: whatever follows the
+    object breaks one of the two.  ``parsed`` is the text parsed by :func:`parse_post`, if that is at hand.
     """
+    if parsed is None:
+        parsed = _parse_as_value(text, f"value struct<user string>, {CORRUPT} string")
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     options = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
     as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<user string>>", options)
-    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
-                           f"v struct<user string>, {CORRUPT} string", STRICT_JSON_OPTIONS)
-    return (F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull()
-                       & trimmed.startswith("{") & trimmed.endswith("}")
-                       & (F.size(as_list) == 1) & as_list[0].isNotNull()
-                       & as_field[CORRUPT].isNull(), F.lit(False)))
+    return F.coalesce(parsed["value"].isNotNull() & parsed[CORRUPT].isNull()
+                      & trimmed.startswith("{") & trimmed.endswith("}")
+                      & (F.size(as_list) == 1) & as_list[0].isNotNull(), F.lit(False))
 
 
 def encode_post(fields: list[str] | None = None) -> Column:

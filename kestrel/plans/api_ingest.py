@@ -23,11 +23,14 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
                                StructField, StructType)
 
 from kestrel.config import new_work_path
+from kestrel.functions.json_messages import is_json_object
 from kestrel.operators.relational import lookup_join
+from kestrel.sources.api_fetch import page_walk, recorded_answers, walk_feeds
 from kestrel.sources.tables import read_table, write_table
 
 PAGES = "api_pages"
-BROKEN_BODY = -1
+RESPONSES = "api_responses"
+BROKEN_BODY, NO_ANSWER = -1, -2
 
 ITEM_SCHEMA = StructType([
     StructField("sku", StringType()), StructField("qty", LongType()),
@@ -55,8 +58,9 @@ RECORD_COLUMNS = ["feed_id", "page", "position", "id", "order_ref", "customer_id
 def latest_pages(log: DataFrame) -> DataFrame:
     """One row per (feed, page): the latest fetch, with its results parsed.
 
-    A page answered with status 200 whose body is not valid JSON gets the
-    status :data:`BROKEN_BODY`, so it fails its feed like any failed fetch.
+    A page answered with status 200 whose body is not exactly one JSON object gets the
+    status :data:`BROKEN_BODY`, and one without an answer :data:`NO_ANSWER`; both fail their
+    feed like any failed fetch.
     """
     latest = (log.filter(F.col("page") >= 1)
               .groupBy("feed_id", "page")
@@ -64,8 +68,8 @@ def latest_pages(log: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("_f.body"), PAGE_SCHEMA)
     return latest.select(
         "feed_id", "page",
-        F.when((F.col("_f.status_code") == 200) & F.try_parse_json(F.col("_f.body")).isNull(), F.lit(BROKEN_BODY))
-        .otherwise(F.col("_f.status_code")).alias("status_code"),
+        F.when((F.col("_f.status_code") == 200) & ~is_json_object(F.col("_f.body")), F.lit(BROKEN_BODY))
+        .otherwise(F.coalesce("_f.status_code", F.lit(NO_ANSWER))).alias("status_code"),
         parsed["results"].alias("results"))
 
 
@@ -150,6 +154,14 @@ def api_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
 
 
+def paginated_api_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request every feed's pages until its walk ends, log the answers, and report the pages of each walk."""
+    answers = read_table(spark, data_dir, RESPONSES)
+    feeds = answers.groupBy("feed_id").agg(F.min("endpoint").alias("endpoint"))
+    log = walk_feeds(spark, feeds, recorded_answers(answers), new_work_path(spark, "api_pages"), pages_per_wave=8)
+    return page_walk(spark.read.parquet(log))
+
+
 def item_sales(records: DataFrame) -> DataFrame:
     """Orders, units and revenue per currency and product.
 

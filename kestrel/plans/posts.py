@@ -48,7 +48,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     valid = is_json_object(F.col("raw_text"), F.col("_post"))
     return parsed.select(
         "partition", "offset", "kafka_timestamp", "raw_text", valid.alias("is_valid"),
-        *[F.when(valid, F.col("_post")[f]).alias(f) for f in POST_FIELDS])
+        *[F.when(valid, F.col("_post")["value"][f]).alias(f) for f in POST_FIELDS])
 
 
 MALFORMED_POLICIES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")

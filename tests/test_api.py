@@ -158,3 +158,47 @@ def test_broken_body_fails_the_feed(spark):
         "feed_id long, page int, status_code int, fetched_at timestamp, body string")
     row = api_ingest.feed_status(api_ingest.latest_pages(log)).first()
     assert (row.outcome, row.end_page, row.records_written) == ("failed", 2, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_recorded_fetch_matches_python(spark, scale):
+    rows = spark.read.parquet(f"{data_dir(scale)}/api_responses.parquet").collect()
+    answers, expected = {(r.feed_id, r.page): r for r in rows}, []
+    for feed in {r.feed_id for r in rows}:
+        outcome, page = "data", 0
+        while outcome == "data":
+            page += 1
+            r = answers.get((feed, page))
+            outcome, n = "failed", 0
+            if r and r.status_code == 200:
+                try:
+                    body = json.loads(r.body or "")
+                    n = len(body.get("results") or [])
+                    outcome = "data" if n else "end"
+                except (ValueError, AttributeError):
+                    pass
+            expected.append((feed, page, r and r.status_code, r and r.body, outcome, n))
+    got = api_ingest.paginated_api_fetch(spark, data_dir(scale)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert {r.outcome for r in got} == {"data", "end", "failed"}
+
+
+def test_timeouts_and_broken_bodies_fail_only_their_feed(spark, tmp_path):
+    from kestrel.sources.api_fetch import fetch_feeds, page_walk
+    # Made-up API: what each feed answers on its second page.
+    full, second = json.dumps({"results": [{"id": 1}]}), {
+        "/ok": '{"results": []}', "/late": None, "/cut": '{"results": [{"id"', "/tail": '{"results": [{"id": 2}]}x', "/list": "[1, 2]"}
+
+    def answer(endpoint, page):
+        if page == 2 and second[endpoint] is None:
+            raise TimeoutError("made up")
+        return 200, full if page == 1 else second[endpoint]
+
+    feeds = spark.createDataFrame(list(enumerate(second)), "feed_id long, endpoint string")
+    log = spark.read.parquet(fetch_feeds(spark, feeds, answer, str(tmp_path / "log"), pages_per_wave=3, pause_seconds=0))
+    got = {(r.feed_id, r.page): (r.status_code, r.outcome) for r in page_walk(log).collect()}
+    assert got == {(i, 1): (200, "data") for i in range(5)} | {
+        (0, 2): (200, "end"), (1, 2): (None, "failed"), (2, 2): (200, "failed"), (3, 2): (200, "failed"), (4, 2): (200, "failed")}
+    # The ingest job reads the same log and comes to the same end.
+    status = api_ingest.feed_status(api_ingest.latest_pages(log)).collect()
+    assert {r.feed_id: (r.outcome, r.end_page) for r in status} == {i: ("failed" if i else "complete", 2) for i in range(5)}
