@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from kestrel.config import new_work_path
 from kestrel.functions.json_messages import POST_FIELDS, encode_post, is_json_object, parse_post
-from kestrel.functions.sentiment import SentimentRules, sentiment_label, sentiment_score
+from kestrel.functions.sentiment import sentiment_label, sentiment_score
 from kestrel.functions.times import hour_start_utc, parse_iso_datetime
 from kestrel.functions.word_scores import word_list_score
 from kestrel.sources.tables import read_table, write_table
@@ -77,12 +77,19 @@ def decode_posts(messages: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
                          parse_iso_datetime(F.col("timestamp")).alias("posted_at"))
 
 
-def sentiment_results(messages: DataFrame, rules: SentimentRules | None = None,
+def post_score(spark: SparkSession, data_dir: str) -> Column:
+    """The score of a decoded post's ``text`` by the word list table."""
+    return word_list_score(F.col("text"), read_table(spark, data_dir, WORD_LIST))["score"]
+
+
+def sentiment_results(messages: DataFrame, score: Column | None = None,
                       keep_identity: bool = False,
                       processed_at: Column | None = None) -> DataFrame:
     """Result rows: USER_NAME, TWEET_TEXT, LOCATION, TWEET_TIMESTAMP,
     SENTIMENT_SCORE, PROCESSED_AT.
 
+    ``score`` is a column over the post's ``text``, such as :func:`post_score`; without one, a
+    small built-in word list is used.
     PROCESSED_AT is the time of the micro-batch or query
     (``current_timestamp()``) unless ``processed_at`` supplies a clock, as
     tests do to get fixed output.  The input must already hold each message
@@ -96,7 +103,7 @@ def sentiment_results(messages: DataFrame, rules: SentimentRules | None = None,
         F.col("user").alias("USER_NAME"), F.col("text").alias("TWEET_TEXT"),
         F.col("location").alias("LOCATION"),
         parse_iso_datetime(F.col("timestamp")).alias("TWEET_TIMESTAMP"),
-        sentiment_score(F.col("text"), rules).alias("SENTIMENT_SCORE"),
+        (score if score is not None else sentiment_score(F.col("text"))).alias("SENTIMENT_SCORE"),
         (processed_at if processed_at is not None else F.current_timestamp())
         .alias("PROCESSED_AT"))
 
@@ -140,20 +147,21 @@ def post_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.filter(any_field).select("partition", "offset", encode_post().alias("value"))
 
 
-def scored_posts(messages: DataFrame) -> DataFrame:
-    return sentiment_results(distinct_messages(messages), keep_identity=True)
+def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result row of each distinct post, with its partition and offset."""
+    return sentiment_results(distinct_messages(posts(spark, data_dir)), post_score(spark, data_dir), keep_identity=True)
 
 
 def post_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound sentiment score of each distinct post's text."""
-    return scored_posts(posts(spark, data_dir)).select(
+    return scored_posts(spark, data_dir).select(
         "partition", "offset", "TWEET_TEXT", "SENTIMENT_SCORE")
 
 
 def post_sentiment_label(spark: SparkSession, data_dir: str,
                          threshold: float = 0.05) -> DataFrame:
     """Positive / negative / neutral label of each distinct post."""
-    return scored_posts(posts(spark, data_dir)).select(
+    return scored_posts(spark, data_dir).select(
         "partition", "offset", "TWEET_TEXT", "SENTIMENT_SCORE",
         sentiment_label(F.col("SENTIMENT_SCORE"), threshold).alias("SENTIMENT_LABEL"))
 
@@ -174,14 +182,14 @@ def location_summary(results: DataFrame) -> DataFrame:
 
 def location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and average sentiment per normalised location."""
-    return location_summary(scored_posts(posts(spark, data_dir)))
+    return location_summary(scored_posts(spark, data_dir))
 
 
 def hourly_sentiment_trend(spark: SparkSession, data_dir: str,
                            threshold: float = 0.05) -> DataFrame:
     """Per UTC hour of post time: posts, average score and how many posts are
     positive, negative and neutral, for a sentiment trend line."""
-    scored = scored_posts(posts(spark, data_dir)).filter(F.col("TWEET_TIMESTAMP").isNotNull())
+    scored = scored_posts(spark, data_dir).filter(F.col("TWEET_TIMESTAMP").isNotNull())
     label = sentiment_label(F.col("SENTIMENT_SCORE"), threshold)
     return (scored.select(hour_start_utc(F.col("TWEET_TIMESTAMP")).alias("hour_start"),
                           "SENTIMENT_SCORE", label.alias("_label"))

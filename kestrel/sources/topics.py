@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from kestrel.sources.tables import path_exists
+
 TOPIC_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -96,6 +98,22 @@ class TopicLog:
         """The whole log as a batch table."""
         return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
 
+    def read_stream_from_newest(self, spark: SparkSession, start_path: str) -> DataFrame:
+        """Messages appended after the stream's first start, however often it is started again.
+
+        The offset at which each topic partition ended then is kept at ``start_path``.  A
+        restarted query passes the same path: its checkpoint tells which messages it has
+        read, and this start which ones it never wants, so messages that arrived while it was stopped are not
+        lost even if it had committed nothing yet.
+        """
+        if not path_exists(spark, f"{start_path}/_SUCCESS"):
+            (self.read(spark).groupBy("partition").agg(F.max("offset").alias("end_offset"))
+             .write.mode("overwrite").parquet(start_path))
+        # One row for each topic partition.
+        ends = F.broadcast(spark.read.schema("partition int, end_offset long").parquet(start_path))
+        return (self.read_stream(spark).join(ends, "partition", "left")
+                .where("end_offset is null or offset > end_offset").select(*TOPIC_SCHEMA.names))
+
     def read_stream(self, spark: SparkSession,
                     max_messages_per_batch: int | None = None,
                     starting_offsets: str = "earliest") -> DataFrame:

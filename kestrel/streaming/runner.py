@@ -1,10 +1,9 @@
-"""Running streaming queries to completion, stopping them, and recovery drills."""
+"""Running streaming queries to completion and stopping them."""
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -41,32 +40,3 @@ def run_first_batches(writer: DataStreamWriter, batches: int = 1,
     finally:
         query.stop()
     return query
-
-
-def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
-    """Recovery drill: make the last committed micro-batch look uncommitted.
-
-    Removes the newest entry of the checkpoint's commit log, as if the job
-    had died after writing the batch's output but before recording the
-    commit.  The next start replays that batch with the same offsets.
-    Returns the batch id, or None if nothing was committed.
-
-    Use it only on a checkpoint that the calling job created and ran in the
-    same run (as the restart drills in this package do): the entry removed
-    is then a file that run wrote itself.
-    """
-    jvm = spark.sparkContext._jvm
-    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(commits):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(commits)
-           if s.getPath().getName().isdigit()]
-    if not ids:
-        return None
-    last = max(ids)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(commits, str(last)), False)
-    crc = jvm.org.apache.hadoop.fs.Path(commits, f".{last}.crc")
-    if fs.exists(crc):
-        fs.delete(crc, False)
-    return last

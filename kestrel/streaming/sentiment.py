@@ -9,25 +9,26 @@ replayed batch never adds rows twice.  Progress lives in the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kestrel.config import new_work_path
-from kestrel.plans.posts import RESULT_COLUMNS, RESULTS_SCHEMA, posts, sentiment_results
+from kestrel.plans.posts import RESULT_COLUMNS, RESULTS_SCHEMA, post_score, posts, sentiment_results
 from kestrel.sources.topics import SEGMENT_MESSAGES, TopicLog, distinct_messages
-from kestrel.streaming.runner import forget_last_commit, run_available, run_first_batches
+from kestrel.streaming.runner import run_available, run_first_batches
 from kestrel.streaming.sinks import BatchPartitionedTable
 
 WINDOW = "10 seconds"
 DEFAULT_CATCHUP_CAP = 10_000
+LIVE_INTERVAL = "10 seconds"
 
 
-def sentiment_writer(stream: DataFrame, results: BatchPartitionedTable,
-                     checkpoint: str) -> DataStreamWriter:
-    """Stream of topic messages -> scored rows appended to ``results``."""
+def sentiment_writer(stream: DataFrame, results: BatchPartitionedTable, checkpoint: str,
+                     score: Column | None = None) -> DataStreamWriter:
+    """Stream of topic messages -> rows appended to ``results``, with ``score`` as in :func:`sentiment_results`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = sentiment_results(distinct_messages(batch)).select(*RESULT_COLUMNS)
+        rows = sentiment_results(distinct_messages(batch), score).select(*RESULT_COLUMNS)
         results.write_batch(rows, batch_id)
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -49,20 +50,35 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = mirror_posts(spark, data_dir)
     results = _results_table(spark)
     run_available(sentiment_writer(topic.read_stream(spark), results,
-                                   new_work_path(spark, "sentiment_checkpoint")))
+                                   new_work_path(spark, "sentiment_checkpoint"), post_score(spark, data_dir)))
     return results.read(spark)
 
 
+def score_live(spark: SparkSession, topic: TopicLog, score: Column, results: BatchPartitionedTable, state_path: str,
+               interval: str = LIVE_INTERVAL) -> StreamingQuery:
+    """Start scoring posts as they arrive, in a micro-batch every ``interval``, until the query is stopped.
+
+    The first start begins at the newest offsets: posts that are in the topic by then never
+    appear.  Started again with the same ``state_path``, the job goes on after the last
+    committed micro-batch, so posts that arrived in between are scored too.  A batch
+    that a stop interrupted is replayed and replaces what it wrote.
+    """
+    results.create_if_absent(spark)
+    stream = topic.read_stream_from_newest(spark, f"{state_path}/start")
+    return (sentiment_writer(stream, results, f"{state_path}/checkpoint", score)
+            .trigger(processingTime=interval).start())
+
+
 def post_sentiment_restart(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Stop the stream after its first committed batch, replay a batch whose
-    commit was lost, and resume from the checkpoint until the topic is read."""
+    """Stop the stream after its first committed batch, maybe within the next one, and resume
+    from the checkpoint until the topic is read."""
     topic = mirror_posts(spark, data_dir, segment_messages=1000)
     results = _results_table(spark)
     checkpoint = new_work_path(spark, "sentiment_checkpoint")
     cap = _cap_for_batches(topic, spark, batches)
-    run_first_batches(sentiment_writer(topic.read_stream(spark, cap), results, checkpoint))
-    forget_last_commit(spark, checkpoint)
-    run_available(sentiment_writer(topic.read_stream(spark, cap), results, checkpoint))
+    score = post_score(spark, data_dir)
+    run_first_batches(sentiment_writer(topic.read_stream(spark, cap), results, checkpoint, score))
+    run_available(sentiment_writer(topic.read_stream(spark, cap), results, checkpoint, score))
     return results.read(spark)
 
 
@@ -77,10 +93,10 @@ def post_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     results = _results_table(spark)
     earlier = new_work_path(spark, "sentiment_checkpoint")
     run_first_batches(sentiment_writer(
-        topic.read_stream(spark), results, earlier))
+        topic.read_stream(spark), results, earlier, post_score(spark, data_dir)))
     results.truncate(spark)
     run_available(sentiment_writer(topic.read_stream(spark), results,
-                                   new_work_path(spark, "sentiment_checkpoint")))
+                                   new_work_path(spark, "sentiment_checkpoint"), post_score(spark, data_dir)))
     return results.read(spark)
 
 
@@ -91,7 +107,7 @@ def post_sentiment_catchup(spark: SparkSession, data_dir: str,
     topic = mirror_posts(spark, data_dir, segment_messages=segment)
     results = _results_table(spark)
     run_available(sentiment_writer(topic.read_stream(spark, max_messages_per_batch), results,
-                                   new_work_path(spark, "sentiment_checkpoint")))
+                                   new_work_path(spark, "sentiment_checkpoint"), post_score(spark, data_dir)))
     return results.read(spark)
 
 
@@ -120,7 +136,7 @@ def sentiment_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = mirror_posts(spark, data_dir)
     path = new_work_path(spark, "sentiment_windows")
-    stream = sentiment_results(topic.read_stream(spark))
+    stream = sentiment_results(topic.read_stream(spark), post_score(spark, data_dir))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -138,7 +154,7 @@ def sentiment_window_watermarked(spark: SparkSession, data_dir: str,
     posts later than ``allowed_delay`` behind the newest post time are dropped."""
     topic = mirror_posts(spark, data_dir, max_messages_per_batch or SEGMENT_MESSAGES)
     table = BatchPartitionedTable(new_work_path(spark, "sentiment_windows_final"))
-    stream = sentiment_results(topic.read_stream(spark, max_messages_per_batch))
+    stream = sentiment_results(topic.read_stream(spark, max_messages_per_batch), post_score(spark, data_dir))
     windows = windowed_scores(stream.withWatermark("TWEET_TIMESTAMP", allowed_delay))
     run_available(windows.writeStream.outputMode("append")
                   .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))

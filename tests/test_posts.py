@@ -134,10 +134,13 @@ def test_location_groups(spark):
         assert got[k][1] == pytest.approx(sum(v) / len(v))
 
 
-def test_scoring_stays_in_the_jvm(spark):
-    plan = posts.post_sentiment_score(spark, data_dir("sf0.001"))._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+def test_scoring_never_runs_python_per_row(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    # The built-in words are a column expression; the word list table is scored in Arrow batches.
+    built_in = plan(posts.sentiment_results(posts.posts(spark, data_dir("sf0.001"))))
+    assert "Python" not in built_in and "ArrowEval" not in built_in
+    by_table = plan(posts.post_sentiment_score(spark, data_dir("sf0.001")))
+    assert "ArrowEvalPython" in by_table and "BatchEvalPython" not in by_table
 
 
 def test_malformed_policies(spark):
@@ -164,7 +167,7 @@ def test_processing_time_clock_is_injectable(spark):
 
 def test_hourly_sentiment_trend(spark):
     folder = data_dir("odd")
-    results = posts.scored_posts(posts.posts(spark, folder)).filter(
+    results = posts.scored_posts(spark, folder).filter(
         F.col("TWEET_TIMESTAMP").isNotNull()).collect()
     groups = {}
     for r in results:

@@ -14,7 +14,7 @@ from kestrel.config import new_work_path
 from kestrel.plans import fleet, posts
 from kestrel.sources.topics import TopicLog
 from kestrel.streaming import sentiment, telemetry
-from kestrel.streaming.runner import run_available
+from kestrel.streaming.runner import run_available, run_first_batches
 from kestrel.streaming.sinks import BatchPartitionedTable
 
 FOLDER = "sf0.001"
@@ -22,7 +22,29 @@ NO_TIME = ["USER_NAME", "TWEET_TEXT", "LOCATION", "TWEET_TIMESTAMP", "SENTIMENT_
 
 
 def batch_results(spark):
-    return posts.scored_posts(posts.posts(spark, data_dir(FOLDER))).select(*NO_TIME)
+    return posts.scored_posts(spark, data_dir(FOLDER)).select(*NO_TIME)
+
+
+def forget_last_commit(spark, checkpoint):
+    """Make the last committed micro-batch look uncommitted, as if the job had died before recording it.
+
+    The next start replays that batch.  Returns its id, or None.
+    """
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(commits):
+        return None
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(commits)
+           if s.getPath().getName().isdigit()]
+    if not ids:
+        return None
+    last = max(ids)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(commits, str(last)), False)
+    crc = jvm.org.apache.hadoop.fs.Path(commits, f".{last}.crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
+    return last
 
 
 def assert_same_multiset(a, b):
@@ -73,7 +95,7 @@ def test_watermark_drops_only_late_posts(spark):
         assert r.post_count <= full[r.window_start].post_count
     messages = posts.posts(spark, data_dir(FOLDER))
     arrivals = messages.select("partition", "offset", "timestamp").distinct()
-    rows = (posts.scored_posts(messages).join(arrivals, ["partition", "offset"]).where("TWEET_TIMESTAMP is not null")
+    rows = (posts.scored_posts(spark, data_dir(FOLDER)).join(arrivals, ["partition", "offset"]).where("TWEET_TIMESTAMP is not null")
             .select("TWEET_TIMESTAMP", "timestamp", "partition", "offset").toPandas()
             .sort_values(["timestamp", "partition", "offset"]))
     newest, delay = rows["TWEET_TIMESTAMP"].cummax(), pd.Timedelta(minutes=10)
@@ -138,19 +160,19 @@ def test_widening_rejects_conflicting_types(spark):
 
 
 def test_stop_midway_then_resume_without_duplicates(spark):
-    from kestrel.streaming.runner import forget_last_commit, run_first_batches
     folder = data_dir("sf0.01")
     messages = posts.posts(spark, folder)
     topic = TopicLog(new_work_path(spark, "topic"), segment_messages=500).write(messages)
     total = topic.read(spark).count()
     results = BatchPartitionedTable(new_work_path(spark, "results"), posts.RESULTS_SCHEMA)
     checkpoint = new_work_path(spark, "checkpoint")
-    run_first_batches(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint))
+    score = posts.post_score(spark, folder)
+    run_first_batches(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint, score))
     partial = results.read(spark).count()
     assert 0 < partial < total
     assert forget_last_commit(spark, checkpoint) is not None
-    run_available(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint))
-    expected = posts.scored_posts(messages).select(*NO_TIME)
+    run_available(sentiment.sentiment_writer(topic.read_stream(spark, 500), results, checkpoint, score))
+    expected = posts.scored_posts(spark, folder).select(*NO_TIME)
     assert_same_multiset(results.read(spark).select(*NO_TIME), expected)
 
 
@@ -168,3 +190,21 @@ def test_topic_log_latest_start(spark):
     seen = spark.read.parquet(out)
     assert seen.count() == newer.dropDuplicates(["partition", "offset"]).count()
     assert seen.filter(F.col("offset") < 30).count() == 0
+
+
+def test_live_scoring_goes_on_after_a_stop(spark):
+    """Posts from before the first start never appear, those from the pause do, even if nothing was committed before it."""
+    folder = data_dir(FOLDER)
+    messages = posts.posts(spark, folder)
+    topic = TopicLog(new_work_path(spark, "topic")).write(messages.where("offset < 20"))
+    results = BatchPartitionedTable(new_work_path(spark, "results"), posts.RESULTS_SCHEMA)
+    state, score = new_work_path(spark, "live"), posts.post_score(spark, folder)
+    sentiment.score_live(spark, topic, score, results, state, "0 seconds").stop()
+    topic.write(messages.where("offset >= 20 and offset < 40"))
+    for later in (messages.where("offset >= 40 and offset < 60"), messages.where("offset >= 60")):
+        query = sentiment.score_live(spark, topic, score, results, state, "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+        topic.write(later)
+    expected = posts.scored_posts(spark, folder).where("offset >= 20 and offset < 60").select(*NO_TIME)
+    assert_same_multiset(results.read(spark).select(*NO_TIME), expected)
