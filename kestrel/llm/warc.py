@@ -34,15 +34,17 @@ def _sha1(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
 
 
-def _page_id(record_id: str) -> int:
-    return int(record_id.rsplit(":", 1)[1].rstrip(">"))
+def _page_id(record_id: str) -> int | None:
+    """The page's identifier, or None for a page that has none."""
+    _, kind, name = record_id.strip("<>").split(":")
+    return int(name) if kind == "page" else None
 
 
-def to_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def to_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One compressed record; a revisit if ``refers_to`` names another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
@@ -107,17 +109,18 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 1000, id_col: str =
     """``page_id, url, payload, refers_to`` for every page.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes the one with the
-    largest id is stored, and the others refer to it.  A NULL page is empty.
+    largest id is stored, and the others refer to it.  A NULL page is empty.  Pages without
+    identifier are always stored, and so is every row that repeats the largest identifier.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                        payload.alias("payload"))
-    large = rows.where(F.octet_length("payload") >= min_revisit_bytes).select(
-        "page_id", F.sha2("payload", 256).alias("digest"))
+                        payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    large = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest")
     stored = large.groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n"))
     revisits = (large.join(stored.where("n > 1"), "digest").where("page_id <> stored_id")
-                .select("page_id", F.col("stored_id").alias("refers_to")).distinct())
-    return rows.join(revisits, "page_id", "left")
+                .select("page_id", "digest", F.col("stored_id").alias("refers_to")).distinct())
+    # An identifier may repeat with another payload.
+    return rows.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 def _writer(folder: str, date: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -136,8 +139,8 @@ def _writer(folder: str, date: str) -> Callable[[Iterator[pd.DataFrame]], Iterat
                     temporary = f"{path}.{uuid.uuid4().hex}"
                     out = system.open_output_stream(temporary, compression=None)
                     done.append([path, 0, 0])
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                record = to_record(row.page_id, row.url, row.payload, refers_to, date)
+                page_id, refers_to = (None if pd.isna(i) else int(i) for i in (row.page_id, row.refers_to))
+                record = to_record(page_id, row.url, row.payload, refers_to, date)
                 out.write(record)
                 done[-1][1] += 1
                 done[-1][2] += len(record)
@@ -158,7 +161,8 @@ def write_archives(records: DataFrame, folder: str, date: str = "2024-01-01T00:0
     """
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root)
-    return (records.select("page_id", "url", "payload", "refers_to")
+    # Identifiers travel as text: as numbers beside missing ones they would lose digits.
+    return (records.select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
             .mapInPandas(_writer(folder, date), MANIFEST).checkpoint())
 
 
@@ -174,7 +178,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
         columns = [c.split()[0] for c in RECORDS.split(", ")]
 
         def frame(rows: list[dict]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+            return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
         for batch in batches:
             for path in batch["path"]:

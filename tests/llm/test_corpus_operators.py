@@ -285,6 +285,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_archives_with_large_repeated_and_missing_identifiers(spark, tmp_path):
+    big, text = 2**60 + 1, "x" * 2000
+    pages = [(big, "u", text), (big - 2, "u", text), (None, "u", text), (None, "u", None), (5, "u", text), (5, "u", "y" * 2000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    archives = warc.write_archives(warc.plan_records(table), str(tmp_path / "warc"))
+    got = [(r.page_id, r.payload_bytes, r.refers_to) for r in warc.read_archives(archives, str(tmp_path / "warc")).collect()]
+    assert sorted(got, key=str) == sorted([(big, 2000, None), (big - 2, 2000, big), (None, 2000, None), (None, 0, None),
+                                           (5, 2000, big), (5, 2000, None)], key=str)
+
+
 def test_damaged_archives_are_refused():
     record = warc.to_record(1, "u", b"payload" * 100, None, "2024-01-01T00:00:00Z")
     assert len(list(warc.read_records(io.BytesIO(record * 3)))) == 3
