@@ -178,7 +178,9 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
         columns = [c.split()[0] for c in RECORDS.split(", ")]
 
         def frame(rows: list[dict]) -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+            # Integers that may be missing need a type of their own, or they would become fractions.
+            return pd.DataFrame({c: pd.Series([r[c] for r in rows], dtype="Int64" if c in ("page_id", "refers_to") else None)
+                                 for c in columns})
 
         for batch in batches:
             for path in batch["path"]:
