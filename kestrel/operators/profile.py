@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, IntegralType, LongType,
                                ShortType, TimestampNTZType, TimestampType)
 
-from kestrel.operators.quantiles import exact_quantiles
+from kestrel.operators.quantiles import column_quantiles
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -197,15 +197,9 @@ def describe(df: DataFrame, columns: list[str] | None = None,
         moments = moments.withColumn(
             "std", F.when(F.col("column_name").isin(stamps), F.lit(None).cast("double"))
             .otherwise(F.col("std")))
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), present_value(df, c).cast("double").alias("value"))
-        for c in cols])).alias("_kv")).select("_kv.column_name", "_kv.value")
-    quart = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75],
-                            group_count=len(cols))
-    wide = quart.groupBy("column_name").agg(
-        F.max(F.when(F.col("probability") == 0.25, F.col("quantile"))).alias("p25"),
-        F.max(F.when(F.col("probability") == 0.5, F.col("quantile"))).alias("p50"),
-        F.max(F.when(F.col("probability") == 0.75, F.col("quantile"))).alias("p75"))
+    quartiles = column_quantiles(df, {c: present_value(df, c).cast("double") for c in cols}, [0.25, 0.5, 0.75])
+    wide = df.sparkSession.createDataFrame([(c, *q) for c, q in quartiles.items()],
+                                           "column_name string, p25 double, p50 double, p75 double")
     # ``moments`` has one row per described column: broadcasting it is bounded.
     return (wide.join(F.broadcast(moments), "column_name", "right")
             .orderBy("_pos").select(*SUMMARY_COLUMNS))

@@ -4,14 +4,15 @@ operators against plain Python."""
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from kestrel.operators import profile
+from kestrel.operators import profile, quantiles
 from kestrel.operators.ordering import row_at_position, top_n, with_global_position
 from kestrel.operators.quality import between_rule, not_null_rule, rejected_rows, suite_report
-from kestrel.operators.quantiles import exact_quantiles
+from kestrel.operators.quantiles import column_quantiles, exact_quantiles
 from kestrel.operators.relational import lookup_join
 
 # A six-row workout log with one missing Maxpulse and one missing Calories.
@@ -140,3 +141,21 @@ def test_describe_with_timestamps(spark):
     assert (p["min"], p.p50, p["max"]) == (start, start + 120, start + 240)
     assert out["fare"].std is not None
     assert "pickup" not in {r.column_name for r in profile.describe(df).collect()}
+
+
+@pytest.mark.parametrize("gathered", [5, 10_000])
+def test_column_quantiles_match_numpy(spark, monkeypatch, gathered):
+    """Values made up for the test: heavy repeats, few values, columns without values."""
+    monkeypatch.setattr(quantiles, "GATHERED_VALUES", gathered)
+    rng = np.random.default_rng(3)
+    n = 40_000
+    columns = {"smooth": rng.normal(size=n), "repeats": np.where(rng.random(n) < 0.4, 0.5, rng.random(n)),
+               "few": rng.integers(0, 3, n).astype(float), "one": np.full(n, 7.0), "wide": rng.normal(size=n) * 1e300}
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(7).withColumn("none", F.lit(None).cast("double"))
+    got = column_quantiles(df, {c: F.col(c) for c in df.columns}, [0.0, 0.1, 0.25, 0.5, 0.75, 1.0])
+    assert got.pop("none") == [None] * 6
+    for name, values in columns.items():
+        assert got[name] == np.quantile(values, [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]).tolist(), name
+    for size in (1, 2, 3, 4, 5):
+        few = spark.createDataFrame([(float(v),) for v in range(size)], "v double")
+        assert column_quantiles(few, {"v": F.col("v")}, [0.25, 0.5])["v"] == np.quantile(range(size), [0.25, 0.5]).tolist()
