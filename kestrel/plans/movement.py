@@ -1,6 +1,6 @@
-"""How drivers move between pings: sessions split at long gaps, and impossible jumps.
+"""How drivers move: sessions split at long gaps, impossible jumps, and speeds on trips.
 
-Both jobs compare each ping with the driver's ping before it.  A driver can send a
+The first two jobs compare each ping with the driver's ping before it.  A driver can send a
 large share of all pings, so pings are ordered within a driver's hours, and one row
 per driver and hour carries what is needed from the hours before.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.times import hour_start_utc, seconds_between
 from kestrel.plans.fleet import SPEED_RANGE, clean_pings, typed_pings
+from kestrel.sources.tables import read_table
 
 EARTH_RADIUS_MILES = 3958.8
 GAP_SECONDS = 30 * 60
@@ -85,3 +86,46 @@ def ping_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ping_teleports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pings whose distance from the ping before is beyond any valid speed."""
     return teleports(clean_pings(typed_pings(spark, data_dir)))
+
+
+METER_ZONE = "UTC"       # of the local times that meters write
+TOO_FAST_MPH = 60.0
+MATCH_MICROS = 3_600_000_000  # trips and pings meet by driver and hour
+
+
+def pings_on_trips(trips: DataFrame, pings: DataFrame, limit_mph: float) -> DataFrame:
+    """``trip_id, ping_count, top_speed_mph, fast_pings`` of every trip that has pings.
+
+    Trips hold ``trip_id, driver_id, start, end`` and pings ``driver_id, at, speed_mph``; times are
+    microseconds, and both ends of a trip count.  A ping belongs to every trip of its driver that is on the way then.
+
+    A trip is copied for each hour that it touches, so rows meet by driver and hour, and a busy
+    driver's pings are spread over all tasks.  Hours without any pings are left out, which keeps
+    trips with a broken clock from covering years.
+    """
+    first, last = pings.agg(F.coalesce(F.min("at"), F.lit(0)), F.coalesce(F.max("at"), F.lit(-1))).first()
+    hour = lambda time: F.floor(time / F.lit(float(MATCH_MICROS)))
+    touched = (trips.where(F.col("start") <= F.col("end"))
+               .withColumn("from", F.greatest("start", F.lit(first))).withColumn("to", F.least("end", F.lit(last)))
+               .where(F.col("from") <= F.col("to"))
+               .withColumn("hour", F.explode(F.sequence(hour(F.col("from")), hour(F.col("to"))))))
+    return (touched.join(pings.withColumn("hour", hour(F.col("at"))), ["driver_id", "hour"])
+            .where(F.col("at").between(F.col("start"), F.col("end"))).groupBy("trip_id")
+            .agg(F.count(F.lit(1)).alias("ping_count"), F.max("speed_mph").alias("top_speed_mph"),
+                 F.count_if(F.col("speed_mph") > limit_mph).alias("fast_pings")))
+
+
+def trip_speed_review(spark: SparkSession, data_dir: str, meter_zone: str = METER_ZONE,
+                      limit: float = TOO_FAST_MPH) -> DataFrame:
+    """Per trip, its driver's pings on the way and how many were faster than ``limit`` mph."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = lambda name: F.timestamp_diff(
+        "MICROSECOND", epoch, F.convert_timezone(F.lit(meter_zone), F.lit("UTC"), F.col(name)))
+    trips = read_table(spark, data_dir, "trip_records").dropDuplicates(["trip_id"]).select(
+        "trip_id", "driver_id", micros("tpep_pickup_datetime").alias("start"), micros("tpep_dropoff_datetime").alias("end"))
+    # Decoded once, for the range of times and for the join.
+    pings = (clean_pings(typed_pings(spark, data_dir)).where("ping_timestamp is not null")
+             .select("driver_id", F.unix_micros("ping_timestamp").alias("at"), "speed_mph").checkpoint())
+    return trips.join(pings_on_trips(trips, pings, limit), "trip_id", "left").select(
+        "trip_id", "driver_id", F.coalesce("ping_count", F.lit(0)).alias("ping_count"), "top_speed_mph",
+        F.coalesce("fast_pings", F.lit(0)).alias("fast_pings"))

@@ -5,9 +5,11 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
-from kestrel.plans import movement
+from conftest import data_dir
+from kestrel.plans import fleet, movement
 
 START = datetime(2024, 3, 1, 22, 50)
 
@@ -76,3 +78,34 @@ def test_teleports(pings, rows):
 def test_no_pings(pings):
     assert movement.gap_sessions(pings.limit(0)).count() == 0
     assert movement.teleports(pings.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder,zone", [("sf0.001", "UTC"), ("odd", "America/Phoenix")])
+def test_trip_speed_review(spark, folder, zone):
+    folder = data_dir(folder)
+    by_driver = collections.defaultdict(list)
+    for r in fleet.gps_clean_snapshot(spark, folder).where("ping_timestamp is not null").toPandas().itertuples():
+        by_driver[r.driver_id].append((r.ping_timestamp, r.speed_mph))
+    trips = spark.read.parquet(f"{folder}/trip_records.parquet").dropDuplicates(["trip_id"]).toPandas()
+    utc = lambda t: t.tz_localize(zone).tz_convert("UTC").tz_localize(None)
+    expected = {}
+    for t in trips.itertuples():
+        start, end = utc(t.tpep_pickup_datetime), utc(t.tpep_dropoff_datetime)
+        speeds = [] if pd.isna(t.driver_id) else [s for at, s in by_driver[int(t.driver_id)] if start <= at <= end]
+        expected[t.trip_id] = (len(speeds), max(speeds, default=None), sum(s > 60 for s in speeds))
+    got = {r.trip_id: (r.ping_count, r.top_speed_mph, r.fast_pings)
+           for r in movement.trip_speed_review(spark, folder, meter_zone=zone).collect()}
+    assert got == expected and any(n for n, _, _ in got.values())
+
+
+def test_pings_count_for_overlapping_and_endless_trips(spark):
+    """Trips made up for the test, in hours from a first ping."""
+    hour = movement.MATCH_MICROS
+    trips = spark.createDataFrame([(i, d, int(a * hour), int(b * hour)) for i, d, a, b in [
+        (1, 17, 0, 2.5), (2, 17, 1, 1), (3, 17, -1e5, 1e5), (4, 17, 2, 1), (5, None, 0, 9), (6, 8, 0, 9), (7, 17, 50, 60)]],
+        "trip_id long, driver_id int, start long, end long")
+    pings = spark.createDataFrame([(17, int(a * hour), s) for a, s in [(0, 60.0), (1, 61.0), (2.5, 10.0), (3, 99.0)]],
+                                  "driver_id int, at long, speed_mph double")
+    got = sorted(map(tuple, movement.pings_on_trips(trips, pings, 60.0).collect()))
+    assert got == [(1, 3, 61.0, 1), (2, 1, 61.0, 1), (3, 4, 99.0, 2)]
+    assert movement.pings_on_trips(trips, pings.limit(0), 60.0).count() == 0
