@@ -79,13 +79,13 @@ def search(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     smaller ids.  Each component x counts as ``floor(levels * x)``, which makes
     scores exact integers.  All rows but the query's own id are candidates.
     Vectors that are NULL or hold a NULL, NaN or infinite component take no
-    part; an empty vector scores 0 with all, and shorter vectors lack the
+    part, nor do rows without identifier; an empty vector scores 0 with all, and shorter vectors lack the
     later components.  Scores must fit 64 bits.  A query with fewer than ``k``
     candidates gets them all.
     """
     x = F.col(vector_col)
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    rows = vectors.where(x.isNotNull() & finite).select(
+    rows = vectors.where(F.col(id_col).isNotNull() & x.isNotNull() & finite).select(
         F.col(id_col).cast("long").alias("id"), is_query.alias("asks"),
         F.transform(x, lambda v: F.floor(v.cast("double") * F.lit(float(levels))).cast("long")).alias("terms"))
     total, asked = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
