@@ -3,8 +3,9 @@
 Every run of ``length`` words is an edge of the graph.  Where all occurrences of an
 edge are followed by one and the same edge, and that one always follows it, the two
 join to a longer path; a copied passage is mostly one path however long it is.
-Paths are grouped by what they read, with their source coordinates (document and
-first word), and every path but the earliest of each group is a repeat.
+Hashes only propose paths.  Each is then read again at its source coordinates (document and
+first word), paths are grouped by a cryptographic digest of their words, and every path but
+the earliest of each group is a repeat.
 
 Which edges repeat, and with what neighbours, is found by an exchange of hashes
 between parts of the corpus.  A first exchange, over a sample of shorter runs that has
@@ -14,7 +15,8 @@ repeat if its sampled shorter run does.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm import hashing
-from kestrel.llm.exchange import (ANSWERS, KEYS, ONE_AFTER, ONE_BEFORE, SHARED, alike, answer_keys, deal, distinct, look_up,
+from kestrel.llm.exchange import (ANSWERS, KEYS, ONE_AFTER, ONE_BEFORE, SHARED, alike, answer_keys, distinct, look_up,
                                   pack_keys, part_count, part_of, read_answers)
+from kestrel.operators.relational import join_groups
+
+SPANS = "read binary, path long, part int, row int, id long, first_word long, n_words long"
+MAX_BROADCAST_GROUPS = 100_000
+
+
+def _deal(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
+    """``part, id, text`` of every document, so that equal rows share a part; NULL becomes the empty text."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int").alias("part"), "id", "text")
+
+
+def _in_order(docs: pa.Table) -> pa.Table:
+    """A part's documents by identifier and text: the place of a document here is its ``row``."""
+    return docs.sort_by([("id", "ascending"), ("text", "ascending")])
 
 
 class Runs:
-    """The runs of ``length`` words in one part, documents in order of identifier."""
+    """The runs of ``length`` words in one part."""
 
     def __init__(self, table: pa.Table, length: int):
-        table = table.sort_by("id")
-        self.ids = table["id"].to_numpy()
-        text = table["text"].combine_chunks()
+        self.docs = _in_order(table)
+        text = self.docs["text"].combine_chunks()
         text = text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks)
         words, starts = [], [np.zeros(1, np.int64)]
         for _, some in hashing.slices(text):
@@ -42,7 +58,7 @@ class Runs:
             starts.append(first[1:] + starts[-1][-1])
         self.words = np.concatenate([*words, np.zeros(0, np.uint64)])
         self.starts = np.concatenate(starts)
-        self.document = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        self.document = np.repeat(np.arange(table.num_rows), np.diff(self.starts))
         self.length = length
         count = max(len(self.words) - length + 1, 0)
         self.inside = self.document[:count] == self.document[length - 1:length - 1 + count]
@@ -110,15 +126,64 @@ def _paths(length: int) -> Callable:
                       & ((found[:-1] & ONE_AFTER) > 0) & ((found[1:] & ONE_BEFORE) > 0))
         first = np.flatnonzero(~joined)
         size = np.diff(np.append(first, len(at)))
-        place = (np.arange(len(at)) - np.repeat(first, size)).astype(np.uint64)
-        read = np.add.reduceat(hashing.mix(edges + place * np.uint64(2) + np.uint64(1)), first) if len(first) else edges
         document = runs.document[at[first]]
-        return pa.table({"path": edges[first].astype(np.int64), "read": read.astype(np.int64),
-                         "n_words": (size + length - 1).astype(np.int64), "id": runs.ids[document],
-                         "first_word": at[first] - runs.starts[document]})
+        return _spans(runs.docs, edges[first].astype(np.int64), document, at[first] - runs.starts[document], size + length - 1)
+    return run
+
+
+def _spans(docs: pa.Table, path: np.ndarray, row: np.ndarray, first_word: np.ndarray, n_words: np.ndarray) -> pa.Table:
+    """Rows of :data:`SPANS` for spans of words, in order of ``row``."""
+    read = pa.array(_digests(docs["text"], row, first_word, n_words), pa.binary())
+    return pa.table({"read": read, "path": path, "part": pa.array(np.full(len(row), part_of(docs), np.int32)),
+                     "row": row.astype(np.int32), "id": docs["id"].take(pa.array(row)),
+                     "first_word": first_word.astype(np.int64), "n_words": n_words.astype(np.int64)})
+
+
+def _digests(texts: pa.ChunkedArray, row: np.ndarray, first_word: np.ndarray, n_words: np.ndarray) -> Iterator[bytes]:
+    current = -1
+    for at, first, count in zip(row.tolist(), first_word.tolist(), n_words.tolist()):
+        if at != current:
+            current, words = at, texts[at].as_py().encode().split()
+            line = b" ".join([*words, b""])
+            starts = np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
+        yield blake2b(line[starts[first]:starts[first + count]], digest_size=16).digest()
+
+
+def _single_runs(length: int) -> Callable:
+    """The runs of ``length`` words in given spans, each as a span of its own."""
+    def run(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        spans = spans.sort_by("row")
+        runs = spans["n_words"].to_numpy() - length + 1
+        place = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        row, first, path = (np.repeat(spans[c].to_numpy(), runs) for c in ("row", "first_word", "path"))
+        return _spans(_in_order(docs), path, row, first + place, np.full(len(row), length))
     return run
 
 
+def _repeats(dealt: DataFrame, length: int, parts: int) -> DataFrame:
+    """Rows of :data:`SPANS` that read like an earlier span."""
+    buckets = max(8, parts // 4)
+    by_part = dealt.groupBy("part")
+    samples = (by_part.applyInArrow(_send_samples(length, buckets), KEYS)
+               .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
+    edges = (by_part.cogroup(samples.groupBy("part")).applyInArrow(_send_edges(length, buckets), KEYS)
+             .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
+    answers = samples.withColumn("edges", F.lit(False)).union(edges.withColumn("edges", F.lit(True)))
+    paths = by_part.cogroup(answers.groupBy("part")).applyInArrow(_paths(length), SPANS).checkpoint()
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "part", "row", "first_word")
+    earliest = lambda spans: spans.groupBy("path", "read").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("size"))
+    groups = earliest(paths).checkpoint()
+    # Paths that start with the same hash read the same, unless different words share a hash.
+    # Those paths may still repeat in part, so their runs are compared one by one.
+    mixed = groups.groupBy("path").count().where("count > 1").select("path").checkpoint()
+    if mixed.head(1):
+        apart = by_part.cogroup(paths.join(mixed, "path", "left_semi").groupBy("part")).applyInArrow(_single_runs(length), SPANS)
+        paths = paths.join(mixed, "path", "left_anti").unionByName(
+            apart.withColumn("path", F.lit(0).cast("long"))).checkpoint()
+        groups = earliest(paths).checkpoint()
+    return join_groups(paths, groups, ["path", "read"], "size", MAX_BROADCAST_GROUPS).where(place != F.col("source"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
                       parts: int | None = None) -> DataFrame:
     """Passages of at least ``length`` words that read like an earlier one.
@@ -127,32 +192,22 @@ def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
     on repeat words that start in a document with a smaller identifier, or earlier in
     the same one.  Passages of one document may overlap.  Words are runs of characters
     other than blanks, tabs and line ends, compared as they are.  NULL and texts of fewer
-    than ``length`` words have none.  Identifiers must be distinct integers.
+    than ``length`` words have none.  Rows that share an identifier are documents of their own, in a
+    fixed order; those without one come last.
     """
     parts = parts or part_count(docs, text_col)
-    buckets = max(8, parts // 4)
-    dealt = deal(docs, id_col, text_col, parts)
-    by_part = dealt.groupBy("part")
-    samples = (by_part.applyInArrow(_send_samples(length, buckets), KEYS)
-               .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
-    edges = (by_part.cogroup(samples.groupBy("part")).applyInArrow(_send_edges(length, buckets), KEYS)
-             .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
-    answers = samples.withColumn("edges", F.lit(False)).union(edges.withColumn("edges", F.lit(True)))
-    paths = by_part.cogroup(answers.groupBy("part")).applyInArrow(
-        _paths(length), "path long, read long, n_words long, id long, first_word long").checkpoint()
-    same = ["path", "read", "n_words"]
-    earliest = paths.groupBy(*same).agg(F.min(F.struct("id", "first_word")).alias("source"))
-    return (paths.join(earliest, same).where(F.struct("id", "first_word") != F.col("source"))
-            .select(F.col("id").alias(id_col), "first_word", "n_words"))
+    return _repeats(_deal(docs, id_col, text_col, parts), length, parts).select(
+        F.col("id").alias(id_col), "first_word", "n_words")
 
 
 def _cut(docs: pa.Table, passages: pa.Table) -> pa.Table:
     """Texts without the words that any passage covers."""
+    docs = _in_order(docs)
     spans: dict[int, list[tuple[int, int]]] = {}
-    for i, first, size in zip(*(passages[c].to_pylist() for c in ("id", "first_word", "n_words"))):
+    for i, first, size in zip(*(passages[c].to_pylist() for c in ("row", "first_word", "n_words"))):
         spans.setdefault(i, []).append((first, first + size))
     texts, counts, removed = [], [], []
-    for i, text in zip(docs["id"].to_pylist(), docs["text"]):
+    for i, text in enumerate(docs["text"]):
         words = text.as_py().encode().split()
         counts.append(len(words))
         if i in spans:
@@ -174,9 +229,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     spaces, and how many there were and went.  NULL becomes the empty text.
     """
     parts = part_count(docs, text_col)
-    passages = repeated_passages(docs, length, id_col, text_col, parts).select(
-        F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias("part"), F.col(id_col).alias("id"),
-        "first_word", "n_words")
-    return (deal(docs, id_col, text_col, parts).groupBy("part").cogroup(passages.groupBy("part"))
+    dealt = _deal(docs, id_col, text_col, parts)
+    passages = _repeats(dealt, length, parts).select("part", "row", "first_word", "n_words")
+    return (dealt.groupBy("part").cogroup(passages.groupBy("part"))
             .applyInArrow(_cut, "id long, text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col).withColumnRenamed("text", text_col))

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kestrel.llm import (exact_copies, graph, mixing, near_duplicates, piece_lattice, quality, queries,
+from kestrel.llm import (exact_copies, graph, hashing, mixing, near_duplicates, piece_lattice, quality, queries,
                          repeated_passages, sharding, token_counts, top_k_search, warc)
 
 DOCS = "doc_id long, text string, source string, id string, group string, token string, size string"
@@ -152,6 +152,27 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(make_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_different_words_with_equal_hashes_stay(spark):
+    """Two long words whose polynomial hashes collide, as the Thue-Morse sequence and its inverse do."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[bit ^ turn] for bit in bits) for turn in (0, 1))
+    hashes = hashing.word_hashes(*hashing.text_bytes(pa.array([one, other])))[0]
+    assert hashes[0] == hashes[1] and one != other
+    shared, tail = [f"s{i}" for i in range(9)], [f"t{i}" for i in range(6)]
+    docs = make_docs(spark, [" ".join([*shared, one, *tail]), " ".join([*shared, other, *tail])])
+    got = {r.doc_id: r.text.split() for r in repeated_passages.remove_repeated_passages(docs, length=5).collect()}
+    assert got == {1: [*shared, one, *tail], 2: [other]}
+
+
+def test_repeated_passages_of_rows_without_own_identifier(spark):
+    """Rows that share an identifier count as different documents, and those without one come last."""
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(8))
+    rows = [(None, text("a")), (None, text("b")), (2**60 + 1, text("a")), (3, text("c")), (3, text("d")), (3, text("d")), (3, None)]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length=5).collect()
+    assert collections.Counter((r.doc_id, r.text) for r in got) == collections.Counter([
+        (None, ""), (None, text("b")), (2**60 + 1, text("a")), (3, text("c")), (3, text("d")), (3, ""), (3, "")])
+
+
 # --- top-k search -----------------------------------------------------------------------------
 
 def test_top_k_search(spark, monkeypatch):
