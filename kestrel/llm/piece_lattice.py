@@ -58,6 +58,7 @@ class PieceModel:
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
                 if SPACE not in piece.lstrip(SPACE):
                     self.pieces[piece] = i, source.get_score(i)
+        self.spelled = pa.array(self.bytes_of, pa.binary())
         self.longest = max(map(len, self.pieces))
         # A character without a piece is spelled in bytes, at a cost beyond any piece's.
         self.byte_cost = min(s for _, s in self.pieces.values() if s > -1e8) - 10
@@ -261,6 +262,12 @@ class PieceModel:
         text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:]
 
+    def restores(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+        """For each segmentation, whether it decodes to its text."""
+        decoded = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values)), b"")
+        spaced = pc.binary_join_element_wise(" ", texts, "").cast(pa.binary())
+        return pc.or_(pc.equal(decoded, spaced), pc.and_(pc.equal(texts, ""), pc.equal(decoded, b"")))
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has.
@@ -296,9 +303,10 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 2, id_col: str = "doc_id
            text_col: str = "text") -> DataFrame:
     """Piece ids and scores of the ``n_best`` segmentations of every text.
 
-    Returns ``id_col, piece_ids, n_pieces, scores, other_ids``: ids and length
-    of the best segmentation, the scores of all (best first), and the ids of the
-    others.  ``model`` is the content of a model file that keeps texts as they
+    Returns ``id_col, piece_ids, n_pieces, scores, other_ids, restored``: ids and length
+    of the best segmentation, the scores of all (best first), the ids of the
+    others, and whether the best one decodes to the text (not if the text itself holds the
+    character that stands for spaces).  ``model`` is the content of a model file that keeps texts as they
     are.  Characters without a piece are spelled in UTF-8 bytes.  NULL counts as
     the empty text: no pieces, one score of 0.  Texts with fewer
     segmentations return them all.  Segmentations with equal scores come in a
@@ -309,21 +317,24 @@ def encode(docs: DataFrame, model: bytes, n_best: int = 2, id_col: str = "doc_id
         try:
             for batch in batches:
                 for row, texts in slices(batch.column(1), TEXT_BYTES):
-                    found = pieces.encode(texts.cast(pa.string()))
+                    texts = texts.cast(pa.string())
+                    found = pieces.encode(texts)
                     best = _id_lists([f[0][1] for f in found])
                     others = np.cumsum([0] + [len(f) - 1 for f in found])
                     yield pa.RecordBatch.from_pydict({
                         "id": batch.column(0).slice(row, len(texts)), "piece_ids": best,
-                        "n_pieces": pc.list_value_length(best), "scores": pa.array([[score for score, _ in f] for f in found]),
+                        "n_pieces": pc.list_value_length(best), "scores": pa.array(
+                            [[score for score, _ in f] for f in found], pa.list_(pa.float64())),
                         "other_ids": pa.ListArray.from_arrays(
-                            pa.array(others, pa.int32()), _id_lists([ids for f in found for _, ids in f[1:]]))})
+                            pa.array(others, pa.int32()), _id_lists([ids for f in found for _, ids in f[1:]])),
+                        "restored": pieces.restores(best, texts)})
         finally:
             pieces.forget()  # the worker process goes on to serve other jobs
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        run, f"id {kind}, piece_ids array<int>, n_pieces int, scores array<double>, other_ids array<array<int>>"
+        run, f"id {kind}, piece_ids array<int>, n_pieces int, scores array<double>, other_ids array<array<int>>, restored boolean"
     ).withColumnRenamed("id", id_col)
 
 

@@ -46,21 +46,22 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the two best segmentations into vocabulary pieces."""
+    """Per document, the two best segmentations into vocabulary pieces, and whether decoding gives the text back."""
     return piece_lattice.encode(read_table(spark, data_dir, "documents"), tokenizer_file(), n_best=2)
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents dealt into 24 shards along a curve over source, language and size."""
+    """Write the documents in 24 shards along a curve over source, language and size, and list what each holds."""
+    docs = read_table(spark, data_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
-    placed = sharding.hilbert_shards(docs, "doc_id", {
-        "source": sharding.text_rank(F.col("source")), "lang": sharding.text_rank(F.col("lang")),
-        "size": F.col("size")}, SHARDS, keep=["size", "text_crc32"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.octet_length(text) + 8).cast("long")
+    folder = new_work_path(spark, "shards")
+    sharding.write_shards(sharding.hilbert_shards(
+        docs, "doc_id", {"source": F.col("source"), "lang": F.col("lang"), "size": size}, SHARDS,
+        copies_by=F.unhex(F.sha2(text, 256))), folder)
+    return spark.read.schema(docs.schema.add("slot", "long").add("shard", "int")).parquet(folder).select(
+        "doc_id", size.alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

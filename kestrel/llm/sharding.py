@@ -4,7 +4,8 @@ skip most files.
 Each chosen column is cut into cells holding about equally many rows.  A row's
 cells are a point in a grid, the points are ordered along a Hilbert curve, and
 the order is cut into runs of equal length.  Neighbours on the curve are
-neighbours in every column, so each run covers a narrow range of each.
+neighbours in every column, so each run covers a narrow range of each.  Copies
+follow one another even if they differ in those columns.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_global_position
+from kestrel.operators.relational import join_groups
 
 BITS = 5  # 32 cells per column
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -50,30 +53,37 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders texts by their first six bytes."""
-    six = F.rpad(F.substring(F.encode(column, "UTF-8"), 1, 6), 6, F.lit(b"\0"))
-    return F.conv(F.hex(six), 16, 10).cast("double")
+def _with_ranks(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the texts in column ``name`` by numbers in the same order."""
+    sizes = rows.groupBy(name).agg(F.count(F.lit(1)).alias("_size"))
+    ranks = with_global_position(sizes, [F.col(name)], "_rank", weight=F.col("_size"))
+    return join_groups(rows, ranks, [name], "_size", MAX_BROADCAST_GROUPS).drop(name, "_size").withColumnRenamed("_rank", name)
 
 
-def hilbert_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column],
-                   shards: int, keep: list[str] | None = None) -> DataFrame:
-    """Place every row: ``id_col``, the ``keep`` columns, ``shard`` and ``slot``.
+def hilbert_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column], shards: int,
+                   copies_by: Column | None = None) -> DataFrame:
+    """Every row with the ``shard`` that it belongs to and its ``slot`` there, which replace columns of these names.
 
-    ``dimensions`` are numeric expressions over ``rows``; NULL and NaN lie in
+    ``dimensions`` are numeric or text expressions over ``rows``; NULL and NaN lie in
     the lowest cell.  Shards hold equally many rows, give or take one, and
-    ``slot`` counts from 0 within each.  Rows with equal cells are ordered by
-    identifier, so rows repeated in full sit side by side.  An empty table
+    ``slot`` counts from 0 within each.  Rows with equal ``copies_by`` (not NULL; default: the
+    identifier as text) follow one another, by identifier, where the first of them lies on the curve; a
+    large group may go on in the next shard.  An empty table
     gives an empty result, and with fewer rows than shards some shards stay empty.
     """
-    names = list(dimensions)
-    keep = keep or []
-    valued = rows.select(F.col(id_col).alias("_id"), *keep, *[
-        F.nanvl(F.coalesce(c.cast("double"), F.lit(float("-inf"))), F.lit(float("-inf"))).alias(f"_{n}")
-        for n, c in dimensions.items()])
+    rows = rows.drop("shard", "slot")
+    lowest = F.lit(float("-inf"))
+    names = [f"_{i}" for i in range(len(dimensions))]
+    group = F.coalesce(F.col(id_col).cast("string"), F.lit("")) if copies_by is None else copies_by
+    valued = rows.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), group.alias("_group"),
+                         *[c.alias(n) for n, c in zip(names, dimensions.values())])
+    for name in names:
+        if valued.schema[name].dataType.typeName() == "string":
+            valued = _with_ranks(valued.fillna("", [name]), name)
+        valued = valued.withColumn(name, F.nanvl(F.coalesce(F.col(name).cast("double"), lowest), lowest))
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    found = valued.agg(F.count(F.lit(1)), *[F.percentile_approx(f"_{n}", cuts, 10_000) for n in names]).first()
-    total, bounds = found[0], [np.array(sorted(set(b or []))) for b in found[1:]]
+    found = valued.agg(F.count(F.lit(1)), *[F.percentile_approx(n, cuts, 10_000) for n in names]).first()
+    total, bounds = max(found[0], 1), [np.array(sorted(set(b or []))) for b in found[1:]]
 
     @F.pandas_udf("long")
     def place(values: pd.DataFrame) -> pd.Series:
@@ -81,17 +91,15 @@ def hilbert_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column],
                           for d, b in enumerate(bounds)], axis=1)
         return pd.Series(curve_index(cells, BITS))
 
-    curved = valued.select("_id", *keep, place(F.struct(*[f"_{n}" for n in names])).alias("_curve"))
-    order = with_global_position(curved, [F.col("_curve"), F.col("_id")], "_place")
-    at, total = F.col("_place") - 1, F.lit(max(total, 1))
-    shard = F.expr(f"int((_place - 1) * {shards} div {max(found[0], 1)})")
-    return order.withColumn("shard", shard).select(
-        F.col("_id").alias(id_col), *keep, "shard",
-        (at - F.ceil(F.col("shard") * total / F.lit(shards))).cast("long").alias("slot"))
+    curved = valued.select("_row", "_id", "_group", place(F.struct(*names)).alias("_curve"))
+    groups = curved.groupBy("_group").agg(F.min("_curve").alias("_first"), F.count(F.lit(1)).alias("_size")).checkpoint()
+    together = join_groups(curved.drop("_curve"), groups, ["_group"], "_size", MAX_BROADCAST_GROUPS)
+    order = with_global_position(together, [F.col("_first"), F.col("_group"), F.col("_id")], "_place")
+    shard = F.expr(f"int((_place - 1) * {shards} div {total})")
+    start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    return order.withColumn("shard", shard).select("_row.*", "shard", (F.col("_place") - 1 - start).alias("slot"))
 
 
-def write_shards(rows: DataFrame, placed: DataFrame, id_col: str, shards: int, path: str) -> None:
-    """Write ``rows`` as one folder of Parquet files per shard, in curve order."""
-    (rows.join(placed.select(id_col, "shard", "slot"), id_col)
-     .repartition(shards, "shard").sortWithinPartitions("shard", "slot").drop("slot")
-     .write.partitionBy("shard").parquet(path))
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of :func:`hilbert_shards` as one folder of Parquet files per shard, in curve order."""
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import io
+import itertools
 import math
 import os
 import random
@@ -210,19 +211,35 @@ def test_curve_visits_neighbouring_cells():
 
 
 def test_shards(spark, texts, tmp_path):
-    docs = make_docs(spark, texts, ["web", "book", None])
-    placed = sharding.hilbert_shards(docs, "doc_id", {
-        "source": sharding.text_rank(F.col("source")), "size": F.length("text")}, 7)
-    rows = placed.collect()
+    """Also with columns named like the result's, names that differ late, and copies in several sources."""
+    docs = make_docs(spark, texts, ["common_news", "common_books", None]).withColumns({
+        "shard": F.lit("mine"), "slot": F.lit(1.5)})
+    dimensions = {"source": F.col("source"), "size": F.length("text")}
+    placed = sharding.hilbert_shards(docs, "doc_id", dimensions, 7, copies_by=F.sha2(F.coalesce("text", F.lit("")), 256))
+    folder = str(tmp_path / "shards")
+    sharding.write_shards(placed, folder)
+    rows = sorted(spark.read.parquet(folder).collect(), key=lambda r: (r.shard, r.slot))
     assert sorted(r.doc_id for r in rows) == list(range(1, len(texts) + 1))
-    slots = collections.defaultdict(list)
-    for r in rows:
-        slots[r.shard].append(r.slot)
-    assert set(slots) == set(range(7)) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
-    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    sharding.write_shards(docs, placed, "doc_id", 7, str(tmp_path / "shards"))
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(texts)
-    assert sharding.hilbert_shards(docs.limit(0), "doc_id", {"size": F.length("text")}, 7).count() == 0
+    assert all(r.text == texts[r.doc_id - 1] for r in rows)
+    sizes = collections.Counter(r.shard for r in rows)
+    assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert [(r.shard, r.slot) for r in rows] == [(s, i) for s in range(7) for i in range(sizes[s])]
+    runs = [text for text, _ in itertools.groupby(r.text or "" for r in rows)]
+    assert len(runs) == len(set(runs)) < len(texts)
+    assert sharding.hilbert_shards(docs.limit(0), "doc_id", dimensions, 7).count() == 0
+
+
+def test_shards_cover_narrow_ranges_of_texts(spark):
+    """Names with a long common start are still told apart."""
+    docs = make_docs(spark, ["x"] * 640, [f"common_start_{i:02}" for i in range(64)])
+    placed = sharding.hilbert_shards(docs, "doc_id", {"source": F.col("source")}, 8)
+    assert placed.groupBy("shard").agg(F.countDistinct("source").alias("n")).agg(F.max("n")).first()[0] <= 10
+
+
+def test_shards_of_rows_without_identifier(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "a"), (5, None), (5, "b")], "doc_id long, text string")
+    placed = sharding.hilbert_shards(docs, "doc_id", {"size": F.length("text")}, 3).collect()
+    assert collections.Counter((r.doc_id, r.text) for r in placed) == {(None, "a"): 2, (5, None): 1, (5, "b"): 1}
 
 
 # --- mixing -----------------------------------------------------------------------------------
@@ -384,7 +401,9 @@ def test_encode_and_decode(spark, texts, model):
     encoded = piece_lattice.encode(docs, model, n_best=3).cache()
     assert {r.doc_id: r.text for r in piece_lattice.decode(encoded, model).collect()} == {
         i + 1: t or "" for i, t in enumerate(texts)}
-    assert all(list(r.scores) == sorted(r.scores, reverse=True) for r in encoded.collect())
+    assert all(list(r.scores) == sorted(r.scores, reverse=True) and r.restored for r in encoded.collect())
+    odd = piece_lattice.encode(make_docs(spark, ["a\u2581b", "a b", " ", None]), model).collect()
+    assert [r.restored for r in sorted(odd, key=lambda r: r.doc_id)] == [False, True, True, True]
     assert piece_lattice.encode(docs.limit(0), model).count() == 0
 
 
