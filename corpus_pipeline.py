@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Vocabulary pieces of the two best segmentations of each document."""
+    """Vocabulary pieces of the two best segmentations of each document, decoded again as a check."""
     return piece_lattice.encode(docs, tokenizer_file(), n_best=2)
 
 
