@@ -27,10 +27,8 @@ from pyspark.sql import functions as F
 from kestrel.llm import hashing
 from kestrel.llm.exchange import (ANSWERS, KEYS, ONE_AFTER, ONE_BEFORE, SHARED, alike, answer_keys, distinct, look_up,
                                   pack_keys, part_count, part_of, read_answers)
-from kestrel.operators.relational import join_groups
 
 SPANS = "read binary, path long, part int, row int, id long, first_word long, n_words long"
-MAX_BROADCAST_GROUPS = 100_000
 
 
 def _deal(docs: DataFrame, id_col: str, text_col: str, parts: int) -> DataFrame:
@@ -161,7 +159,7 @@ def _single_runs(length: int) -> Callable:
 
 
 def _repeats(dealt: DataFrame, length: int, parts: int) -> DataFrame:
-    """Rows of :data:`SPANS` that read like an earlier span."""
+    """``part, row, first_word, id, n_words`` of spans that read like an earlier one."""
     buckets = max(8, parts // 4)
     by_part = dealt.groupBy("part")
     samples = (by_part.applyInArrow(_send_samples(length, buckets), KEYS)
@@ -170,18 +168,22 @@ def _repeats(dealt: DataFrame, length: int, parts: int) -> DataFrame:
              .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
     answers = samples.withColumn("edges", F.lit(False)).union(edges.withColumn("edges", F.lit(True)))
     paths = by_part.cogroup(answers.groupBy("part")).applyInArrow(_paths(length), SPANS).checkpoint()
+    # Rows of a group meet only as partial minimums, so its size does not matter.
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "part", "row", "first_word")
-    earliest = lambda spans: spans.groupBy("path", "read").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("size"))
-    groups = earliest(paths).checkpoint()
+    groups = paths.groupBy("path", "read").agg(F.min(place).alias("source")).checkpoint()
     # Paths that start with the same hash read the same, unless different words share a hash.
     # Those paths may still repeat in part, so their runs are compared one by one.
     mixed = groups.groupBy("path").count().where("count > 1").select("path").checkpoint()
     if mixed.head(1):
         apart = by_part.cogroup(paths.join(mixed, "path", "left_semi").groupBy("part")).applyInArrow(_single_runs(length), SPANS)
-        paths = paths.join(mixed, "path", "left_anti").unionByName(
-            apart.withColumn("path", F.lit(0).cast("long"))).checkpoint()
-        groups = earliest(paths).checkpoint()
-    return join_groups(paths, groups, ["path", "read"], "size", MAX_BROADCAST_GROUPS).where(place != F.col("source"))
+        paths = paths.join(mixed, "path", "left_anti").unionByName(apart.withColumn("path", F.lit(0).cast("long"))).checkpoint()
+        groups = paths.groupBy("path", "read").agg(F.min(place).alias("source")).checkpoint()
+    columns = ["part", "row", "first_word"]
+    sources = groups.select(*[f"source.{c}" for c in columns], F.lit(None).cast("long").alias("id"), F.lit(0).alias("n_words"))
+    # A span that is a source appears twice here.
+    return (paths.select(*columns, "id", "n_words").union(sources).repartition("part").groupBy(*columns)
+            .agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"), F.min("n_words").alias("least"))
+            .where("least > 0").drop("least"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
