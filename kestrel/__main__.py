@@ -19,7 +19,7 @@ import sys
 from typing import Callable
 
 JOB_MODULES = ["plans.fleet", "plans.fleet_loads", "plans.movement", "plans.posts", "plans.trips", "plans.api_ingest",
-               "plans.devices", "streaming.sentiment", "streaming.telemetry"]
+               "plans.devices", "plans.utilisation", "streaming.sentiment", "streaming.telemetry"]
 
 
 def jobs() -> dict[str, Callable]:
