@@ -59,7 +59,7 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharding.write_shards(sharding.hilbert_shards(
         docs, "doc_id", {"source": F.col("source"), "lang": F.col("lang"), "size": size}, SHARDS,
         copies_by=F.unhex(F.sha2(text, 256))), folder)
-    return spark.read.schema(docs.schema.add("slot", "long").add("shard", "int")).parquet(folder).select(
+    return spark.read.schema(docs.schema.add("slot", "long").add("shard", "integer")).parquet(folder).select(
         "doc_id", size.alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -229,6 +230,16 @@ def test_shards(spark, texts, tmp_path):
     assert sharding.hilbert_shards(docs.limit(0), "doc_id", dimensions, 7).count() == 0
 
 
+def test_document_shards(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = queries.curve_shards(spark, folder).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in rows} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in documents.items()}
+    sizes = collections.Counter(r.shard for r in rows)
+    assert len(rows) == len(documents) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {(r.shard, r.slot) for r in rows} == {(s, i) for s in range(24) for i in range(sizes[s])}
+
+
 def test_shards_cover_narrow_ranges_of_texts(spark):
     """Names with a long common start are still told apart."""
     docs = make_docs(spark, ["x"] * 640, [f"common_start_{i:02}" for i in range(64)])
