@@ -4,21 +4,23 @@ Two texts link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  Their overlaps are a sparse matrix product, documents by n-grams times
 its transpose, of which only blocks that can hold a link are computed:
 
-1. A text that links with another shares one of its rarest n-grams; how many of
-   them matter follows from its size and the threshold.  Texts that are connected
-   through such n-grams form a cluster, and no link leaves a cluster.
+1. The n-grams are cut by hash value into more ranges than two linked sets can have
+   differences, so linked sets agree on all n-grams of some ranges.  Texts that are connected
+   through such equal ranges form a cluster, and no link leaves a cluster.  Unrelated texts have single
+   n-grams in common, ever more of them as a corpus grows, but hardly ever a whole range.
 2. Clusters are cut into tiles by size class, as sets of too different sizes
    cannot link.  In a tile, overlaps are added up over blocks of n-grams, and pairs
    below the bound that follows from their sizes are discarded.
 3. A tile returns who belongs together, not all pairs.  The components of these
    links are the groups of near duplicates.
 
-An n-gram is rare when no other text has it.  That is looked up for half of all n-grams,
-which is enough for most texts to turn out to have no partner at all.
+Which ranges other texts hold too is looked up first, so most texts turn out to have no
+partner at all and are not compared.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -57,9 +59,49 @@ def _node(grams: np.ndarray) -> int:
     return int(hashing.mix(grams ^ np.uint64(len(grams))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _sampled(grams: np.ndarray) -> np.ndarray:
-    """Half of all n-grams: those whose frequency is looked up."""
-    return (grams & np.uint64(2)) == 0
+def _class_width(percent: int) -> float:
+    """Logarithm of the ratio of sizes in a class: sets that can link are in the same class or in neighbouring ones."""
+    return -math.log(percent / 100) * 1.000001
+
+
+@functools.lru_cache(maxsize=None)
+def _ranges(size_class: int, percent: int) -> tuple[int, np.ndarray]:
+    """The most differences of linked sets whose smaller one is in the class, and the ranges' lower ends."""
+    largest = math.exp((size_class + 1) * _class_width(percent)) + 1e-6
+    differences = int(largest * (100 - percent) / percent)
+    count = (differences + 1) * 3 // 2
+    return differences, np.array([(i << 64) // count for i in range(count)], np.uint64)
+
+
+def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Even keys for a sorted set, of which any two linked sets that differ have one in common.
+
+    Each difference changes one range.  So if both sets list their ranges in the same order, fullest first,
+    one of the first ``differences + 1`` is the same in both lists.
+    """
+    keys = [np.zeros(0, np.uint64)]
+    if percent == 100 or not len(grams):
+        return keys[0]
+    own = int(math.log(len(grams)) / _class_width(percent))
+    sums = np.concatenate((keys[0], np.zeros(1, np.uint64), np.cumsum(hashing.mix(grams), dtype=np.uint64)))
+    for size_class in range(max(own - 1, 0), own + 1):
+        differences, lower = _ranges(size_class, percent)
+        if not differences:
+            continue
+        cuts = np.append(np.searchsorted(grams, lower), len(grams))
+        sizes = np.diff(cuts)
+        held = np.flatnonzero(sizes)
+        salt = np.uint64(2 * size_class + 1) << np.uint64(32)
+        found = hashing.mix(sums[cuts[held + 1]] - sums[cuts[held]] ^ (held.astype(np.uint64) + salt))
+        if len(held) > differences:
+            order = (63 - np.minimum(sizes[held], 63)).astype(np.uint64) << np.uint64(58) | found >> np.uint64(6)
+            found = found[np.argpartition(order, differences)[:differences + 1]]
+        else:
+            # The ranges on which two such sets agree may all be empty, but then they share one of their first n-grams.
+            first = grams[:len(grams) - -(-percent * len(grams) // 100) + 1]
+            keys.append(hashing.mix(first ^ (salt << np.uint64(1))))
+        keys.append(found)
+    return np.concatenate(keys) & ~np.uint64(1)
 
 
 def _distinct_sets(docs: pa.Table, n: int, fold_case: bool) -> Iterator[tuple[int, int, np.ndarray, bool]]:
@@ -74,40 +116,32 @@ def _distinct_sets(docs: pa.Table, n: int, fold_case: bool) -> Iterator[tuple[in
             row += 1
 
 
-def _send(n: int, fold_case: bool, buckets: int):
-    """The sampled n-grams of a part."""
+def _send(n: int, fold_case: bool, percent: int, buckets: int):
+    """The meeting keys of a part."""
     def run(docs: pa.Table) -> pa.Table:
-        sets = [g[_sampled(g)] for _, _, g, new in _distinct_sets(docs, n, fold_case) if new]
-        keys, order, first = distinct(np.concatenate(sets) & ~np.uint64(1))
+        sets = [meeting_keys(g, percent) for _, _, g, new in _distinct_sets(docs, n, fold_case) if new]
+        keys, order, first = distinct(np.concatenate(sets))
         often = np.diff(np.append(first, len(order))) > 1
         return pack_keys(buckets, part_of(docs), keys | often.astype(np.uint64))
     return run
 
 
 def _meet(n: int, fold_case: bool, percent: int):
-    """Size and node of every text, and the n-grams by which it can meet a similar one.
+    """Size and node of every text, and the keys by which it can meet a similar one.
 
-    Within a part, texts that share such an n-gram are joined to the first of them,
-    and only that one is reported for the n-gram.  So an n-gram comes at most once per
+    Within a part, texts that share such a key are joined to the first of them,
+    and only that one is reported for the key.  So a key comes at most once per
     part, however many texts hold it.  Texts that can meet none are returned without text.
     """
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         found = list(_distinct_sets(docs, n, fold_case))
-        sampled = np.concatenate([g[_sampled(g)] for _, _, g, new in found if new] or [np.zeros(0, np.uint64)])
-        keys, shared = np.unique(sampled & ~np.uint64(1)), read_answers(answers)
+        held = [meeting_keys(g, percent) if new else g[:0] for _, _, g, new in found]
+        keys, shared = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)])), read_answers(answers)
         tokens, nodes, alone = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.ones(len(found), bool)
-        for row, node, grams, new in found:
-            if len(grams) and new:
-                needed = -(-percent * len(grams) // 100)  # overlap with any linked set
-                size = len(grams) - needed + 1
-                # First come n-grams that no other text has, then shared ones, then those not sampled.
-                order = np.where(_sampled(grams), look_up(grams & ~np.uint64(1), keys, shared) & SHARED, 2)
-                rank = order.astype(np.uint64) << np.uint64(62) | grams >> np.uint64(2)
-                rarest = np.argpartition(rank, size - 1)[:size]
-                rarest = rarest[order[rarest] > 0]
-                tokens.append(grams[rarest])
-                nodes.append(np.full(len(rarest), node, np.int64))
-                alone[row] = not len(rarest)
+        for (row, node, _, _), own in zip(found, held):
+            tokens.append(own[look_up(own, keys, shared) & SHARED > 0])
+            nodes.append(np.full(len(tokens[-1]), node, np.int64))
+            alone[row] = not len(tokens[-1])
         tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
         order = np.argsort(tokens, kind="stable")
         tokens, nodes = tokens[order], nodes[order]
@@ -184,7 +218,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     are in the same class or in neighbouring ones) and then into blocks, and each
     pair of blocks that can hold links is a tile.
     """
-    size_class = F.floor(F.log(F.col("size").cast("double")) / F.lit(-math.log(percent / 100) * 1.000001)).cast("int")
+    size_class = F.floor(F.log(F.col("size").cast("double")) / F.lit(_class_width(percent))).cast("int")
     classed = members.withColumn("class", size_class if percent < 100 else F.col("size").cast("int"))
     counts = classed.groupBy("cluster", "class").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     large = counts.groupBy("cluster").agg(F.sum("n").alias("all")).where(F.col("all") > TILE).select("cluster")
@@ -221,7 +255,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int,
     by_part = (deal(docs, id_col, text_col, parts).withColumn("digest", _digest(F.col("text")))
                .withColumn("part", F.when(F.col("id").isNull(), F.pmod("digest", F.lit(parts)).cast("int"))
                            .otherwise(F.col("part"))).groupBy("part"))
-    shared = (by_part.applyInArrow(_send(n, fold_case, buckets), KEYS)
+    shared = (by_part.applyInArrow(_send(n, fold_case, percent, buckets), KEYS)
               .groupBy("bucket").applyInArrow(answer_keys, ANSWERS))
     # A table rather than a checkpoint, because Parquet packs texts and hashes.
     path = new_work_path(spark, "near-duplicates")

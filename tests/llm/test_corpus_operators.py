@@ -104,6 +104,36 @@ def test_near_duplicates(spark, texts, monkeypatch, n, percent, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(texts, n, percent)
 
 
+def random_sets(rng, size, removed, added):
+    """A sorted set of hashes, and the same with some replaced."""
+    a = np.unique(rng.integers(0, 2**64 - 1, size, dtype=np.uint64))
+    b = np.concatenate([rng.permutation(a)[removed:], rng.integers(0, 2**64 - 1, added, dtype=np.uint64)])
+    return a, np.unique(b)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_meet(percent):
+    rng, linked = np.random.default_rng(percent), 0
+    for _ in range(1500):
+        size = int(np.exp(rng.uniform(0.7, 6.5)))
+        removed, added = rng.integers(0, size * (100 - percent) // percent + 2, 2)
+        a, b = random_sets(rng, size, min(removed, size - 1), added)
+        overlap = len(np.intersect1d(a, b))
+        if 100 * overlap >= percent * (len(a) + len(b) - overlap) and not np.array_equal(a, b):
+            linked += 1
+            assert set(near_duplicates.meeting_keys(a, percent)) & set(near_duplicates.meeting_keys(b, percent))
+    assert linked > 200
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_with_few_common_ngrams_do_not_meet(percent):
+    rng, met = np.random.default_rng(percent), 0
+    for _ in range(200):
+        a, b = random_sets(rng, 400, 350, 350)
+        met += bool(set(near_duplicates.meeting_keys(a, percent)) & set(near_duplicates.meeting_keys(b, percent)))
+    assert met < 20
+
+
 def test_near_duplicates_of_repeated_rows(spark):
     rows = []
     for i in range(0, 400, 2):
