@@ -37,10 +37,15 @@ def load_day(spark: SparkSession, messages: DataFrame, day: dt.date, tables: str
     of_day = messages.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + ONE_DAY)))
     decoded = decode_messages(of_day).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(raw_records(decoded), f"{tables}/raw/{DAY}={day}")
-        write_table(quarantine_rows(decoded), f"{tables}/quarantine/{DAY}={day}")
+        load_decoded(spark, decoded, day, tables)
     finally:
         decoded.unpersist()
+
+
+def load_decoded(spark: SparkSession, decoded: DataFrame, day: dt.date, tables: str) -> None:
+    """:func:`load_day` for the stored result of ``decode_messages`` on the messages of ``day``."""
+    write_table(raw_records(decoded), f"{tables}/raw/{DAY}={day}")
+    write_table(quarantine_rows(decoded), f"{tables}/quarantine/{DAY}={day}")
     raw = spark.read.parquet(f"{tables}/raw")
     write_table(clean_pings(typed_view(raw)), f"{tables}/clean")
     # Row counts come from the files' footers.
@@ -59,10 +64,17 @@ def load_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fleet_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ping topic day by day, oldest first, and report every load."""
-    messages = read_table(spark, data_dir, GPS_TOPIC)
+    """Load the ping topic day by day, oldest first, and report every load.
+
+    The backlog is decoded in one pass into a table with a partition for each day, as planning the
+    decode takes longer than loading a day.
+    """
+    decoded = decode_messages(read_table(spark, data_dir, GPS_TOPIC))
+    backlog = new_work_path(spark, "decoded_pings")
+    write_table(decoded.withColumn(DAY, utc_day("kafka_timestamp")), backlog, partition_by=[DAY])
     tables = new_work_path(spark, "fleet_tables")
     # One row for each day that the topic spans.
-    for (day,) in messages.select(utc_day("timestamp").alias(DAY)).distinct().sort(DAY).collect():
-        load_day(spark, messages, day, tables)
+    days = spark.read.schema(f"{DAY} date").parquet(backlog).distinct().sort(DAY).collect()
+    for (day,) in days:
+        load_decoded(spark, spark.read.schema(decoded.schema).parquet(f"{backlog}/{DAY}={day}"), day, tables)
     return load_report(spark, tables)

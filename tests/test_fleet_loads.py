@@ -39,3 +39,12 @@ def test_loading_a_day_again_changes_nothing(spark):
         assert before in (None, now)
         before = now
     assert before[0] and fleet_loads.load_report(spark, tables).count() == 2
+
+
+def test_backlog_is_decoded_once(spark, tmp_path, monkeypatch):
+    (spark.read.parquet(f"{data_dir('sf0.001')}/gps_messages.parquet").where("timestamp < '2024-03-03'")
+     .write.parquet(f"{tmp_path}/gps_messages.parquet"))
+    calls = []
+    monkeypatch.setattr(fleet_loads, "decode_messages", lambda m: calls.append(m) or fleet.decode_messages(m))
+    assert fleet_loads.fleet_daily_loads(spark, str(tmp_path)).count() == 2
+    assert len(calls) == 1
