@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_global_position
@@ -75,8 +75,9 @@ def hilbert_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column],
     lowest = F.lit(float("-inf"))
     names = [f"_{i}" for i in range(len(dimensions))]
     group = F.coalesce(F.col(id_col).cast("string"), F.lit("")) if copies_by is None else copies_by
-    valued = rows.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), group.alias("_group"),
-                         *[c.alias(n) for n, c in zip(names, dimensions.values())])
+    # Places are found without the rows' other columns, which may be long.
+    valued = rows.select(F.col(id_col).alias("_id"), group.alias("_group"),
+                         *[c.alias(n) for n, c in zip(names, dimensions.values())]).checkpoint()
     for name in names:
         if valued.schema[name].dataType.typeName() == "string":
             valued = _with_ranks(valued.fillna("", [name]), name)
@@ -91,15 +92,21 @@ def hilbert_shards(rows: DataFrame, id_col: str, dimensions: dict[str, Column],
                           for d, b in enumerate(bounds)], axis=1)
         return pd.Series(curve_index(cells, BITS))
 
-    curved = valued.select("_row", "_id", "_group", place(F.struct(*names)).alias("_curve"))
+    curved = valued.select("_id", "_group", place(F.struct(*names)).alias("_curve"))
     groups = curved.groupBy("_group").agg(F.min("_curve").alias("_first"), F.count(F.lit(1)).alias("_size")).checkpoint()
     together = join_groups(curved.drop("_curve"), groups, ["_group"], "_size", MAX_BROADCAST_GROUPS)
     order = with_global_position(together, [F.col("_first"), F.col("_group"), F.col("_id")], "_place")
+    # Rows that repeat an identifier and a group share one list of places and take one each.
+    key = F.struct(F.col("_id"), F.col("_group")).alias("_key")
+    places = order.select(key, "_place").groupBy("_key").agg(F.collect_list("_place").alias("_places"))
+    keyed = rows.select(F.struct("*").alias("_row"), F.struct(F.col(id_col).alias("_id"), group.alias("_group")).alias("_key"))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    placed = keyed.join(places, "_key").withColumn("_place", F.element_at("_places", nth))
     shard = F.expr(f"int((_place - 1) * {shards} div {total})")
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return order.withColumn("shard", shard).select("_row.*", "shard", (F.col("_place") - 1 - start).alias("slot"))
+    return placed.withColumn("shard", shard).select("_row.*", "shard", (F.col("_place") - 1 - start).alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write the result of :func:`hilbert_shards` as one folder of Parquet files per shard, in curve order."""
+    """Write the result of :func:`hilbert_shards` as one folder of Parquet files per shard, each file in curve order."""
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

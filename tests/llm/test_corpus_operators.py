@@ -466,3 +466,17 @@ def test_quality_of_odd_tables(spark, texts):
     assert len(got) == len(texts) and not got[1].accepted and not got[2].accepted
     assert quality.classify(docs.limit(0)).count() == 0
     assert quality.classify(docs.where("text is null")).count() == 1
+
+
+def test_shards_are_placed_without_the_texts(spark, monkeypatch):
+    ordered = []
+    place = sharding.with_global_position
+    monkeypatch.setattr(sharding, "with_global_position",
+                        lambda df, *args, **more: ordered.append(df.columns) or place(df, *args, **more))
+    docs = spark.createDataFrame([(i // 2, f"text {i // 4}", i) for i in range(40)], "doc_id long, text string, n int")
+    rows = sharding.hilbert_shards(docs, "doc_id", {"n": F.col("n")}, 3, copies_by=F.col("text")).collect()
+    assert sorted(r.n for r in rows) == list(range(40))
+    for shard in range(3):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots))) and len(slots) in (13, 14)
+    assert ordered and not any({"_row", "text"} & set(columns) for columns in ordered)
