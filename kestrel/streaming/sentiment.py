@@ -103,8 +103,8 @@ def post_sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sentiment_catchup(spark: SparkSession, data_dir: str,
                            max_messages_per_batch: int = DEFAULT_CATCHUP_CAP) -> DataFrame:
     """Work through the backlog with at most ``max_messages_per_batch`` per batch."""
-    segment = min(1000, max_messages_per_batch)
-    topic = mirror_posts(spark, data_dir, segment_messages=segment)
+    # One segment is one micro-batch, so that the stream tracks no more files than batches.
+    topic = mirror_posts(spark, data_dir, segment_messages=max_messages_per_batch)
     results = _results_table(spark)
     run_available(sentiment_writer(topic.read_stream(spark, max_messages_per_batch), results,
                                    new_work_path(spark, "sentiment_checkpoint"), post_score(spark, data_dir)))

@@ -208,3 +208,11 @@ def test_live_scoring_goes_on_after_a_stop(spark):
         topic.write(later)
     expected = posts.scored_posts(spark, folder).where("offset >= 20 and offset < 60").select(*NO_TIME)
     assert_same_multiset(results.read(spark).select(*NO_TIME), expected)
+
+
+def test_catchup_reads_one_segment_per_batch(spark, monkeypatch):
+    segments, mirror = [], sentiment.mirror_posts
+    monkeypatch.setattr(sentiment, "mirror_posts",
+                        lambda *args, **more: segments.append(mirror(*args, **more)) or segments[-1])
+    sentiment.post_sentiment_catchup(spark, data_dir("sf0.001"), max_messages_per_batch=5000)
+    assert segments[0].segment_messages == 5000
