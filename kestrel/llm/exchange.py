@@ -63,8 +63,14 @@ def pack_keys(buckets: int, part: int, keys: np.ndarray, before: np.ndarray | No
     def packed(values: np.ndarray | None) -> pa.Array:
         return pa.array([None if values is None else values[cuts[b]:cuts[b + 1]].tobytes() for b in rows], pa.binary())
 
+    # The highest bytes of sorted keys hardly change, so Spark's compression of shuffles shrinks them if they stand together.
+    by_byte = [keys[cuts[b]:cuts[b + 1]].view(np.uint8).reshape(-1, 8).T.tobytes() for b in rows]
     return pa.table({"bucket": pa.array(rows, pa.int32()), "part": pa.array([part] * len(rows), pa.int32()),
-                     "keys": packed(keys), "before": packed(before), "after": packed(after)})
+                     "keys": pa.array(by_byte, pa.binary()), "before": packed(before), "after": packed(after)})
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -73,7 +79,7 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def answer_keys(table: pa.Table) -> pa.Table:
     """One byte for every key that a part sent to this bucket."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
     _, order, first = distinct(np.concatenate(keys) & ~_FLAG)
     group = np.empty(len(order), np.int64)
     group[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))

@@ -7,7 +7,8 @@ its transpose, of which only blocks that can hold a link are computed:
 1. The n-grams are cut by hash value into more ranges than two linked sets can have
    differences, so linked sets agree on all n-grams of some ranges.  Texts that are connected
    through such equal ranges form a cluster, and no link leaves a cluster.  Unrelated texts have single
-   n-grams in common, ever more of them as a corpus grows, but hardly ever a whole range.
+   n-grams in common, ever more of them as a corpus grows, but hardly ever a whole range.  Texts with a
+   passage in common may agree on a few, so a text takes part only if others hold as many of its ranges as a link needs.
 2. Clusters are cut into tiles by size class, as sets of too different sizes
    cannot link.  In a tile, overlaps are added up over blocks of n-grams, and pairs
    below the bound that follows from their sizes are discarded.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ from kestrel.llm.graph import connected_components
 TILE = 512            # documents on each side of a tile
 PRODUCT_COLUMNS = 4096
 GROUP_WORDS = 2_000_000
+SMALL_ROWS = 500_000  # identifiers that every task may hold
+_SENT = ~np.uint64(0xFFFF)  # bits of a key by which other parts are asked for it
 
 
 def ngram_sets(column: pa.Array, n: int, fold_case: bool) -> Iterator[np.ndarray]:
@@ -73,17 +76,19 @@ def _ranges(size_class: int, percent: int) -> tuple[int, np.ndarray]:
     return differences, np.array([(i << 64) // count for i in range(count)], np.uint64)
 
 
-def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Even keys for a sorted set, of which any two linked sets that differ have one in common.
+def key_lists(grams: np.ndarray, percent: int) -> list[tuple[np.ndarray, int, int]]:
+    """Lists of even keys for a sorted set, each with how many of them a linked set that differs has too,
+    and among how many at its start one of these is.
 
-    Each difference changes one range.  So if both sets list their ranges in the same order, fullest first,
-    one of the first ``differences + 1`` is the same in both lists.
+    Any two linked sets that differ have a list for which that holds on both sides.  Each difference changes one
+    range.  So if both sets list their ranges in the same order, fullest first, ``k`` of the first
+    ``differences + k`` are the same in both lists.
     """
-    keys = [np.zeros(0, np.uint64)]
+    lists = []
     if percent == 100 or not len(grams):
-        return keys[0]
+        return lists
     own = int(math.log(len(grams)) / _class_width(percent))
-    sums = np.concatenate((keys[0], np.zeros(1, np.uint64), np.cumsum(hashing.mix(grams), dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashing.mix(grams), dtype=np.uint64)))
     for size_class in range(max(own - 1, 0), own + 1):
         differences, lower = _ranges(size_class, percent)
         if not differences:
@@ -95,13 +100,24 @@ def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         found = hashing.mix(sums[cuts[held + 1]] - sums[cuts[held]] ^ (held.astype(np.uint64) + salt))
         if len(held) > differences:
             order = (63 - np.minimum(sizes[held], 63)).astype(np.uint64) << np.uint64(58) | found >> np.uint64(6)
-            found = found[np.argpartition(order, differences)[:differences + 1]]
+            listed = min(differences + 1 + (differences + 1) // 4, len(held))
+            found = found[np.argpartition(order, (differences, listed - 1))[:listed]]
+            lists.append((found & ~np.uint64(1), listed - differences, differences + 1))
         else:
             # The ranges on which two such sets agree may all be empty, but then they share one of their first n-grams.
             first = grams[:len(grams) - -(-percent * len(grams) // 100) + 1]
-            keys.append(hashing.mix(first ^ (salt << np.uint64(1))))
-        keys.append(found)
-    return np.concatenate(keys) & ~np.uint64(1)
+            found = np.concatenate((hashing.mix(first ^ (salt << np.uint64(1))), found))
+            lists.append((found & ~np.uint64(1), 1, len(found)))
+    return lists
+
+
+def _joined(keys: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *keys])
+
+
+def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """All keys of a sorted set; any two linked sets that differ have one in common."""
+    return _joined(keys[:first] for keys, _, first in key_lists(grams, percent))
 
 
 def _distinct_sets(docs: pa.Table, n: int, fold_case: bool) -> Iterator[tuple[int, int, np.ndarray, bool]]:
@@ -119,8 +135,8 @@ def _distinct_sets(docs: pa.Table, n: int, fold_case: bool) -> Iterator[tuple[in
 def _send(n: int, fold_case: bool, percent: int, buckets: int):
     """The meeting keys of a part."""
     def run(docs: pa.Table) -> pa.Table:
-        sets = [meeting_keys(g, percent) for _, _, g, new in _distinct_sets(docs, n, fold_case) if new]
-        keys, order, first = distinct(np.concatenate(sets))
+        sets = [k for _, _, g, new in _distinct_sets(docs, n, fold_case) if new for k, _, _ in key_lists(g, percent)]
+        keys, order, first = distinct(_joined(sets) & _SENT)
         often = np.diff(np.append(first, len(order))) > 1
         return pack_keys(buckets, part_of(docs), keys | often.astype(np.uint64))
     return run
@@ -135,11 +151,12 @@ def _meet(n: int, fold_case: bool, percent: int):
     """
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         found = list(_distinct_sets(docs, n, fold_case))
-        held = [meeting_keys(g, percent) if new else g[:0] for _, _, g, new in found]
-        keys, shared = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)])), read_answers(answers)
+        held = [key_lists(g, percent) if new else [] for _, _, g, new in found]
+        keys, shared = np.unique(_joined(k for lists in held for k, _, _ in lists) & _SENT), read_answers(answers)
         tokens, nodes, alone = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.ones(len(found), bool)
-        for (row, node, _, _), own in zip(found, held):
-            tokens.append(own[look_up(own, keys, shared) & SHARED > 0])
+        for (row, node, _, _), lists in zip(found, held):
+            met = [look_up(own & _SENT, keys, shared) & SHARED > 0 for own, _, _ in lists]
+            tokens.append(_joined(own[:meeting][m[:meeting]] for (own, needed, meeting), m in zip(lists, met) if m.sum() >= needed))
             nodes.append(np.full(len(tokens[-1]), node, np.int64))
             alone[row] = not len(tokens[-1])
         tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
@@ -309,6 +326,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     grouped = _grouped(docs, id_col, text_col, n, percent, fold_case).where("group is not null")
     kept = grouped.groupBy("group").agg(F.min(F.struct(F.isnull("id").alias("missing"), "id", "digest")).alias("kept"))
     dropped = (grouped.join(kept, "group").where("not (id <=> kept.id and digest = kept.digest)")
-               .select(F.col("id").alias("_id"), F.col("digest").alias("_digest")))
+               .select(F.col("id").alias("_id"), F.col("digest").alias("_digest")).checkpoint())
+    if dropped.count() <= SMALL_ROWS:
+        dropped = F.broadcast(dropped)  # or all texts would be shuffled once more
     return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (_digest(F.col(text_col)) == F.col("_digest")),
                      "left_anti")

@@ -134,6 +134,47 @@ def test_sets_with_few_common_ngrams_do_not_meet(percent):
     assert met < 20
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_share_as_many_keys_as_needed(percent):
+    rng, linked = np.random.default_rng(percent), 0
+    for _ in range(1500):
+        size = int(np.exp(rng.uniform(0.7, 6.5)))
+        removed, added = rng.integers(0, size * (100 - percent) // percent + 2, 2)
+        a, b = random_sets(rng, size, min(removed, size - 1), added)
+        overlap = len(np.intersect1d(a, b))
+        if 100 * overlap >= percent * (len(a) + len(b) - overlap) and not np.array_equal(a, b):
+            linked += 1
+            left = []
+            for own, other in ((a, b), (b, a)):
+                held = np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _, _ in near_duplicates.key_lists(other, percent))])
+                left.append({k for keys, needed, first in near_duplicates.key_lists(own, percent)
+                             if np.isin(keys, held).sum() >= needed for k in keys[:first].tolist() if k in held})
+            assert left[0] & left[1]
+    assert linked > 200
+
+
+def test_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    rng, compared = random.Random(3), []
+    passages = [[f"p{i}x{k}" for k in range(60)] for i in range(4)]
+    texts = [" ".join([f"w{i}x{k}" for k in range(rng.randint(150, 170))] + rng.choice(passages)) for i in range(300)]
+    texts.append(texts[0] + " more")
+    cut = near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members, percent: compared.append(members.count()) or cut(members, percent))
+    docs = make_docs(spark, texts)
+    kept = near_duplicates.drop_near_duplicates(docs, n=5, percent=80)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(1, 301))
+    assert compared == [2]
+
+
+@pytest.mark.parametrize("limit", [0, 500_000])
+def test_near_copies_are_dropped_whether_few_or_many(spark, texts, monkeypatch, limit):
+    monkeypatch.setattr(near_duplicates, "SMALL_ROWS", limit)
+    docs = make_docs(spark, sorted({t for t in texts if words(t)}))
+    groups = components([r.text for r in docs.orderBy("doc_id").collect()], 5, 80)
+    kept = near_duplicates.drop_near_duplicates(docs, n=5, percent=80)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({first for _, first in groups.values()})
+
+
 def test_near_duplicates_of_repeated_rows(spark):
     rows = []
     for i in range(0, 400, 2):
