@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.hashing import mix, slices
 
 SPACE = "▁"
-CHARACTERS_REMEMBERED = 6_000_000  # of known words, within a task
-TEXT_BYTES = 4 << 20  # encoded at once
+CHARACTERS_REMEMBERED = 3_000_000  # of known words, within a task
+TEXT_BYTES = 1 << 20  # encoded at once; the working lists take many times as much
 LONG_WORD = 40  # characters from which a word is searched by itself
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.array([1] + [_BASE] * LONG_WORD, np.uint64))

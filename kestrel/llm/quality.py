@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kestrel.llm import hashing
 
 TRAINING_ROWS = 8_000
+TEXT_BYTES = 1 << 20  # measured at once; the working arrays take some thirty times as much
 BUCKETS = 1024
 UPPER, LOWER, DIGIT, BLANK, END, QUOTE, SYMBOL, OTHER = range(8)
 #: Each heuristic: its measure, the value up to which a text is good, and the
@@ -138,7 +139,7 @@ def _each(work: Callable[[np.ndarray, np.ndarray | None], dict], with_shapes: bo
     """Apply ``work`` to measures and shapes of bounded runs of rows (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in hashing.slices(batch.column(1)):
+            for row, part in hashing.slices(batch.column(1), TEXT_BYTES):
                 for at in range(0, len(part), 2048):
                     some = part.slice(at, 2048)
                     found = work(*measure(some, with_shapes))

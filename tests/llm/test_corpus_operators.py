@@ -456,6 +456,22 @@ def test_token_counts_with_repeated_and_missing_identifiers(spark, model, tmp_pa
         (i, len(t), len(library.encode(t))) for i, t in rows)
 
 
+def test_texts_are_judged_in_small_runs(monkeypatch):
+    sizes, measure = [], quality.measure
+    monkeypatch.setattr(quality, "measure", lambda column, shapes=True: sizes.append(column.nbytes) or measure(column, shapes))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(400)), "text": ["Some plain words. " * 600] * 400})
+    found = list(quality._each(quality._vote, with_shapes=False)(iter([batch])))
+    assert sum(b.num_rows for b in found) == 400 and max(sizes) < 2_000_000
+
+
+def test_words_known_to_an_encoder_are_bounded(model):
+    pieces = piece_lattice.PieceModel(model, 2)
+    for start in range(0, 480_000, 60_000):
+        texts = pa.array([" ".join(f"{k:08d}" for k in range(start, start + 60_000))])
+        assert pieces.encode(texts)[0]
+        assert pieces.characters <= 3_000_000
+
+
 def test_segmentations(model):
     pieces = piece_lattice.PieceModel(model, 5)
 
